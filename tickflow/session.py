@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +27,35 @@ _SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    The operators that run Python on executors (pandas UDFs and stateful
+    stream functions) import it there.  The package is zipped and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="tickflow-code-"), "tickflow.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the library depends on; returns the same session."""
+    ship_package(spark)
     for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
