@@ -33,7 +33,11 @@ _NUMBER_TYPES = r"\A(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))\z
 # Reasons a record gives no USD tick, in the order they are tested.
 REASONS = ["not_json", "no_asset", "bad_time", "no_rate"]
 
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+
+def month_number(name: Column) -> Column:
+    """Month number 1..12 of an English three-letter month abbreviation (any case)."""
+    lookup = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    return lookup[F.lower(name)]
 
 
 def payload_text(data: Column) -> Column:
@@ -88,7 +92,7 @@ def parse_quote_time(text: Column) -> Column:
     matches = text.rlike(QUOTE_TIME_PATTERN)
     stamp = F.try_make_timestamp(
         part(3).cast("int"),
-        _MONTH_NUMBER[F.lower(part(1))],
+        month_number(part(1)),
         part(2).cast("int"),
         part(4).cast("int"),
         part(5).cast("int"),

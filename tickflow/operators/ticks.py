@@ -16,20 +16,28 @@ from ..functions import quotes as Q
 DECODED = ["is_object", "time_text", "asset_text", "usd_rate", "asset", "ts", "reason"]
 
 
-def decode_records(records: DataFrame, payload: str = "data") -> DataFrame:
-    """Add the decoded quote fields to each record.
-
-    ``payload`` names a binary or string column of JSON text.  Added columns:
-    ``payload`` text without its trailing newline, ``is_object``,
-    ``time_text``, ``asset_text``, ``usd_rate`` (raw fields, null when absent
-    or of the wrong JSON type), ``asset`` (cleaned), ``ts`` (parsed UTC time)
-    and ``reason`` (why no USD tick comes from it, null when one does).
+def decode_records(records: DataFrame, payload: str = "data", keep: list[str] | None = None) -> DataFrame:
+    """Decode the quote payload of each record.
+
+    ``payload`` names a binary or string column of JSON text; ``keep`` lists
+    the record columns to carry along (default ``record_seq, arrived_at``).
+    Added columns: ``payload`` text without its trailing newline,
+    ``is_object``, ``time_text``, ``asset_text``, ``usd_rate`` (raw fields,
+    null when absent or of the wrong JSON type), ``asset`` (cleaned), ``ts``
+    (parsed UTC time), ``reason`` (why no USD tick comes from it, null when
+    one does) and ``_v``, the parsed payload.
+
+    The result passes through a generator so later filters on the decoded
+    columns are not pushed into the decoding expressions; otherwise Catalyst
+    would inline the JSON parse and time regexes into each filter and
+    evaluate them several times per record.
     """
-    text = Q.payload_text(F.col(payload))
-    parsed = Q.parse_json(F.col("payload"))
-    out = records.withColumn("payload", text).withColumn("_v", parsed)
-    out = out.select(
-        "*",
+    keep = keep if keep is not None else ["record_seq", "arrived_at"]
+    base = records.select(*keep, Q.payload_text(F.col(payload)).alias("payload"))
+    out = base.withColumn("_v", Q.parse_json(F.col("payload"))).select(
+        *keep,
+        "payload",
+        "_v",
         Q.is_json_object(F.col("payload"), F.col("_v")).alias("is_object"),
         Q.json_string(F.col("_v"), "$.time.updated").alias("time_text"),
         Q.json_string(F.col("_v"), "$.asset").alias("asset_text"),
@@ -38,15 +46,16 @@ def decode_records(records: DataFrame, payload: str = "data") -> DataFrame:
     out = out.withColumn("asset", Q.clean_asset(F.col("asset_text"))).withColumn(
         "ts", Q.parse_quote_time(F.col("time_text"))
     )
-    return out.withColumn(
+    out = out.withColumn(
         "reason", Q.reject_reason(F.col("is_object"), F.col("asset"), F.col("ts"), F.col("usd_rate"))
     )
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def tick_records(records: DataFrame, payload: str = "data", keep: list[str] | None = None) -> DataFrame:
     """Every record that gives a USD tick, repeats kept: ``asset, ts, rate`` plus ``keep``."""
     keep = keep if keep is not None else ["record_seq"]
-    decoded = decode_records(records, payload)
+    decoded = decode_records(records, payload, keep)
     return decoded.where(F.col("reason").isNull()).select(
         "asset", "ts", F.col("usd_rate").alias("rate"), *keep
     )
@@ -55,7 +64,7 @@ def tick_records(records: DataFrame, payload: str = "data", keep: list[str] | No
 def rejected_records(records: DataFrame, payload: str = "data", keep: list[str] | None = None) -> DataFrame:
     """Every record that gives no USD tick, with its reason and payload text."""
     keep = keep if keep is not None else ["record_seq", "arrived_at"]
-    decoded = decode_records(records, payload)
+    decoded = decode_records(records, payload, keep)
     return decoded.where(F.col("reason").isNotNull()).select(*keep, "reason", "payload")
 
 
@@ -88,7 +97,7 @@ def currency_tick_records(records: DataFrame, payload: str = "data") -> DataFram
     The record must otherwise give a tick (object, asset and time valid);
     USD may be missing.  Repeats are kept.
     """
-    decoded = decode_records(records, payload)
+    decoded = decode_records(records, payload, ["record_seq"])
     valid = decoded.where(
         F.col("is_object") & F.col("asset").isNotNull() & F.col("ts").isNotNull()
     )

@@ -17,13 +17,13 @@ HOUR_MICROS = 3_600 * 1_000_000
 
 def usd_quote_extract(spark: SparkSession, root: str) -> DataFrame:
     """Raw time text, asset text and USD rate of every record that is a JSON object."""
-    decoded = T.decode_records(common.records(spark, root))
+    decoded = T.decode_records(common.records(spark, root), keep=["record_seq"])
     return decoded.where("is_object").select("record_seq", "time_text", "asset_text", "usd_rate")
 
 
 def quote_time_parse(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct quote time text with its parsed UTC instant (null when malformed)."""
-    decoded = T.decode_records(common.records(spark, root))
+    decoded = T.decode_records(common.records(spark, root), keep=[])
     texts = decoded.where(F.col("is_object") & F.col("time_text").isNotNull()).select("time_text").distinct()
     return texts.select("time_text", parse_quote_time(F.col("time_text")).alias("ts"))
 

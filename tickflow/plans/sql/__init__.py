@@ -1,23 +1,152 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``NAME.sql`` file computes the rows of the query of that name from the
+Each constant computes the rows of the query it is named after from the
 input tables registered as views under their own names.  The test-suite runs
-them with DuckDB and compares the results with the Spark jobs.
+them with DuckDB and compares the results with the Spark jobs.  They restate
+the rules independently (JSON types, the feed's time format) rather than
+sharing code with the jobs.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Records decoded by the tick rules: payload text, JSON object check, asset,
+# time and USD rate; one row per quote_records row.
+DECODED_RECORDS = r"""
+with payloads as (
+    select record_seq, arrived_at, regexp_replace(decode(data), '\n$', '') as payload
+    from quote_records
+),
+parsed as (
+    select *, case when json_valid(payload) then payload::json end as j from payloads
+),
+fields as (
+    select record_seq, arrived_at, payload,
+        j is not null and json_type(j) = 'OBJECT' as is_object,
+        case when json_type(j, '$.time.updated') = 'VARCHAR' then json_extract_string(j, '$.time.updated') end as time_text,
+        case when json_type(j, '$.asset') = 'VARCHAR' then json_extract_string(j, '$.asset') end as asset_text,
+        case when json_type(j, '$.bpi.USD.rate_float') in ('BIGINT', 'UBIGINT', 'DOUBLE')
+             then json_extract(j, '$.bpi.USD.rate_float')::double end as usd_rate
+    from parsed
+),
+timed as (
+    select *,
+        nullif(upper(regexp_replace(asset_text, '^\s+|\s+$', '', 'g')), '') as asset,
+        case when regexp_full_match(time_text,
+            '(?i:(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)) ([0-9]{1,2}), ([0-9]{4}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) (UTC|GMT)')
+        then try_cast(
+            regexp_extract(time_text, ', ([0-9]{4}) ', 1) || '-' ||
+            lpad(cast((instr('janfebmaraprmayjunjulaugsepoctnovdec', lower(substr(time_text, 1, 3))) + 2) // 3 as varchar), 2, '0') || '-' ||
+            lpad(regexp_extract(time_text, '^[A-Za-z]{3} ([0-9]{1,2}),', 1), 2, '0') || ' ' ||
+            regexp_extract(time_text, ' ([0-9:]{8}) ', 1) as timestamp)
+        end as ts
+    from fields
+),
+decoded as (
+    select *,
+        case when not is_object then 'not_json' when asset is null then 'no_asset'
+             when ts is null then 'bad_time' when usd_rate is null then 'no_rate' end as reason
+    from timed
+),
+tick_records as (
+    select asset, ts, usd_rate as rate, record_seq, arrived_at from decoded where reason is null
+),
+ticks as (
+    select asset, ts, rate, min(record_seq) as seq from tick_records group by asset, ts, rate
+)
+"""
+
+NORMALIZE_QUOTE_LAKE = DECODED_RECORDS + """
+select asset, ts, rate, seq, cast(ts as date) as date, month(ts) as month, day(ts) as day, hour(ts) as hour
+from ticks
+"""
+
+DAILY_STATS = DECODED_RECORDS + """
+select asset, cast(ts as date) as date, avg(rate) as mean_rate, max(rate) as max_rate, min(rate) as min_rate
+from ticks group by all
+"""
+
+DAILY_STATS_WITH_REPEATS = DECODED_RECORDS + """
+select asset, cast(ts as date) as date, count(*) as n_records, avg(rate) as mean_rate,
+       max(rate) as max_rate, min(rate) as min_rate
+from tick_records group by all
+"""
 
+HOURLY_STATS_ALL = DECODED_RECORDS + """
+select asset, cast(ts as date) as date, hour(ts) as hour, count(*) as n_ticks, avg(rate) as mean_rate,
+       max(rate) as max_rate, min(rate) as min_rate
+from ticks group by all
+"""
+
+HOURLY_STATS = DECODED_RECORDS + """
+, hourly as (
+    select asset, cast(ts as date) as date, hour(ts) as hour, avg(rate) as mean_rate,
+           max(rate) as max_rate, min(rate) as min_rate
+    from ticks group by all
+)
+select asset, date, hour, mean_rate, max_rate, min_rate from hourly
+qualify row_number() over (partition by asset order by date desc, hour desc) <= 24
+"""
+
+SERIES_INVENTORY = DECODED_RECORDS + """
+select asset, min(ts) as first_ts, max(ts) as last_ts, count(*) as n_ticks,
+       count(distinct cast(ts as date)) as n_days
+from ticks group by asset
+"""
+
+LATEST_QUOTE_PER_ASSET = DECODED_RECORDS + """
+select asset, ts, rate, seq from ticks
+qualify row_number() over (partition by asset order by ts desc, rate desc) = 1
+"""
 
-def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+WINDOW_SUMMARY = DECODED_RECORDS + """
+select asset, cast(least(count(*), 60) as integer) as n, max(ts) as as_of from ticks group by asset
+"""
+
+LATEST_TICKS_VIEW = DECODED_RECORDS + """
+select asset, cast(1 - row_number() over (partition by asset order by ts desc, rate desc) as integer) as position, ts, rate
+from ticks
+qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
+"""
+
+TICK_REPEAT_REPORT = DECODED_RECORDS + """
+, per_time as (
+    select asset, ts, count(*) as c, count(distinct rate) as rates from tick_records group by asset, ts
+)
+select asset, sum(c) as tick_records, sum(rates) as distinct_ticks, sum(c) - sum(rates) as repeats,
+       count(*) filter (where rates >= 2) as multi_rate_times
+from per_time group by asset
+"""
+
+QUOTE_QUALITY_REPORT = DECODED_RECORDS + """
+, once as (select distinct record_seq, arrived_at, coalesce(reason, 'ok') as outcome from decoded)
+select cast(arrived_at as date) as arrival_date, outcome, count(*) as records from once group by all
+"""
+
+LATE_ARRIVAL_REPORT = DECODED_RECORDS + """
+, once as (select distinct record_seq, arrived_at, ts from tick_records)
+select cast(arrived_at as date) as arrival_date, count(*) as records,
+       count(*) filter (where epoch_us(arrived_at) - epoch_us(ts) > 3600000000) as late_records,
+       cast(floor(max(epoch_us(arrived_at) - epoch_us(ts)) / 1000000) as bigint) as max_delay_seconds
+from once group by all
+"""
+
+TICK_GAP_REPORT = DECODED_RECORDS + """
+, times as (select distinct asset, ts from ticks),
+gaps as (select asset, lag(ts) over (partition by asset order by ts) as gap_start, ts as gap_end from times)
+select asset, gap_start, gap_end, cast((epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 as bigint) as gap_seconds
+from gaps where epoch_us(gap_end) - epoch_us(gap_start) > 300000000
+"""
+
+POLL_ERROR_SUMMARY = """
+select poller, cast(requested_at as date) as date, status, count(*) as polls, avg(elapsed_ms) as mean_elapsed_ms
+from poll_responses group by all
+"""
 
 
 def all_sql() -> dict[str, str]:
-    """Every reference query, by query name."""
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    """Every reference query, by the name of the query it states."""
+    return {
+        name.lower(): text
+        for name, text in globals().items()
+        if name.isupper() and isinstance(text, str) and name != "DECODED_RECORDS"
+    }
