@@ -97,13 +97,26 @@ def merge_log_and_quote_ticks(spark: SparkSession, root: str) -> DataFrame:
 def format_rate(rate: Column) -> Column:
     """Shortest decimal text of a double that reads back equal, never in exponent form.
 
-    Spark prints doubles in their shortest round-trip form but switches to
-    exponent notation outside [1e-3, 1e7); those are rewritten through an
-    exact decimal.  At least one digit follows the point.
+    Spark prints doubles in their round-trip form but switches to exponent
+    notation (``1.23456785E7``) outside [1e-3, 1e7); there the decimal point
+    is moved by the exponent, which keeps every digit.  At least one digit
+    follows the point.
     """
     text = rate.cast("string")
-    plain = F.regexp_replace(rate.cast("decimal(38,18)").cast("string"), r"0+\z", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    body = F.regexp_replace(text, "^-", "")
+    digits = F.regexp_replace(F.substring_index(body, "E", 1), r"\.", "")
+    exp = F.substring_index(body, "E", -1).cast("int")
+    width = exp + 1
+    int_part = F.when(exp < 0, F.lit("0")).otherwise(
+        F.when(F.length(digits) <= width, F.rpad(digits, width, "0")).otherwise(F.substring(digits, 1, width))
+    )
+    frac = F.when(exp < 0, F.concat(F.repeat(F.lit("0"), -exp - 1), digits)).otherwise(
+        F.when(F.length(digits) <= width, F.lit("")).otherwise(F.substr(digits, width + 1))
+    )
+    frac = F.regexp_replace(frac, "0+$", "")
+    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
+    plain = F.concat(sign, int_part, F.lit("."), frac)
     return F.when(text.contains("E"), plain).otherwise(text)
 
 

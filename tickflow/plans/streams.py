@@ -42,22 +42,22 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_latest_window(spark: SparkSession, root: str, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
+def stream_latest_window(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
     """Keep each asset's newest ``k`` distinct ticks by event time from the stream.
 
     No watermark: a late tick counts whenever it ranks among the newest ``k``.
     State is bounded to ``k`` ticks per asset and lives in the checkpoint.
     """
     out, checkpoint = _paths(spark, "stream_latest_window", out)
-    windows = S.window_updates(T.tick_records(_source(spark, root)), k)
+    windows = S.window_updates(T.tick_records(_source(spark, root, max_files)), k)
     sink = os.path.join(out, "windows")
     S.run_to_end(windows, checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
     return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
 
 
-def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, hourly: bool) -> DataFrame:
+def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, hourly: bool, max_files: int | None = None) -> DataFrame:
     out, checkpoint = _paths(spark, name, out)
-    ticks = T.with_calendar(T.tick_records(_source(spark, root))).dropDuplicates(["asset", "ts", "rate"])
+    ticks = T.with_calendar(T.tick_records(_source(spark, root, max_files))).dropDuplicates(["asset", "ts", "rate"])
     keys = ["asset", "date", "hour"] if hourly else ["asset", "date"]
     counted = [F.count(F.lit(1)).alias("n_ticks")] if hourly else []
     stats = ticks.groupBy(*keys).agg(
@@ -69,14 +69,14 @@ def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, ho
     return final.select(*keys, *(["n_ticks"] if hourly else []), "mean_rate", "max_rate", "min_rate")
 
 
-def stream_hourly_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_hourly_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_hourly_stats", hourly=True)
+    return _stream_stats(spark, root, out, "stream_hourly_stats", True, max_files)
 
 
-def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_daily_stats", hourly=False)
+    return _stream_stats(spark, root, out, "stream_daily_stats", False, max_files)
 
 
 def _once_per_record(records: DataFrame, delay: str) -> DataFrame:
@@ -88,10 +88,10 @@ def _once_per_record(records: DataFrame, delay: str) -> DataFrame:
     return records.withWatermark("arrived_at", delay).dropDuplicates(["record_seq", "arrived_at"])
 
 
-def stream_quote_quarantine(spark: SparkSession, root: str, out: str | None = None, delay: str = "1 hour") -> DataFrame:
+def stream_quote_quarantine(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
     """Route records giving no USD tick to a reject output with a reason, without stopping."""
     out, checkpoint = _paths(spark, "stream_quote_quarantine", out)
-    records = _once_per_record(_source(spark, root), delay)
+    records = _once_per_record(_source(spark, root, max_files), delay)
     rejects = T.decode_records(records).where(F.col("reason").isNotNull()).select(
         "record_seq", "arrived_at", "reason", "payload"
     )
@@ -110,14 +110,14 @@ def archive_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_raw_archive(spark: SparkSession, root: str, out: str | None = None, delay: str = "1 hour") -> DataFrame:
+def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
     """Archive every record once as a JSON line, in folders by arrival year, month, day and hour.
 
     Each micro-batch writes text files under ``archive/batch_id=N/year=/month=/day=/hour=``
     and a record index beside them; both are replaced on replay.
     """
     out, checkpoint = _paths(spark, "stream_raw_archive", out)
-    rows = archive_rows(_once_per_record(_source(spark, root), delay))
+    rows = archive_rows(_once_per_record(_source(spark, root, max_files), delay))
     archive, index = os.path.join(out, "archive"), os.path.join(out, "index")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -133,14 +133,14 @@ def stream_raw_archive(spark: SparkSession, root: str, out: str | None = None, d
     return _read_batches(spark, index).select("record_seq", "year", "month", "day", "hour", "line")
 
 
-def stream_fanout(spark: SparkSession, root: str, out: str | None = None, delay: str = "1 hour") -> DataFrame:
+def stream_fanout(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
     """Send each micro-batch to both the raw archive and the live tick path, each once per batch.
 
     Returns, per batch, how many records were archived and how many ticks
     reached the tick path.
     """
     out, checkpoint = _paths(spark, "stream_fanout", out)
-    records = _once_per_record(_source(spark, root), delay)
+    records = _once_per_record(_source(spark, root, max_files), delay)
     archive, live = os.path.join(out, "archive"), os.path.join(out, "ticks")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -161,7 +161,7 @@ def stream_fanout(spark: SparkSession, root: str, out: str | None = None, delay:
     )
 
 
-def stream_dedup(spark: SparkSession, root: str, out: str | None = None, delay: str = "3 days") -> DataFrame:
+def stream_dedup(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "3 days") -> DataFrame:
     """Drop repeated (asset, ts, rate) ticks across micro-batches.
 
     The event-time watermark (``delay`` behind the newest tick time) bounds
@@ -169,7 +169,7 @@ def stream_dedup(spark: SparkSession, root: str, out: str | None = None, delay:
     later than that are dropped.
     """
     out, checkpoint = _paths(spark, "stream_dedup", out)
-    ticks = T.tick_records(_source(spark, root)).withWatermark("ts", delay).dropDuplicates(["asset", "ts", "rate"])
+    ticks = T.tick_records(_source(spark, root, max_files)).withWatermark("ts", delay).dropDuplicates(["asset", "ts", "rate"])
     sink = os.path.join(out, "ticks")
     S.run_to_end(ticks, checkpoint, lambda df, b: S.write_batch(df, sink, b))
     return _read_batches(spark, sink).select("asset", "ts", "rate", "record_seq")
@@ -180,7 +180,7 @@ def _since_default(spark: SparkSession, root: str):
     return newest - pd.Timedelta(hours=1) if newest is not None else None
 
 
-def stream_replay_warmup(spark: SparkSession, root: str, since=None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
+def stream_replay_warmup(spark: SparkSession, root: str, max_files: int | None = None, since=None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
     """Warm the live window from the last hour of quote time, then continue live.
 
     The stream starts at the earliest records and keeps ticks with
@@ -189,7 +189,7 @@ def stream_replay_warmup(spark: SparkSession, root: str, since=None, out: str |
     """
     since = since if since is not None else _since_default(spark, root)
     out, checkpoint = _paths(spark, "stream_replay_warmup", out)
-    ticks = T.tick_records(_source(spark, root)).where(F.col("ts") >= F.lit(since).cast("timestamp"))
+    ticks = T.tick_records(_source(spark, root, max_files)).where(F.col("ts") >= F.lit(since).cast("timestamp"))
     sink = os.path.join(out, "windows")
     S.run_to_end(S.window_updates(ticks, k), checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
     return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
@@ -264,7 +264,7 @@ def forecast_updates(ticks: DataFrame, k: int = LIVE_WINDOW, noise: float = 0.01
     )
 
 
-def stream_forecast_service(spark: SparkSession, root: str, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
+def stream_forecast_service(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
     """Keep each asset's newest 60 distinct ticks and publish tuned 1-, 5-, 10-tick projections.
 
     Records giving no tick go to a reject output and the stream keeps going.
@@ -273,7 +273,7 @@ def stream_forecast_service(spark: SparkSession, root: str, out: str | None = No
     result, so the final answer is each asset's newest batch.
     """
     out, checkpoint = _paths(spark, "stream_forecast_service", out)
-    decoded = T.decode_records(_source(spark, root))
+    decoded = T.decode_records(_source(spark, root, max_files))
     ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"))
     rejects = decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload")
     projections, reject_sink = os.path.join(out, "projections"), os.path.join(out, "rejects")
