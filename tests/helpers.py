@@ -15,12 +15,16 @@ def _norm(v):
 
 
 def _sort_key(row):
-    key = []
+    """Order by values with floats rounded, then by the exact values to break ties."""
+    rounded, exact = [], []
     for x in row:
+        r = x
         if isinstance(x, float):
-            x = "nan" if math.isnan(x) else round(x, 3)
-        key.append((x is None, str(type(x)), x if x is not None else 0))
-    return tuple(key)
+            r = "nan" if math.isnan(x) else round(x, 3)
+            x = "nan" if math.isnan(x) else x
+        rounded.append((r is None, str(type(r)), r if r is not None else 0))
+        exact.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(rounded), tuple(exact)
 
 
 def normalized(rows) -> list:

@@ -142,6 +142,116 @@ select poller, cast(requested_at as date) as date, status, count(*) as polls, av
 from poll_responses group by all
 """
 
+HOURLY_STATS_WITH_REPEATS = DECODED_RECORDS + """
+, hourly as (
+    select asset, cast(ts as date) as date, hour(ts) as hour, count(*) as n_records, avg(rate) as mean_rate,
+           max(rate) as max_rate, min(rate) as min_rate
+    from tick_records group by all
+)
+select * from hourly
+qualify row_number() over (partition by asset order by date desc, hour desc) <= 24
+"""
+
+ROLLING_FEATURES = DECODED_RECORDS + """
+select asset, ts, rate,
+    avg(rate) over w31 as rolling_mean,
+    stddev_samp(rate) over w31 as rolling_std,
+    lead(rate) over w as target
+from ticks
+window w as (partition by asset order by ts, rate),
+       w31 as (partition by asset order by ts, rate rows between 30 preceding and current row)
+"""
+
+LAST_DAY_VIEW = DECODED_RECORDS + """
+select asset, ts, rate, avg(rate) over (partition by asset order by ts, rate rows between 30 preceding and current row) as rolling_mean
+from ticks
+qualify row_number() over (partition by asset order by ts desc, rate desc) <= 1440
+"""
+
+LAST_WEEK_VIEW = DECODED_RECORDS + """
+select asset, ts, rate, avg(rate) over (partition by asset order by ts, rate rows between 30 preceding and current row) as rolling_mean
+from ticks
+qualify row_number() over (partition by asset order by ts desc, rate desc) <= 10080
+"""
+
+ROLLING_TIME_MEAN = DECODED_RECORDS + """
+select asset, ts, rate,
+    avg(rate) over w as time_mean,
+    count(*) over w as n_in_frame
+from ticks
+window w as (partition by asset order by epoch_us(ts) range between 1799999999 preceding and current row)
+"""
+
+CURRENCY_TICKS = DECODED_RECORDS + """
+, cur as (
+    select d.record_seq, d.asset, d.ts, k.currency,
+        json_type(d.payload::json, '$.bpi."' || k.currency || '".rate_float') as t,
+        json_extract(d.payload::json, '$.bpi."' || k.currency || '".rate_float') as v
+    from decoded d, unnest(json_keys(d.payload::json, '$.bpi')) as k(currency)
+    where d.is_object and d.asset is not null and d.ts is not null
+      and json_type(d.payload::json, '$.bpi') = 'OBJECT'
+)
+select asset, currency, ts, v::double as rate, min(record_seq) as seq
+from cur where t in ('BIGINT', 'UBIGINT', 'DOUBLE')
+group by asset, currency, ts, v::double
+"""
+
+LATEST_RATE_PER_CURRENCY = CURRENCY_TICKS.replace(
+    "select asset, currency, ts, v::double as rate, min(record_seq) as seq",
+    ", ct as (select asset, currency, ts, v::double as rate",
+).replace(
+    "group by asset, currency, ts, v::double\n",
+    ")\nselect asset, currency, ts, rate from ct\n"
+    "qualify row_number() over (partition by asset, currency order by ts desc, rate desc) = 1\n",
+)
+
+USD_QUOTE_EXTRACT = DECODED_RECORDS + """
+select record_seq, time_text, asset_text, usd_rate from decoded where is_object
+"""
+
+QUOTE_TIME_PARSE = DECODED_RECORDS + """
+select distinct time_text, ts from timed where is_object and time_text is not null
+"""
+
+TICK_LOG_INGEST = r"""
+with parts as (
+    select log_file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) as f from tick_log
+)
+select log_file, line_no,
+    try_cast(f[1] as timestamp) as ts, cast(f[2] as double) as rate
+from parts
+where len(f) = 2
+  and regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+  and regexp_full_match(f[2], '-?[0-9]+(\.[0-9]+)?')
+  and try_cast(f[1] as timestamp) is not null
+"""
+
+PROJECTION_TABLE = """
+with log as (select distinct * from projection_log),
+newest as (select asset, max(batch_id) as batch_id from log group by asset)
+select l.asset, l.batch_id, max(published_at) as published_at, arg_max(as_of, published_at) as as_of,
+    any_value(forecast) filter (where horizon = 1) as p1,
+    any_value(forecast) filter (where horizon = 5) as p5,
+    any_value(forecast) filter (where horizon = 10) as p10
+from log l join newest n on l.asset = n.asset and l.batch_id = n.batch_id
+group by l.asset, l.batch_id
+"""
+
+FORECAST_ACTUAL_PAIRS = DECODED_RECORDS + """
+, finite as (
+    select * from projection_log
+    where forecast is not null and not isnan(forecast) and not isinf(forecast)
+),
+proj as (
+    select asset, as_of, horizon, arg_max(forecast, (published_at, batch_id, forecast)) as forecast
+    from finite group by all
+),
+targets as (select *, as_of + to_minutes(horizon) as target_ts from proj),
+firsts as (select asset, ts, min(rate) as rate from ticks group by asset, ts)
+select t.asset, t.as_of, t.horizon, t.forecast, t.target_ts, f.ts as actual_ts, f.rate as actual
+from targets t asof left join firsts f on t.asset = f.asset and f.ts >= t.target_ts
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
