@@ -26,6 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 POS = "_pos"
 BLOCK = "_blk"
 COUNT = "_n_rows"
@@ -44,14 +46,20 @@ def with_position(
     order: list[str],
     chunk: Column | None = None,
     with_count: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row within its key, in ``order``.
 
     ``chunk`` must not decrease along ``order`` (default: the UTC day of the
     first order column).  With ``with_count`` the key's row count is added as
-    ``_n_rows``.
+    ``_n_rows``.  The input is read twice (counts and rows), so by default it
+    is first checkpointed to the shared checkpoint folder: upstream work such
+    as decoding runs once, and the lineage is cut for recovery.
     """
     chunk = chunk if chunk is not None else _chunk_of(order[0])
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     d = df.withColumn("_chunk", chunk)
     counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_cn"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +78,7 @@ def row_blocks(positioned: DataFrame, preceding: int, following: int, block_rows
     """Copy each positioned row into every block whose frames reach it.
 
     Block ``b`` holds its own rows ``[b*B, (b+1)*B)`` plus ``preceding`` rows
-    before and ``following`` rows after.  ``is_home`` marks a row's own block.
+    before and ``following`` rows after.  ``_home`` marks a row's own block.
     """
     p = F.col(POS)
     lo = F.floor((p - following) / block_rows)

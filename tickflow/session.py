@@ -87,6 +87,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint folder at the shared folder when it has none."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a named job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
