@@ -10,12 +10,10 @@ sharing code with the jobs.
 from __future__ import annotations
 
 # Records decoded by the tick rules: payload text, JSON object check, asset,
-# time and USD rate; one row per quote_records row.
-DECODED_RECORDS = r"""
-with payloads as (
-    select record_seq, arrived_at, regexp_replace(decode(data), '\n$', '') as payload
-    from quote_records
-),
+# time and USD rate; one row per input row.  {source} yields record_seq,
+# arrived_at and payload (the JSON text without its trailing newline).
+_DECODE_TEMPLATE = r"""
+with payloads as ({source}),
 parsed as (
     select *, case when json_valid(payload) then payload::json end as j from payloads
 ),
@@ -32,12 +30,12 @@ timed as (
     select *,
         nullif(upper(regexp_replace(asset_text, '^\s+|\s+$', '', 'g')), '') as asset,
         case when regexp_full_match(time_text,
-            '(?i:(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)) ([0-9]{1,2}), ([0-9]{4}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) (UTC|GMT)')
+            '(?i:(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)) ([0-9]{{1,2}}), ([0-9]{{4}}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) (UTC|GMT)')
         then try_cast(
-            regexp_extract(time_text, ', ([0-9]{4}) ', 1) || '-' ||
+            regexp_extract(time_text, ', ([0-9]{{4}}) ', 1) || '-' ||
             lpad(cast((instr('janfebmaraprmayjunjulaugsepoctnovdec', lower(substr(time_text, 1, 3))) + 2) // 3 as varchar), 2, '0') || '-' ||
-            lpad(regexp_extract(time_text, '^[A-Za-z]{3} ([0-9]{1,2}),', 1), 2, '0') || ' ' ||
-            regexp_extract(time_text, ' ([0-9:]{8}) ', 1) as timestamp)
+            lpad(regexp_extract(time_text, '^[A-Za-z]{{3}} ([0-9]{{1,2}}),', 1), 2, '0') || ' ' ||
+            regexp_extract(time_text, ' ([0-9:]{{8}}) ', 1) as timestamp)
         end as ts
     from fields
 ),
@@ -55,6 +53,10 @@ ticks as (
 )
 """
 
+DECODED_RECORDS = _DECODE_TEMPLATE.format(
+    source=r"select record_seq, arrived_at, regexp_replace(decode(data), '\n$', '') as payload from quote_records"
+)
+
 NORMALIZE_QUOTE_LAKE = DECODED_RECORDS + """
 select asset, ts, rate, seq, cast(ts as date) as date, month(ts) as month, day(ts) as day, hour(ts) as hour
 from ticks
@@ -252,11 +254,127 @@ select t.asset, t.as_of, t.horizon, t.forecast, t.target_ts, f.ts as actual_ts,
 from targets t asof left join firsts f on t.asset = f.asset and f.ts >= t.target_ts
 """
 
+POLL_RESPONSE_INGEST = _DECODE_TEMPLATE.format(
+    source="select poll_id as record_seq, requested_at as arrived_at, regexp_replace(body, '\\n$', '') as payload "
+    "from poll_responses where status = 200"
+) + """
+select asset, ts, rate, count(*) as polls, min(record_seq) as first_poll_id, min(arrived_at) as first_requested_at
+from tick_records group by asset, ts, rate
+"""
+
+# Tick log lines that are ticks: file, line number, UTC time and rate.
+LOG_TICKS = r"""
+log_parts as (
+    select log_file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) as f from tick_log
+),
+log_ticks as (
+    select log_file, line_no, try_cast(f[1] as timestamp) as ts, cast(f[2] as double) as rate
+    from log_parts
+    where len(f) = 2
+      and regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+      and regexp_full_match(f[2], '-?[0-9]+(\.[0-9]+)?')
+      and try_cast(f[1] as timestamp) is not null
+)
+"""
+
+MERGE_LOG_AND_QUOTE_TICKS = DECODED_RECORDS + "," + LOG_TICKS + r"""
+, merged as (
+    select upper(regexp_extract(log_file, '([^/]*)-USD\.tsv$', 1)) as asset, ts, rate, true as l, false as s from log_ticks
+    union all
+    select asset, ts, rate, false, true from tick_records
+)
+select asset, ts, rate, bool_or(l) as from_log, bool_or(s) as from_stream from merged group by all
+"""
+
+MULTI_CURRENCY_DAILY_STATS = CURRENCY_TICKS.replace(
+    "select asset, currency, ts, v::double as rate, min(record_seq) as seq",
+    ", ct as (select asset, currency, ts, v::double as rate",
+).replace(
+    "group by asset, currency, ts, v::double\n",
+    "group by asset, currency, ts, v::double)\n"
+    "select asset, currency, cast(ts as date) as date, avg(rate) as mean_rate, max(rate) as max_rate,\n"
+    "       min(rate) as min_rate from ct group by all\n",
+)
+
+HIGH_LOW_VIEW = DECODED_RECORDS + """
+, daily as (
+    select 'day' as grain, asset, cast(ts as date) as date, cast(null as integer) as hour, avg(rate) as mean_rate,
+           max(rate) as max_rate, min(rate) as min_rate
+    from ticks group by all
+),
+hourly as (
+    select 'hour' as grain, asset, cast(ts as date) as date, cast(hour(ts) as integer) as hour, avg(rate) as mean_rate,
+           max(rate) as max_rate, min(rate) as min_rate
+    from ticks group by asset, cast(ts as date), hour(ts)
+    qualify row_number() over (partition by asset order by date desc, hour desc) <= 24
+),
+merged as (select * from daily union all select * from hourly)
+select grain, asset,
+    cast(1 - row_number() over (partition by grain, asset order by date desc, hour desc nulls last) as integer) as period,
+    date, hour, mean_rate, max_rate, min_rate
+from merged
+"""
+
+TRAINING_ARRAYS = DECODED_RECORDS + """
+, recent as (
+    select * from ticks qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
+)
+select asset, max(ts) as as_of, cast(count(*) as integer) as n, list(rate order by ts, rate) as rates
+from recent group by asset
+"""
+
+HISTORY_WINDOWS = DECODED_RECORDS + """
+select asset, ts as end_ts, rate as end_rate,
+    list(rate) over (partition by asset order by ts, rate rows between 59 preceding and current row) as rates
+from ticks
+qualify row_number() over (partition by asset order by ts, rate) >= 60
+"""
+
+ROLLING_FEATURES_LITERAL = DECODED_RECORDS + """
+select asset, ts, cast(day(ts) as integer) as day, cast(hour(ts) as integer) as hour, rate,
+    avg(rate) over w31 as rolling_mean,
+    stddev_samp(rate) over w31 as rolling_std,
+    lead(rate) over w as target
+from tick_records
+window w as (partition by asset, day(ts), hour(ts) order by ts, rate, record_seq),
+       w31 as (partition by asset, day(ts), hour(ts) order by ts, rate, record_seq rows between 30 preceding and current row)
+"""
+
+PROJECTION_REPUBLISH_REPORT = """
+with batches as (
+    select asset, batch_id, max(as_of) as as_of from projection_log group by all
+),
+idle as (
+    select asset, count(*) as batches,
+        count(*) filter (where as_of = prev) as idle_batches
+    from (select *, lag(as_of) over (partition by asset order by batch_id) as prev from batches)
+    group by asset
+),
+rows_ as (select asset, count(*) as n from projection_log group by asset),
+distinct_rows as (
+    select asset, count(*) as n, count(*) filter (where forecast is null or isnan(forecast)) as failed
+    from (select distinct * from projection_log) group by asset
+)
+select i.asset, i.batches, i.idle_batches, r.n - d.n as repeated_rows, d.failed
+from idle i join rows_ r using (asset) join distinct_rows d using (asset)
+"""
+
+FORECAST_ACCURACY_REPORT = FORECAST_ACTUAL_PAIRS.replace(
+    "select t.asset, t.as_of, t.horizon, t.forecast, t.target_ts, f.ts as actual_ts, f.rate as actual\n"
+    "from targets t asof left join firsts f on t.asset = f.asset and f.ts >= t.target_ts\n",
+    ", pairs as (\n"
+    "select t.asset, t.horizon, t.forecast, f.rate as actual\n"
+    "from targets t asof join firsts f on t.asset = f.asset and f.ts >= t.target_ts)\n"
+    "select asset, horizon, count(*) as n, sqrt(avg((forecast - actual) * (forecast - actual))) as rmse,\n"
+    "       avg(forecast - actual) as bias from pairs group by all\n",
+)
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
     return {
         name.lower(): text
         for name, text in globals().items()
-        if name.isupper() and isinstance(text, str) and name != "DECODED_RECORDS"
+        if name.isupper() and not name.startswith("_") and isinstance(text, str)
+        and name not in ("DECODED_RECORDS", "LOG_TICKS")
     }
