@@ -110,3 +110,22 @@ def reject_reason(is_object: Column, asset: Column, ts: Column, rate: Column) ->
         .when(ts.isNull(), F.lit("bad_time"))
         .when(rate.isNull(), F.lit("no_rate"))
     )
+
+
+def format_quote_time(ts: Column) -> Column:
+    """Feed time text of a UTC instant, e.g. 'Feb 4, 2017 00:40:00 UTC'."""
+    return F.concat(F.date_format(ts, "MMM d, yyyy HH:mm:ss"), F.lit(" UTC"))
+
+
+def encode_quote(asset: Column, ts: Column, rate: Column, currency: str = "USD") -> Column:
+    """A quote payload as the feed sends it: UTF-8 JSON bytes plus a newline.
+
+    Carries the fields the decoder reads: ``time.updated``, ``asset`` and
+    ``bpi.<currency>.rate_float``.
+    """
+    body = F.struct(
+        F.struct(format_quote_time(ts).alias("updated")).alias("time"),
+        asset.alias("asset"),
+        F.create_map(F.lit(currency), F.struct(rate.alias("rate_float"))).alias("bpi"),
+    )
+    return F.encode(F.concat(F.to_json(body), F.lit("\n")), "UTF-8")

@@ -63,3 +63,23 @@ def periods_back(df: DataFrame, order: list[str], keys: list[str] | None = None,
     keys = keys if keys is not None else ["asset"]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn(name, (1 - F.row_number().over(w)).cast("int"))
+
+
+def joined_stats(ticks: DataFrame, keys: list[str], rate: str = "rate") -> DataFrame:
+    """Mean, max and min as three separate aggregates joined on ``keys``.
+
+    This is the literal form of the views (one aggregate per statistic, then
+    inner equi-joins).  It returns the same rows as one ``agg`` but costs
+    three aggregations and two joins, so the views use the fused form; this
+    one is kept to check that the two agree.
+    """
+    mean = ticks.groupBy(*keys).agg(F.avg(rate).alias("mean_rate"))
+    high = ticks.groupBy(*keys).agg(F.max(rate).alias("max_rate"))
+    low = ticks.groupBy(*keys).agg(F.min(rate).alias("min_rate"))
+    return mean.join(high, keys).join(low, keys)
+
+
+def chronological(df: DataFrame, keys: list[str] | None = None, period: str = "period") -> DataFrame:
+    """Order a periods-back view oldest first within each key, for charting."""
+    keys = keys if keys is not None else ["asset"]
+    return df.orderBy(*keys, period)

@@ -136,3 +136,22 @@ def tick_log_export(spark: SparkSession, root: str, out: str | None = None) -> D
     lines = tick_lines(common.ticks(spark, root))
     sinks.write_tick_logs(lines, out)
     return lines
+
+
+def archive_ticks(spark: SparkSession, archive: str) -> DataFrame:
+    """Distinct USD ticks with calendar columns from a raw archive of JSON lines.
+
+    The archive is a folder tree of text files, one payload per line (as
+    ``stream_raw_archive`` writes them); it is read with a declared schema.
+    Lines carry no record sequence number, so the ticks have none either.
+    """
+    lines = tables.spread(tables.archive_lines(spark, archive))
+    rows = T.tick_records(lines, payload="value", keep=[])
+    return T.with_calendar(rows.select("asset", "ts", "rate").distinct())
+
+
+def read_tick_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported tick logs (``<path>/asset=CODE/*.txt``) back into ``asset, ts, rate``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    parsed = parse_log_lines(lines)
+    return parsed.where(F.col("rate").isNotNull()).select("asset", "ts", "rate")
