@@ -78,3 +78,13 @@ def test_replay_warmup_keeps_only_recent_quote_times(spark, scratch_dir):
     since = dt.datetime(2024, 1, 4, 2, 0, tzinfo=dt.timezone.utc)
     got = streams.stream_replay_warmup(spark, root, max_files=1, since=since, out=os.path.join(scratch_dir, "warm"))
     assert sorted(r.rate for r in got.collect()) == [3.0, 4.0, 5.0]
+
+
+def test_hourly_stats_with_watermark_bound_ignore_too_late_ticks(spark, scratch_dir):
+    root = stream_root(spark)
+    got = streams.stream_hourly_stats(spark, root, out=os.path.join(scratch_dir, "hw"), max_files=1, late_delay="1 hour")
+    rows = {(r.hour, r.n_ticks, r.min_rate, r.max_rate) for r in got.collect()}
+    assert rows == {(0, 2, 1.0, 2.0), (3, 2, 3.0, 4.0), (2, 1, 5.0, 5.0)}
+    got = streams.stream_hourly_stats(spark, root, out=os.path.join(scratch_dir, "hn"), max_files=1)
+    rows = {(r.hour, r.n_ticks, r.min_rate, r.max_rate) for r in got.collect()}
+    assert rows == {(0, 3, 1.0, 6.0), (3, 2, 3.0, 4.0), (2, 1, 5.0, 5.0)}

@@ -55,28 +55,46 @@ def stream_latest_window(spark: SparkSession, root: str, max_files: int | None =
     return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
 
 
-def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, hourly: bool, max_files: int | None = None) -> DataFrame:
+def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, hourly: bool,
+                  max_files: int | None = None, late_delay: str | None = None) -> DataFrame:
+    """Per asset and hour (or day): tick count, mean, high and low, kept current.
+
+    Ticks are deduplicated across batches, then grouped by an event-time
+    window.  Without ``late_delay`` every late tick still counts and the state
+    keeps every tick key.  With it, a watermark that far behind the newest tick
+    time lets Spark drop state for closed windows, at the price of ignoring
+    ticks later than that.
+    """
     out, checkpoint = _paths(spark, name, out)
-    ticks = T.with_calendar(T.tick_records(_source(spark, root, max_files))).dropDuplicates(["asset", "ts", "rate"])
-    keys = ["asset", "date", "hour"] if hourly else ["asset", "date"]
-    counted = [F.count(F.lit(1)).alias("n_ticks")] if hourly else []
-    stats = ticks.groupBy(*keys).agg(
-        *counted, F.avg("rate").alias("mean_rate"), F.max("rate").alias("max_rate"), F.min("rate").alias("min_rate")
+    ticks = T.tick_records(_source(spark, root, max_files)).select("asset", "ts", "rate")
+    if late_delay:
+        ticks = ticks.withWatermark("ts", late_delay)
+    ticks = ticks.dropDuplicates(["asset", "ts", "rate"])
+    span = "1 hour" if hourly else "1 day"
+    stats = ticks.groupBy("asset", F.window("ts", span).alias("_w")).agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.avg("rate").alias("mean_rate"), F.max("rate").alias("max_rate"), F.min("rate").alias("min_rate"),
+    ).select(
+        "asset", F.to_date(F.col("_w.start")).alias("date"), F.hour(F.col("_w.start")).alias("hour"),
+        "n_ticks", "mean_rate", "max_rate", "min_rate",
     )
+    keys = ["asset", "date", "hour"] if hourly else ["asset", "date"]
     sink = os.path.join(out, "stats")
     S.run_to_end(stats, checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
     final = S.latest_per_key(_read_batches(spark, sink), keys)
     return final.select(*keys, *(["n_ticks"] if hourly else []), "mean_rate", "max_rate", "min_rate")
 
 
-def stream_hourly_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_hourly_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
+                        late_delay: str | None = None) -> DataFrame:
     """Hourly mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_hourly_stats", True, max_files)
+    return _stream_stats(spark, root, out, "stream_hourly_stats", True, max_files, late_delay)
 
 
-def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
+                       late_delay: str | None = None) -> DataFrame:
     """Daily mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_daily_stats", False, max_files)
+    return _stream_stats(spark, root, out, "stream_daily_stats", False, max_files, late_delay)
 
 
 def _once_per_record(records: DataFrame, delay: str) -> DataFrame:
