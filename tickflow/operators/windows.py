@@ -162,6 +162,7 @@ def next_at_or_after(
     right_time: str,
     value: str,
     bucket_micros: int = 3_600 * 1_000_000,
+    materialize: bool = True,
 ) -> DataFrame:
     """As-of join: for each left row, the earliest right row at or after ``left_time``.
 
@@ -170,8 +171,13 @@ def next_at_or_after(
     Left rows are matched inside their time bucket by a forward scan over the
     merged, time-ordered rows; rows with no match there take the first right
     row of the next non-empty bucket, found on a table of one row per bucket.
-    Work per task is bounded by a bucket, never by a whole key.
+    Work per task is bounded by a bucket, never by a whole key.  Both the
+    right rows and the scanned left rows are read twice, so by default they
+    are checkpointed once to the shared checkpoint folder.
     """
+    if materialize:
+        ensure_checkpoint_dir(right.sparkSession)
+        right = right.checkpoint()
     lt = F.unix_micros(F.col(left_time))
     rt = F.unix_micros(F.col(right_time))
     lcols = left.columns
@@ -201,6 +207,8 @@ def next_at_or_after(
     )
     scanned = merged.withColumn("_found", F.last("_match", ignorenulls=True).over(w))
     lefts = scanned.where(F.col("_kind") == 1).select(*keys, "_b", "_left", "_found")
+    if materialize:
+        lefts = lefts.checkpoint()
 
     # First right row of each later non-empty bucket, for left rows unmatched in theirs.
     first_in_bucket = right.select(*keys, F.floor(rt / bucket_micros).alias("_b"), rt.alias("_t"), F.col(value).cast("double").alias("_v")).groupBy(
