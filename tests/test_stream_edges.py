@@ -88,3 +88,13 @@ def test_hourly_stats_with_watermark_bound_ignore_too_late_ticks(spark, scratch_
     got = streams.stream_hourly_stats(spark, root, out=os.path.join(scratch_dir, "hn"), max_files=1)
     rows = {(r.hour, r.n_ticks, r.min_rate, r.max_rate) for r in got.collect()}
     assert rows == {(0, 3, 1.0, 6.0), (3, 2, 3.0, 4.0), (2, 1, 5.0, 5.0)}
+
+
+def test_cycle_progress_on_a_processing_time_trigger_stops_after_its_cycles(spark, scratch_dir):
+    root = stream_root(spark)
+    got = streams.stream_cycle_progress(
+        spark, root, out=os.path.join(scratch_dir, "timed"), max_files=1, interval="1 second", cycles=2
+    )
+    rows = got.collect()
+    assert len(rows) >= 2
+    assert all(r.succeeded for r in rows)

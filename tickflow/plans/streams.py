@@ -213,11 +213,16 @@ def stream_replay_warmup(spark: SparkSession, root: str, max_files: int | None =
     return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
 
 
-def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None, max_files: int = 1) -> DataFrame:
-    """Run the quote stream to the end of its input and report each cycle.
-
-    Per micro-batch: records read, ticks and rejects, counted on the
-    executors with ``observe`` and taken from the query's progress reports.
+def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None, max_files: int = 1,
+                          interval: str | None = None, cycles: int | None = None) -> DataFrame:
+    """Run the quote stream in cycles and report each one.
+
+    By default it processes all available input and stops.  With
+    ``interval`` (e.g. ``"1 minute"``) it runs on that processing-time trigger
+    and stops after ``cycles`` cycles.  Per cycle: records read, ticks and
+    rejects, counted on the executors with ``observe`` and taken from the
+    query's progress reports; a cycle succeeded when every record it read was
+    accounted for.
     """
     out, checkpoint = _paths(spark, "stream_cycle_progress", out)
     decoded = T.decode_records(_source(spark, root, max_files)).observe(
@@ -227,11 +232,18 @@ def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None
         F.count_if(F.col("reason").isNotNull()).alias("rejects"),
     )
     sink = os.path.join(out, "ticks")
-    q = S.run_to_end(
-        decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq"),
-        checkpoint,
-        lambda df, b: S.write_batch(df, sink, b),
-    )
+    ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        S.write_batch(df, sink, batch_id)
+
+    if interval:
+        q = S.run(ticks, checkpoint, write, processing_time=interval)
+        while q.isActive and len(q.recentProgress) < (cycles or 1):
+            q.awaitTermination(1)
+        q.stop()
+    else:
+        q = S.run_to_end(ticks, checkpoint, write)
     rows = []
     for p in q.recentProgress:
         metrics = (p.observedMetrics or {}).get("cycle")
