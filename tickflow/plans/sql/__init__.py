@@ -54,7 +54,8 @@ ticks as (
 """
 
 DECODED_RECORDS = _DECODE_TEMPLATE.format(
-    source=r"select record_seq, arrived_at, regexp_replace(decode(data), '\n$', '') as payload from quote_records"
+    source="select record_seq, timezone('UTC', arrived_at) as arrived_at, "
+    "regexp_replace(decode(data), '\\n$', '') as payload from quote_records"
 )
 
 NORMALIZE_QUOTE_LAKE = DECODED_RECORDS + """
@@ -140,7 +141,8 @@ from gaps where epoch_us(gap_end) - epoch_us(gap_start) > 300000000
 """
 
 POLL_ERROR_SUMMARY = """
-select poller, cast(requested_at as date) as date, status, count(*) as polls, avg(elapsed_ms) as mean_elapsed_ms
+select poller, cast(timezone('UTC', requested_at) as date) as date, status, count(*) as polls,
+       avg(elapsed_ms) as mean_elapsed_ms
 from poll_responses group by all
 """
 
@@ -229,7 +231,11 @@ where len(f) = 2
 """
 
 PROJECTION_TABLE = """
-with log as (select distinct * from projection_log),
+with log as (
+    select distinct batch_id, timezone('UTC', published_at) as published_at, asset, timezone('UTC', as_of) as as_of,
+           horizon, forecast, window_n
+    from projection_log
+),
 newest as (select asset, max(batch_id) as batch_id from log group by asset)
 select l.asset, l.batch_id, max(published_at) as published_at, arg_max(as_of, published_at) as as_of,
     any_value(forecast) filter (where horizon = 1) as p1,
@@ -241,7 +247,8 @@ group by l.asset, l.batch_id
 
 FORECAST_ACTUAL_PAIRS = DECODED_RECORDS + """
 , finite as (
-    select * from projection_log
+    select batch_id, timezone('UTC', published_at) as published_at, asset, timezone('UTC', as_of) as as_of, horizon, forecast
+    from projection_log
     where forecast is not null and not isnan(forecast) and not isinf(forecast)
 ),
 proj as (
@@ -255,7 +262,7 @@ from targets t asof left join firsts f on t.asset = f.asset and f.ts >= t.target
 """
 
 POLL_RESPONSE_INGEST = _DECODE_TEMPLATE.format(
-    source="select poll_id as record_seq, requested_at as arrived_at, regexp_replace(body, '\\n$', '') as payload "
+    source="select poll_id as record_seq, timezone('UTC', requested_at) as arrived_at, regexp_replace(body, '\\n$', '') as payload "
     "from poll_responses where status = 200"
 ) + """
 select asset, ts, rate, count(*) as polls, min(record_seq) as first_poll_id, min(arrived_at) as first_requested_at
