@@ -143,3 +143,24 @@ def test_rolling_mean_matches_literal_fixture(spark):
     ])
     assert got == want
     assert math.isclose(got[0][1], 10.0)
+
+
+def test_hot_asset_is_split_into_bounded_blocks(spark):
+    """One asset with half of all rows still yields groups of at most block size plus overlap."""
+    rows = [("HOT", T0 + dt.timedelta(seconds=7 * i), 100.0 + (i % 13)) for i in range(3000)]
+    rows += [(f"A{k}", T0 + dt.timedelta(seconds=60 * i), 50.0 + i) for k in range(10) for i in range(300)]
+    ticks = spark.createDataFrame(rows, "asset string, ts timestamp, rate double")
+    block = 250
+    blocked = W.row_blocks(W.with_position(ticks, ["asset"], ["ts", "rate"]), 30, 1, block)
+    sizes = {(r.asset, r[W.BLOCK]): r["count"] for r in blocked.groupBy("asset", W.BLOCK).count().collect()}
+    assert max(sizes.values()) <= block + 31
+    assert len([k for k in sizes if k[0] == "HOT"]) >= 3000 // block
+    got = batch.rolling_features_of(ticks, ["asset"], ["ts", "rate"], block).select(
+        "asset", "ts", "rate", "rolling_mean", "rolling_std", "target"
+    )
+    w = Window.partitionBy("asset").orderBy("ts", "rate")
+    want = ticks.select(
+        "asset", "ts", "rate", F.avg("rate").over(w.rowsBetween(-30, 0)),
+        F.stddev_samp("rate").over(w.rowsBetween(-30, 0)), F.lead("rate", 1).over(w),
+    )
+    assert_rows_match(spark_rows(got), spark_rows(want))
