@@ -8,14 +8,11 @@ ticks are ordered by ``ts`` then ``rate``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import quotes as Q
 
-DECODED = ["is_object", "time_text", "asset_text", "usd_rate", "asset", "ts", "reason"]
-
-
 def decode_records(records: DataFrame, payload: str = "data", keep: list[str] | None = None) -> DataFrame:
     """Decode the quote payload of each record.
 
@@ -111,7 +108,3 @@ def currency_tick_records(records: DataFrame, payload: str = "data") -> DataFram
         F.try_variant_get(rate_value, "$", "double").alias("rate"),
         "record_seq",
     )
-
-
-def newest_first(*cols: str) -> list[Column]:
-    return [F.col(c).desc() for c in cols]

@@ -20,4 +20,4 @@ def tick_records(spark: SparkSession, root: str, keep: list[str] | None = None)
 
 def ticks(spark: SparkSession, root: str) -> DataFrame:
     """Distinct USD ticks ``asset, ts, rate, seq``."""
-    return T.distinct_ticks(tick_records(spark, root))
+    return T.usd_ticks(records(spark, root))
