@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tickflow.plans import batch, ingest, reports
+from tickflow.plans import batch, ingest, reports, streams
 from tickflow.plans.sql import all_sql
 
 from .helpers import assert_rows_match, spark_rows
@@ -46,6 +46,15 @@ QUERIES = {
     "rolling_features_literal": batch.rolling_features_literal,
     "projection_republish_report": reports.projection_republish_report,
     "forecast_accuracy_report": reports.forecast_accuracy_report,
+    "rolling_join_literal": batch.rolling_join_literal,
+    "tick_log_export": ingest.tick_log_export,
+    "normalize_late_dates": batch.normalize_late_dates,
+    "stream_latest_window": streams.stream_latest_window,
+    "stream_hourly_stats": streams.stream_hourly_stats,
+    "stream_daily_stats": streams.stream_daily_stats,
+    "stream_quote_quarantine": streams.stream_quote_quarantine,
+    "stream_raw_archive": streams.stream_raw_archive,
+    "stream_replay_warmup": streams.stream_replay_warmup,
 }
 
 TABLES = ["quote_records", "poll_responses", "tick_log", "projection_log", "kernel_grid"]

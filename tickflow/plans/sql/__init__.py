@@ -376,6 +376,49 @@ FORECAST_ACCURACY_REPORT = FORECAST_ACTUAL_PAIRS.replace(
     "       avg(forecast - actual) as bias from pairs group by all\n",
 )
 
+ROLLING_JOIN_LITERAL = ROLLING_FEATURES_LITERAL.replace(
+    "select asset, ts, cast(day(ts) as integer) as day",
+    ", literal as (select asset, ts, cast(day(ts) as integer) as day",
+) + """)
+select t.asset, t.ts, t.rate, l.rolling_mean
+from tick_records t join literal l on t.asset = l.asset and t.ts = l.ts
+"""
+
+TICK_LOG_EXPORT = DECODED_RECORDS + """
+select asset, ts, rate, strftime(ts, '%Y-%m-%d %H:%M:%S') || chr(9) || cast(rate as varchar) as line from ticks
+"""
+
+NORMALIZE_LATE_DATES = DECODED_RECORDS + """
+, touched as (
+    select distinct cast(ts as date) as date from tick_records where arrived_at > timestamp '2025-04-14 00:00:00'
+)
+select asset, ts, rate, seq, cast(ts as date) as date from ticks where cast(ts as date) in (select date from touched)
+"""
+
+STREAM_LATEST_WINDOW = LATEST_TICKS_VIEW
+
+STREAM_HOURLY_STATS = HOURLY_STATS_ALL
+
+STREAM_DAILY_STATS = DAILY_STATS
+
+STREAM_QUOTE_QUARANTINE = DECODED_RECORDS + """
+select distinct record_seq, arrived_at, reason, payload from decoded where reason is not null
+"""
+
+STREAM_RAW_ARCHIVE = DECODED_RECORDS + """
+select distinct record_seq, cast(year(arrived_at) as integer) as year, cast(month(arrived_at) as integer) as month,
+       cast(day(arrived_at) as integer) as day, cast(hour(arrived_at) as integer) as hour, payload as line
+from decoded
+"""
+
+STREAM_REPLAY_WARMUP = DECODED_RECORDS + """
+, since as (select max(arrived_at) - interval 1 hour as s from payloads),
+recent as (select distinct asset, ts, rate from tick_records where ts >= (select s from since))
+select asset, cast(1 - row_number() over (partition by asset order by ts desc, rate desc) as integer) as position, ts, rate
+from recent
+qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
