@@ -9,6 +9,19 @@ sharing code with the jobs.
 
 from __future__ import annotations
 
+from ...functions.gp import forecast_weights
+
+
+def _weights_table(name: str, offsets: tuple, labels: tuple, length_scale: float, alpha: float, noise: float,
+                   reverse: bool, sizes=range(1, 61)) -> str:
+    """A VALUES table ``name(n, horizon, w)`` of fixed-kernel weights, solved by rule for each window size."""
+    rows = []
+    for n in sizes:
+        w = forecast_weights(n, tuple(offsets), length_scale, alpha, noise, reverse)
+        for label, row in zip(labels, w):
+            rows.append(f"({n}, {label}, [{', '.join(repr(float(x)) for x in row)}]::double[])")
+    return f"{name}(n, horizon, w) as (values {', '.join(rows)})"
+
 # Records decoded by the tick rules: payload text, JSON object check, asset,
 # time and USD rate; one row per input row.  {source} yields record_seq,
 # arrived_at and payload (the JSON text without its trailing newline).
@@ -419,6 +432,45 @@ from recent
 qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
 """
 
+GP_FIXED_FORECAST = DECODED_RECORDS + ", " + _weights_table("weights", (1, 5, 10), (1, 5, 10), 10.0, 1.0, 0.01, False) + """
+, recent as (
+    select * from ticks qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
+),
+windows as (
+    select asset, max(ts) as as_of, cast(count(*) as integer) as n, list(rate order by ts, rate) as rates
+    from recent group by asset
+)
+select asset, as_of, w.n, cast(w.horizon as integer) as horizon,
+    list_avg(rates) + list_dot_product(list_transform(rates, lambda x: x - list_avg(rates)), w.w) as forecast
+from windows join weights w using (n)
+"""
+
+GP_LITERAL_FORECAST = DECODED_RECORDS + ", " + _weights_table("weights", (1, 6, 11), (1, 5, 10), 1.0, 1.0, 1e-10, True) + """
+, recent as (
+    select * from ticks qualify row_number() over (partition by asset order by ts desc, rate desc) <= 60
+),
+windows as (
+    select asset, max(ts) as as_of, cast(count(*) as integer) as n, list(rate order by ts, rate) as rates
+    from recent group by asset
+)
+select asset, as_of, w.n, cast(w.horizon as integer) as horizon, list_dot_product(rates, w.w) as forecast
+from windows join weights w using (n)
+"""
+
+ROLLING_FORECAST = DECODED_RECORDS + ", " + _weights_table("weights", (1,), (1,), 10.0, 1.0, 0.01, False, [60]) + """
+, windows as (
+    select asset, ts as end_ts, rate as end_rate,
+        list(rate) over (partition by asset order by ts, rate rows between 59 preceding and current row) as rates,
+        lead(rate) over (partition by asset order by ts, rate) as actual
+    from ticks
+    qualify row_number() over (partition by asset order by ts, rate) >= 60
+)
+select asset, end_ts, end_rate,
+    list_avg(rates) + list_dot_product(list_transform(rates, lambda x: x - list_avg(rates)), (select w from weights)) as forecast,
+    actual
+from windows
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
