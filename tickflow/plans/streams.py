@@ -289,7 +289,7 @@ def forecast_updates(ticks: DataFrame, k: int = LIVE_WINDOW, noise: float = 0.01
             "alpha": al, "forecast": fc, "ts": [ts] * len(HORIZONS), "rate": [rate] * len(HORIZONS),
         })
 
-    return ticks.select("asset", "ts", "rate").groupBy("asset").applyInPandasWithState(
+    return S.partial_newest(ticks, k).groupBy("asset").applyInPandasWithState(
         update, FORECAST_ROW, S.WINDOW_STATE, "update", GroupStateTimeout.NoTimeout
     )
 

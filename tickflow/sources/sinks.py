@@ -47,10 +47,13 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def write_tick_logs(lines: DataFrame, path: str) -> None:
-    """Append ``line`` texts under one folder per asset (``asset=CODE``), no header."""
+    """Append ``line`` texts under one folder per asset (``asset=CODE``), no header.
+
+    Rows are written where they are, with no shuffle by asset, so a large
+    asset is spread over many tasks and files instead of one.
+    """
     (
         lines.select("asset", "line")
-        .repartition("asset")
         .sortWithinPartitions("asset")
         .write.mode("append")
         .partitionBy("asset")

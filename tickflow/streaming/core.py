@@ -106,6 +106,31 @@ def merge_window(state: GroupState, chunks: Iterator[pd.DataFrame], k: int) -> t
     return [p[0] for p in kept], [p[1] for p in kept]
 
 
+def partial_newest(ticks: DataFrame, k: int = 60) -> DataFrame:
+    """Keep, within each input partition, only each asset's newest ``k`` distinct ticks.
+
+    The newest ``k`` ticks of an asset overall are always among the newest
+    ``k`` of some partition, so this exact map-side reduction bounds what a
+    hot asset sends through the state shuffle to ``k`` rows per partition.
+    """
+
+    def reduce(batches):
+        kept: dict = {}
+        for pdf in batches:
+            for asset, group in pdf.groupby("asset", sort=False):
+                pairs = kept.setdefault(asset, set())
+                pairs.update(zip(to_micros(group["ts"]), group["rate"].astype(float).tolist()))
+                if len(pairs) > 4 * k:
+                    kept[asset] = set(sorted(pairs, reverse=True)[:k])
+        rows = [(a, t, r) for a, pairs in kept.items() for t, r in sorted(pairs, reverse=True)[:k]]
+        if rows:
+            out = pd.DataFrame(rows, columns=["asset", "_us", "rate"])
+            out["ts"] = pd.to_datetime(out["_us"], unit="us", utc=True)
+            yield out[["asset", "ts", "rate"]]
+
+    return ticks.select("asset", "ts", "rate").mapInPandas(reduce, "asset string, ts timestamp, rate double")
+
+
 def window_updates(ticks: DataFrame, k: int = 60) -> DataFrame:
     """Per asset, its newest ``k`` distinct ticks, emitted whenever the asset gets rows.
 
@@ -119,7 +144,7 @@ def window_updates(ticks: DataFrame, k: int = 60) -> DataFrame:
         state.update((ts, rate))
         yield pd.DataFrame({"asset": [key[0]], "ts": [ts], "rate": [rate]})
 
-    return ticks.select("asset", "ts", "rate").groupBy("asset").applyInPandasWithState(
+    return partial_newest(ticks, k).groupBy("asset").applyInPandasWithState(
         update, WINDOW_OUT, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
