@@ -10,7 +10,7 @@ from ..sources import tables
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     """The raw quote records, spread over the cluster for decoding."""
-    return tables.spread(tables.quote_records(spark, root))
+    return tables.spread(tables.quote_records(spark, root), "record_seq")
 
 
 def tick_records(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:

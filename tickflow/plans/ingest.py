@@ -25,7 +25,7 @@ def poll_response_ingest(spark: SparkSession, root: str, rejects_out: str | None
     no tick are written to ``rejects_out`` with their reason.
     """
     rejects_out = rejects_out or os.path.join(run_dir(spark, "poll_ingest"), "rejects")
-    ok = tables.spread(tables.poll_responses(spark, root)).where(F.col("status") == 200)
+    ok = tables.spread(tables.poll_responses(spark, root), "poll_id").where(F.col("status") == 200)
     decoded = T.decode_records(ok, payload="body", keep=["poll_id", "poller", "requested_at"])
     sinks.write_rejects(
         decoded.where(F.col("reason").isNotNull()).select("poll_id", "poller", "requested_at", "reason", "payload"),

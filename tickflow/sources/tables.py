@@ -25,17 +25,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over the cluster when it has fewer splits than cores.
 
     Decoding JSON is the costliest step of the ingest jobs.  A large input
     already arrives in many splits and is left alone; a small one stored as a
-    single row group would otherwise be decoded by one task.
+    single row group would otherwise be decoded by one task.  With ``key`` (a
+    near-unique id) rows are hashed on it, which stays deterministic on retry
+    without the local sort a round-robin deal needs; otherwise rows are dealt
+    round-robin.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key else df.repartition(cores)
     return df
 
 
