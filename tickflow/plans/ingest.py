@@ -57,9 +57,11 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
     ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"), F.lit("UTC"))
     is_tick = (F.size(fields) == 2) & first.rlike(LOG_TIME_PATTERN) & second.rlike(LOG_RATE_PATTERN)
-    return lines.withColumn("ts", F.when(is_tick, ts)).withColumn(
+    parsed = lines.withColumn("ts", F.when(is_tick, ts)).withColumn(
         "rate", F.when(is_tick & ts.isNotNull(), second.cast("double"))
     )
+    # A generator keeps later filters on ts / rate from re-running the regexes.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def tick_log_ingest(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
