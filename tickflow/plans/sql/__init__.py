@@ -22,6 +22,19 @@ def _weights_table(name: str, offsets: tuple, labels: tuple, length_scale: float
             rows.append(f"({n}, {label}, [{', '.join(repr(float(x)) for x in row)}]::double[])")
     return f"{name}(n, horizon, w) as (values {', '.join(rows)})"
 
+
+def _setting_weights_table(name: str, length_scales, alphas, noises, horizons=(1, 5, 10), n: int = 60) -> str:
+    """A VALUES table ``name(length_scale, alpha, noise, horizon, w)`` over every combination given."""
+    rows = []
+    for ls in length_scales:
+        for al in alphas:
+            for s2 in noises:
+                w = forecast_weights(n, tuple(horizons), float(ls), float(al), float(s2))
+                for h, row in zip(horizons, w):
+                    values = ", ".join(repr(float(x)) for x in row)
+                    rows.append(f"({float(ls)!r}, {float(al)!r}, {float(s2)!r}, {h}, [{values}]::double[])")
+    return f"{name}(length_scale, alpha, noise, horizon, w) as (values {', '.join(rows)})"
+
 # Records decoded by the tick rules: payload text, JSON object check, asset,
 # time and USD rate; one row per input row.  {source} yields record_seq,
 # arrived_at and payload (the JSON text without its trailing newline).
@@ -471,6 +484,55 @@ select asset, end_ts, end_rate,
 from windows
 """
 
+# Backtest weights for the kernel settings the parameter grid draws from:
+# length scales 1, 3, 10, 30; shapes 0.5, 1, 2; noise 1e-10 and 0.01.
+_BACKTEST_WEIGHTS = _setting_weights_table("weights", (1, 3, 10, 30), (0.5, 1, 2), (1e-10, 0.01))
+
+BACKTEST_SCORES = DECODED_RECORDS + ", " + _BACKTEST_WEIGHTS + """
+, windows as (
+    select asset,
+        list(rate) over (partition by asset order by ts, rate rows between 59 preceding and current row) as rates,
+        lead(rate, 1) over w as a1, lead(rate, 5) over w as a5, lead(rate, 10) over w as a10,
+        row_number() over w as rn
+    from ticks
+    window w as (partition by asset order by ts, rate)
+),
+settings as (select distinct length_scale, alpha, noise from kernel_grid),
+scored as (
+    select f.asset, s.length_scale, s.alpha, s.noise, w.horizon,
+        list_avg(rates) + list_dot_product(list_transform(rates, lambda x: x - list_avg(rates)), w.w) as forecast,
+        case w.horizon when 1 then a1 when 5 then a5 else a10 end as actual
+    from windows f, settings s
+    join weights w on w.length_scale = s.length_scale and w.alpha = s.alpha and w.noise = s.noise
+    where f.rn >= 60
+),
+per_setting as (
+    select asset, length_scale, alpha, noise, horizon, count(*) as n_windows,
+        sqrt(avg((forecast - actual) * (forecast - actual))) as rmse
+    from scored where actual is not null group by all
+)
+select p.asset, g.param_id, cast(p.horizon as integer) as horizon, p.n_windows, p.rmse
+from per_setting p join kernel_grid g using (length_scale, alpha, noise)
+"""
+
+SELECT_KERNEL = BACKTEST_SCORES.replace(
+    "select p.asset, g.param_id, cast(p.horizon as integer) as horizon, p.n_windows, p.rmse\n",
+    ", scores as (select p.asset, g.param_id, cast(p.horizon as integer) as horizon, p.n_windows, p.rmse\n",
+) + """)
+select asset, horizon, param_id, n_windows, rmse from scores
+qualify row_number() over (partition by asset, horizon order by rmse, param_id) = 1
+"""
+
+KERNEL_BACKTEST = BACKTEST_SCORES.replace(
+    "select p.asset, g.param_id, cast(p.horizon as integer) as horizon, p.n_windows, p.rmse\n",
+    ", scores as (select p.asset, g.param_id, cast(p.horizon as integer) as horizon, p.n_windows, p.rmse\n",
+) + """)
+select s.asset, s.param_id, g.length_scale, g.alpha, g.noise, s.n_windows, s.rmse
+from scores s join kernel_grid g using (param_id)
+where s.horizon = 1
+qualify row_number() over (partition by s.asset order by s.rmse, s.param_id) = 1
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
