@@ -533,6 +533,20 @@ where s.horizon = 1
 qualify row_number() over (partition by s.asset order by s.rmse, s.param_id) = 1
 """
 
+PUBLISH_BATCH_VIEWS = DECODED_RECORDS + """
+, per_asset as (
+    select asset, count(*) as n_ticks, count(distinct cast(ts as date)) as n_days,
+           count(distinct (cast(ts as date), hour(ts))) as n_hours
+    from ticks group by asset
+)
+select 'daily' as view, asset, n_days as n_rows from per_asset
+union all select 'hourly', asset, least(n_hours, 24) from per_asset
+union all select 'last_week', asset, least(n_ticks, 10080) from per_asset
+union all select 'last_day', asset, least(n_ticks, 1440) from per_asset
+"""
+
+READ_PUBLISHED_VIEW = DAILY_STATS
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
