@@ -30,12 +30,22 @@ def _exact_glob(path: str) -> str:
 
 
 def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of quote records from Parquet files at ``path`` (a file or a folder)."""
+    """Stream of quote records from Parquet files at ``path`` (a file or a folder).
+
+    When the input present at start has fewer splits than the cluster has
+    cores (a few large files), records are hashed on ``record_seq`` so that
+    decoding is spread over all cores; inputs of many files are left as read.
+    """
     configure(spark)
     reader = spark.readStream.schema(schemas.QUOTE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_exact_glob(path))
+    stream = reader.parquet(_exact_glob(path))
+    cores = spark.sparkContext.defaultParallelism
+    present = spark.read.schema(schemas.QUOTE_RECORDS).parquet(_exact_glob(path))
+    if present.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores, "record_seq")
+    return stream
 
 
 def batch_folder(out: str, batch_id: int) -> str:
