@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,8 +34,9 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """Stream of quote records from Parquet files at ``path`` (a file or a folder).
 
     When the input present at start has fewer splits than the cluster has
-    cores (a few large files), records are hashed on ``record_seq`` so that
-    decoding is spread over all cores; inputs of many files are left as read.
+    cores (a few large files, or none yet), records are hashed on
+    ``record_seq`` so that decoding is spread over all cores; inputs of many
+    files are left as read.
     """
     configure(spark)
     reader = spark.readStream.schema(schemas.QUOTE_RECORDS)
@@ -42,8 +44,11 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(_exact_glob(path))
     cores = spark.sparkContext.defaultParallelism
-    present = spark.read.schema(schemas.QUOTE_RECORDS).parquet(_exact_glob(path))
-    if present.rdd.getNumPartitions() < cores:
+    try:
+        splits = spark.read.schema(schemas.QUOTE_RECORDS).parquet(_exact_glob(path)).rdd.getNumPartitions()
+    except AnalysisException:
+        splits = 0
+    if splits < cores:
         stream = stream.repartition(cores, "record_seq")
     return stream
 
