@@ -64,6 +64,7 @@ def test_decode_outcomes(spark):
 
 
 def test_tick_log_lines(spark):
+    # Log lines made up for the test, including a header, blanks, notes and broken lines.
     lines = [
         "2025-03-10 00:01:00\t1017.185", "2025-03-10 00:02:00\t2.0000\r", "timestamp\trate", "",
         "error: timeout", "2025-03-10 00:03:00\t1.5\textra", "2025-03-10 00:0", "2025-02-30 00:00:00\t1.0",

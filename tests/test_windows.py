@@ -17,7 +17,7 @@ T0 = dt.datetime(2025, 3, 10)
 
 
 def make_ticks(spark, n_per_asset=(250, 40, 1, 0), seed=7):
-    """Small tick table: a big asset, a small one, a single tick, with ties on ts and multi-day gaps."""
+    """Small made-up tick table: a big asset, a small one, a single tick, ties on ts and multi-day gaps."""
     rng = random.Random(seed)
     rows = []
     for a, n in zip(["BIG", "SMALL", "ONE", "NONE"], n_per_asset):
