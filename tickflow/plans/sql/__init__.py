@@ -9,7 +9,9 @@ sharing code with the jobs.
 
 from __future__ import annotations
 
-from ...functions.gp import forecast_weights
+import numpy as np
+
+from ...functions.gp import forecast_weights, weights_at
 
 
 def _weights_table(name: str, offsets: tuple, labels: tuple, length_scale: float, alpha: float, noise: float,
@@ -23,6 +25,22 @@ def _weights_table(name: str, offsets: tuple, labels: tuple, length_scale: float
     return f"{name}(n, horizon, w) as (values {', '.join(rows)})"
 
 
+def _spaced_weights_table(name: str, max_points: int = 40, horizons=(1, 5, 10)) -> str:
+    """A VALUES table ``name(m, horizon, w)`` for ``m`` points at 0, -1, -2, -4, ... from the newest.
+
+    The kernel is stationary, so weights depend only on the relative positions,
+    which ``m`` fixes; ``w`` is ordered oldest point first.
+    """
+    rows = []
+    for m in range(1, max_points + 1):
+        back = [0] + [2 ** k for k in range(m - 1)]
+        positions = np.array(sorted(-b for b in back), dtype=float)
+        w = weights_at(positions, np.array(horizons, dtype=float), 10.0, 1.0, 0.01)
+        for h, row in zip(horizons, w):
+            rows.append(f"({m}, {h}, [{', '.join(repr(float(x)) for x in row)}]::double[])")
+    return f"{name}(m, horizon, w) as (values {', '.join(rows)})"
+
+
 def _setting_weights_table(name: str, length_scales, alphas, noises, horizons=(1, 5, 10), n: int = 60) -> str:
     """A VALUES table ``name(length_scale, alpha, noise, horizon, w)`` over every combination given."""
     rows = []
@@ -547,6 +565,26 @@ union all select 'last_day', asset, least(n_ticks, 1440) from per_asset
 
 READ_PUBLISHED_VIEW = DAILY_STATS
 
+HISTORY_SPACED_FORECAST = DECODED_RECORDS + ", " + _spaced_weights_table("weights") + """
+, numbered as (
+    select asset, ts, rate, row_number() over (partition by asset order by ts, rate) - 1 as pos,
+           count(*) over (partition by asset) as history
+    from ticks
+),
+spaced as (
+    select * from numbered
+    where history - 1 - pos = 0 or ((history - 1 - pos) & (history - 2 - pos)) = 0
+),
+windows as (
+    select asset, max(ts) as as_of, max(history) as history, cast(count(*) as integer) as n,
+           list(rate order by pos) as rates
+    from spaced group by asset
+)
+select asset, as_of, history, n, cast(w.horizon as integer) as horizon,
+    list_avg(rates) + list_dot_product(list_transform(rates, lambda x: x - list_avg(rates)), w.w) as forecast
+from windows join weights w on w.m = windows.n
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
