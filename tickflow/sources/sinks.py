@@ -24,9 +24,14 @@ def write_tick_table(ticks: DataFrame, path: str, dates_only: bool = False) -> N
     By default the whole table is replaced.  With ``dates_only`` only the date
     partitions present in ``ticks`` are replaced (dynamic partition
     overwrite) and every other date is left untouched.
+
+    Rows are range-partitioned on (date, asset, ts) first, so each task
+    writes a contiguous slice (about one file per task) instead of one file
+    per date it happens to hold; a busy date still spreads over several tasks.
     """
     writer = (
         ticks.select(*TICK_COLUMNS)
+        .repartitionByRange("date", "asset", "ts")
         .sortWithinPartitions("date", "asset", "ts", "rate")
         .write.mode("overwrite")
         .partitionBy("date")
