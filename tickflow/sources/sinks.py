@@ -54,12 +54,14 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def write_tick_logs(lines: DataFrame, path: str) -> None:
     """Append ``line`` texts under one folder per asset (``asset=CODE``), no header.
 
-    Rows are written where they are, with no shuffle by asset, so a large
-    asset is spread over many tasks and files instead of one.
+    ``lines`` needs ``asset``, ``ts`` and ``line``.  Rows are range-partitioned
+    on (asset, ts): each task writes a contiguous, time-ordered slice, so files
+    number about one per task, and a large asset still spreads over many tasks.
     """
     (
-        lines.select("asset", "line")
-        .sortWithinPartitions("asset")
+        lines.repartitionByRange("asset", "ts")
+        .sortWithinPartitions("asset", "ts")
+        .select("asset", "line")
         .write.mode("append")
         .partitionBy("asset")
         .text(path)
