@@ -146,7 +146,7 @@ def shuffled(sizes: DataFrame, sources: list[Source], seed: int) -> DataFrame:
     """
     names = [(i, s.name) for i, s in enumerate(sources)]
     numbers = F.broadcast(sizes.sparkSession.createDataFrame(names, "source_no int, name string"))
-    segments = max(1, sizes.count() // 50_000)
+    segments = max(1, sizes.count() // 5_000)
     order = F.xxhash64("doc_id", "text_key", F.lit(seed))
     dealt = sizes.join(numbers, F.col("source").eqNullSafe(F.col("name"))).select(
         "row", "source_no", "size", order.alias("order"), F.pmod(order, F.lit(segments)).alias("segment")
