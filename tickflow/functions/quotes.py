@@ -46,8 +46,15 @@ def payload_text(data: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """JSON text as a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a variant; null when the text is not valid JSON, or more than one value.
+
+    The parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first of two array elements, the second being its own hash: anything
+    that ends the value early or follows it moves the hash from its place.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

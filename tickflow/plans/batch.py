@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import rollups as R
 from ..operators import ticks as T
 from ..operators import windows as W
-from ..session import run_dir
+from ..session import ensure_checkpoint_dir, run_dir
 from ..sources import sinks
 from . import common
 
@@ -77,13 +77,12 @@ def normalize_late_dates(
     cut = F.lit(cutoff).cast("timestamp")
     if table is None:
         table = os.path.join(run_dir(spark, "tick_table"), "ticks")
-        early = common.tick_records(spark, root, keep=["record_seq", "arrived_at"]).where(
-            F.col("arrived_at") <= cut
-        )
+        early = T.tick_records(common.records(spark, root).where(F.col("arrived_at") <= cut))
         sinks.write_tick_table(T.with_calendar(T.distinct_ticks(early)), table)
-    rows = common.tick_records(spark, root, keep=["record_seq", "arrived_at"])
-    touched = rows.where(F.col("arrived_at") > cut).select(F.to_date("ts").alias("date")).distinct()
-    rebuilt = T.with_calendar(T.distinct_ticks(rows)).join(touched, "date", "left_semi")
+    late = T.tick_records(common.records(spark, root).where(F.col("arrived_at") > cut))
+    ensure_checkpoint_dir(spark)
+    touched = late.select(F.to_date("ts").alias("date")).distinct().checkpoint()
+    rebuilt = T.with_calendar(T.distinct_ticks(common.tick_records(spark, root))).join(touched, "date", "left_semi")
     sinks.write_tick_table(rebuilt, table, dates_only=True)
     return (
         sinks.read_tick_table(spark, table)

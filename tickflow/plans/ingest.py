@@ -152,6 +152,26 @@ def archive_ticks(spark: SparkSession, archive: str) -> DataFrame:
     return T.with_calendar(rows.select("asset", "ts", "rate").distinct())
 
 
+def raw_archive_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive every record's payload as text, then rebuild the ticks from the text files alone.
+
+    This is the recovery path when later layers are lost.  A line holds one payload as a
+    JSON string, so line breaks inside payloads survive.  ``n_records`` counts the
+    archived records that give a tick; a record read twice counts once.
+    """
+    path = os.path.join(out or run_dir(spark, "raw_archive"), "archive")
+    t = F.col("arrived_at")
+    folders = {"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t), "hour": F.hour(t)}
+    records = tables.quote_records(spark, root).dropDuplicates(["record_seq"]).withColumns(folders)
+    line = F.to_json(F.struct(F.col("data").cast("string").alias("payload"))).alias("line")
+    lines = records.repartitionByRange(*folders, "record_seq").select(*folders, line)
+    lines.write.mode("overwrite").partitionBy(*folders).text(path)
+    payload = F.from_json("value", "payload string")["payload"].alias("payload")
+    stored = spark.read.schema("value string").option("recursiveFileLookup", "true").text(path).select(payload)
+    ticks = T.tick_records(stored, payload="payload", keep=[])
+    return ticks.groupBy("asset", "ts", "rate").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def read_tick_logs(spark: SparkSession, path: str) -> DataFrame:
     """Read exported tick logs (``<path>/asset=CODE/*.txt``) back into ``asset, ts, rate``."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")

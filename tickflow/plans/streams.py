@@ -10,11 +10,14 @@ new folder in the session's shared folder); running again with the same
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -97,27 +100,6 @@ def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None, m
     return _stream_stats(spark, root, out, "stream_daily_stats", False, max_files, late_delay)
 
 
-def _once_per_record(records: DataFrame, delay: str) -> DataFrame:
-    """Drop records read twice: copies share ``record_seq`` and ``arrived_at``.
-
-    The arrival-time watermark lets the state forget sequence numbers once no
-    copy can still arrive.
-    """
-    return records.withWatermark("arrived_at", delay).dropDuplicates(["record_seq", "arrived_at"])
-
-
-def stream_quote_quarantine(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
-    """Route records giving no USD tick to a reject output with a reason, without stopping."""
-    out, checkpoint = _paths(spark, "stream_quote_quarantine", out)
-    records = _once_per_record(_source(spark, root, max_files), delay)
-    rejects = T.decode_records(records).where(F.col("reason").isNotNull()).select(
-        "record_seq", "arrived_at", "reason", "payload"
-    )
-    sink = os.path.join(out, "rejects")
-    S.run_to_end(rejects, checkpoint, lambda df, b: S.write_batch(df, sink, b))
-    return _read_batches(spark, sink).select("record_seq", "arrived_at", "reason", "payload")
-
-
 def archive_rows(records: DataFrame) -> DataFrame:
     """Archive layout of records: arrival year, month, day and hour, and the payload line."""
     t = F.col("arrived_at")
@@ -128,51 +110,84 @@ def archive_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
+ARCHIVE_FOLDERS = ["year", "month", "day", "hour"]
+
+
+def by_arrival(rows: DataFrame) -> DataFrame:
+    """Order archive rows so that each task writes few folders, and busy hours are split."""
+    return rows.repartitionByRange(*ARCHIVE_FOLDERS, "record_seq")
+
+
+def _once_each(spark: SparkSession, root: str, name: str, out: str | None, max_files: int | None,
+               write: Callable[[DataFrame, str, int], None]) -> str:
+    """Run ``write(records, out, batch_id)`` over the stream, with every record in exactly one batch."""
+    out, checkpoint = _paths(spark, name, out)
+    seen = os.path.join(out, "seen")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        records = S.unseen(df, seen, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(records, out, batch_id)
+            S.mark_seen(records, seen, batch_id)
+        finally:
+            records.unpersist()
+
+    S.run_to_end(_source(spark, root, max_files), checkpoint, per_batch)
+    return out
+
+
+def _write_ticks_and_rejects(records: DataFrame, out: str, batch_id: int) -> None:
+    """Decode a batch once and write its ticks and its rejects."""
+    decoded = T.decode_records(records).drop("_v").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq")
+        S.write_batch(ticks, os.path.join(out, "ticks"), batch_id)
+        rejects = decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload")
+        S.write_batch(rejects, os.path.join(out, "rejects"), batch_id)
+    finally:
+        decoded.unpersist()
+
+
+def stream_quote_quarantine(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+    """Route records giving no USD tick to ``<out>/rejects`` with a reason, and the others to ``<out>/ticks``."""
+    out = _once_each(spark, root, "stream_quote_quarantine", out, max_files, _write_ticks_and_rejects)
+    return _read_batches(spark, os.path.join(out, "rejects")).select("record_seq", "arrived_at", "reason", "payload")
+
+
+def _write_archive(records: DataFrame, out: str, batch_id: int) -> None:
+    lines = by_arrival(archive_rows(records)).drop("record_seq")
+    S.write_batch(lines, os.path.join(out, "archive"), batch_id, ARCHIVE_FOLDERS, fmt="text")
+
+
+def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Archive every record once as a JSON line, in folders by arrival year, month, day and hour.
 
     Each micro-batch writes text files under ``archive/batch_id=N/year=/month=/day=/hour=``
     and a record index beside them; both are replaced on replay.
     """
-    out, checkpoint = _paths(spark, "stream_raw_archive", out)
-    rows = archive_rows(_once_per_record(_source(spark, root, max_files), delay))
-    archive, index = os.path.join(out, "archive"), os.path.join(out, "index")
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            S.write_batch(df.select("year", "month", "day", "hour", "line"), archive, batch_id,
-                          ["year", "month", "day", "hour"], fmt="text")
-            S.write_batch(df, index, batch_id)
-        finally:
-            df.unpersist()
+    def write(records: DataFrame, out: str, batch_id: int) -> None:
+        _write_archive(records, out, batch_id)
+        S.write_batch(archive_rows(records), os.path.join(out, "index"), batch_id)
 
-    S.run_to_end(rows, checkpoint, per_batch)
-    return _read_batches(spark, index).select("record_seq", "year", "month", "day", "hour", "line")
+    out = _once_each(spark, root, "stream_raw_archive", out, max_files, write)
+    return _read_batches(spark, os.path.join(out, "index")).select("record_seq", *ARCHIVE_FOLDERS, "line")
 
 
-def stream_fanout(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, delay: str = "1 hour") -> DataFrame:
+def stream_fanout(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Send each micro-batch to both the raw archive and the live tick path, each once per batch.
 
     Returns, per batch, how many records were archived and how many ticks
     reached the tick path.
     """
-    out, checkpoint = _paths(spark, "stream_fanout", out)
-    records = _once_per_record(_source(spark, root, max_files), delay)
-    archive, live = os.path.join(out, "archive"), os.path.join(out, "ticks")
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            S.write_batch(archive_rows(df).select("year", "month", "day", "hour", "line"), archive, batch_id,
-                          ["year", "month", "day", "hour"], fmt="text")
-            S.write_batch(T.tick_records(df), live, batch_id)
-        finally:
-            df.unpersist()
+    def write(records: DataFrame, out: str, batch_id: int) -> None:
+        _write_archive(records, out, batch_id)
+        S.write_batch(T.tick_records(records), os.path.join(out, "ticks"), batch_id)
 
-    S.run_to_end(records, checkpoint, per_batch)
-    archived = spark.read.text(archive).groupBy("batch_id").agg(F.count(F.lit(1)).alias("archived_records"))
-    ticks = spark.read.parquet(live).groupBy("batch_id").agg(F.count(F.lit(1)).alias("live_ticks"))
+    out = _once_each(spark, root, "stream_fanout", out, max_files, write)
+    archived = spark.read.text(os.path.join(out, "archive")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("archived_records"))
+    ticks = spark.read.parquet(os.path.join(out, "ticks")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("live_ticks"))
     return archived.join(ticks, "batch_id", "full").select(
         "batch_id", F.coalesce("archived_records", F.lit(0)).alias("archived_records"),
         F.coalesce("live_ticks", F.lit(0)).alias("live_ticks"),
@@ -198,19 +213,35 @@ def _since_default(spark: SparkSession, root: str):
     return newest - pd.Timedelta(hours=1) if newest is not None else None
 
 
+def _check_start(spark: SparkSession, path: str, since) -> None:
+    """Remember the first start of a warm-up; a restart cannot go back before it."""
+    starts = spark.createDataFrame([(since,)], "since timestamp")
+    try:
+        first = spark.read.schema("since timestamp").parquet(path).agg(F.min("since").alias("m"))
+        if not first.join(starts, F.col("m") > F.col("since")).isEmpty():
+            raise ValueError("this stream started later than the given time; use a new output folder")
+    except AnalysisException:  # the first start
+        starts.coalesce(1).write.parquet(path)
+
+
 def stream_replay_warmup(spark: SparkSession, root: str, max_files: int | None = None, since=None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
     """Warm the live window from the last hour of quote time, then continue live.
 
     The stream starts at the earliest records and keeps ticks with
-    ``ts >= since`` (default: the newest arrival minus one hour); the window
-    state resumes from the checkpoint on restart.
+    ``ts >= since`` (default: the newest arrival minus one hour).  A restart
+    resumes from the checkpoint and may have a later ``since``, not an earlier one.
     """
     since = since if since is not None else _since_default(spark, root)
     out, checkpoint = _paths(spark, "stream_replay_warmup", out)
-    ticks = T.tick_records(_source(spark, root, max_files)).where(F.col("ts") >= F.lit(since).cast("timestamp"))
+    _check_start(spark, os.path.join(out, "since"), since)
+    recent = F.col("ts") >= F.lit(since).cast("timestamp")
     sink = os.path.join(out, "windows")
+    ticks = T.tick_records(_source(spark, root, max_files)).where(recent)
     S.run_to_end(S.window_updates(ticks, k), checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
-    return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
+    return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"])).where(recent)
+
+
+CYCLE = "started string, records bigint, ticks bigint, rejects bigint, duration_ms bigint"
 
 
 def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None, max_files: int = 1,
@@ -219,42 +250,40 @@ def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None
 
     By default it processes all available input and stops.  With
     ``interval`` (e.g. ``"1 minute"``) it runs on that processing-time trigger
-    and stops after ``cycles`` cycles.  Per cycle: records read, ticks and
-    rejects, counted on the executors with ``observe`` and taken from the
-    query's progress reports; a cycle succeeded when every record it read was
-    accounted for.
+    and stops after ``cycles`` cycles.  Each cycle writes its ticks and then a
+    report: records read, ticks and rejects, counted while the ticks are written.
+    A cycle succeeded when every record it read was accounted for.
     """
     out, checkpoint = _paths(spark, "stream_cycle_progress", out)
-    decoded = T.decode_records(_source(spark, root, max_files)).observe(
-        "cycle",
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("ticks"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejects"),
-    )
-    sink = os.path.join(out, "ticks")
-    ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq")
+    reports, done = os.path.join(out, "cycles"), []
 
     def write(df: DataFrame, batch_id: int) -> None:
-        S.write_batch(df, sink, batch_id)
-
+        began, counts = time.time(), Observation()
+        decoded = T.decode_records(df).observe(
+            counts,
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("reason").isNull()).alias("ticks"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+        )
+        ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq")
+        S.write_batch(ticks, os.path.join(out, "ticks"), batch_id)
+        found, started = counts.get, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime(began))
+        row = (started, found["records"], found["ticks"], found["rejects"], int(1000 * (time.time() - began)))
+        S.write_batch(df.sparkSession.createDataFrame([row], CYCLE).coalesce(1), reports, batch_id)
+        done.append(batch_id)
+
+    stream = _source(spark, root, max_files)
     if interval:
-        q = S.run(ticks, checkpoint, write, processing_time=interval)
-        while q.isActive and len(q.recentProgress) < (cycles or 1):
+        q = S.run(stream, checkpoint, write, processing_time=interval)
+        while q.isActive and len(done) < (cycles or 1):
             q.awaitTermination(1)
         q.stop()
     else:
-        q = S.run_to_end(ticks, checkpoint, write)
-    rows = []
-    for p in q.recentProgress:
-        metrics = (p.observedMetrics or {}).get("cycle")
-        rows.append((
-            int(p.batchId), str(p.timestamp), int(p.numInputRows),
-            int(metrics["ticks"]) if metrics else 0, int(metrics["rejects"]) if metrics else 0,
-            p.batchDuration,
-        ))
-    return spark.createDataFrame(
-        rows, "batch_id bigint, started string, records bigint, ticks bigint, rejects bigint, duration_ms bigint"
-    ).withColumn("succeeded", F.col("records") == F.col("ticks") + F.col("rejects"))
+        S.run_to_end(stream, checkpoint, write)
+    return spark.read.schema(f"batch_id bigint, {CYCLE}").parquet(reports).select(
+        "batch_id", "started", "records", "ticks", "rejects", "duration_ms",
+        (F.col("records") == F.col("ticks") + F.col("rejects")).alias("succeeded"),
+    )
 
 
 FORECAST_OUT = (

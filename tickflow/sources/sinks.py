@@ -6,8 +6,8 @@ to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,7 @@ def write_tick_logs(lines: DataFrame, path: str) -> None:
 
 def new_run_id() -> str:
     """Sortable id of one publishing run: UTC time, then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%SZ", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
 def publish_views(spark: SparkSession, views: dict[str, DataFrame], root: str) -> str:

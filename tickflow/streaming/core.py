@@ -65,6 +65,31 @@ def write_batch(df: DataFrame, out: str, batch_id: int, partition_by: list[str]
     writer.save(batch_folder(out, batch_id))
 
 
+SEEN = "record_seq bigint, arrived_hour string, batch_id bigint"
+
+
+def unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch has handled, once each.
+
+    Copies of a record share ``arrived_at``, so only the earlier records of the arrival
+    hours in this batch are read, whatever order the records come in.  The batch then
+    adds its own records under ``seen`` with ``mark_seen``.
+    """
+    hour = F.date_format("arrived_at", "yyyyMMddHH")
+    once = batch.dropDuplicates(["record_seq"]).withColumn("arrived_hour", hour)
+    if batch_id == 0:
+        return once
+    hours = [r["arrived_hour"] for r in once.select("arrived_hour").distinct().collect()]
+    earlier = batch.sparkSession.read.schema(SEEN).parquet(seen)
+    earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrived_hour").isin(hours))
+    return once.join(earlier, ["record_seq", "arrived_hour"], "left_anti")
+
+
+def mark_seen(records: DataFrame, seen: str, batch_id: int) -> None:
+    """Remember the batch's records, in a folder for each arrival hour."""
+    write_batch(records.select("record_seq", "arrived_hour").repartition("arrived_hour"), seen, batch_id, ["arrived_hour"])
+
+
 def run(
     stream: DataFrame,
     checkpoint: str,
