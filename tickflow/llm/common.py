@@ -28,6 +28,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = 100_000) -> DataFrame:
+    """Mark a table of ``rows`` small rows to be sent to every task, unless it has more than ``limit``."""
+    return F.broadcast(df) if rows <= limit else df
+
+
 def whole_text(column: str) -> Column:
     """The text, with null counting as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tickflow.llm.common import read_documents, saved, whole_text
+from tickflow.llm.common import broadcast_if_small, read_documents, saved, whole_text
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -123,16 +123,19 @@ def fit(rows: DataFrame, central: float = 0.75, steps: int = 4) -> DataFrame:
     start = [spread[i] if i == j else F.lit(0.0) for i in range(FEATURES) for j in range(FEATURES)]
     centre = F.array(*[F.col(f"q{i}")[1] for i in range(FEATURES)])
     models = saved(rows.groupBy("model").agg(*middle).select("model", centre.alias("centre"), inverse_of(F.array(*start)).alias("inverse")))
+    groups = models.count()
     means = [F.avg(F.col("x")[i]) for i in range(FEATURES)]
     spreads = [F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in range(FEATURES) for j in range(FEATURES)]
     for _ in range(steps):
-        measured = rows.join(models, "model").select("model", "x", distance().alias("d"))
+        measured = rows.join(broadcast_if_small(models, groups), "model").select("model", "x", distance().alias("d"))
         limits = measured.groupBy("model").agg(F.percentile_approx("d", central, 1000).alias("limit"))
-        inner = measured.join(limits, "model").where("d <= limit")
+        inner = measured.join(broadcast_if_small(limits, groups), "model").where("d <= limit")
         found = inner.groupBy("model").agg(F.array(*means).alias("centre"), F.array(*spreads).alias("moments"))
         models = saved(found.select("model", "centre", inverse_of(F.col("moments")).alias("inverse")))
-    medians = rows.join(models, "model").groupBy("model").agg(F.percentile_approx(distance(), 0.5, 1000).alias("median"))
-    return models.join(medians, "model").withColumn("scale", F.greatest(F.lit(1.0), F.col("median") / MEDIAN)).drop("median")
+    medians = rows.join(broadcast_if_small(models, groups), "model").groupBy("model").agg(F.percentile_approx(distance(), 0.5, 1000).alias("median"))
+    scale = F.greatest(F.lit(1.0), F.col("median") / MEDIAN).alias("scale")
+    scaled = saved(models.join(medians, "model").select("model", "centre", "inverse", scale))
+    return broadcast_if_small(scaled, groups)
 
 
 def judge(
