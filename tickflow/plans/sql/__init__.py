@@ -3,8 +3,8 @@
 Each constant computes the rows of the query it is named after from the
 input tables registered as views under their own names.  The test-suite runs
 them with DuckDB and compares the results with the Spark jobs.  They restate
-the rules independently (JSON types, the feed's time format) rather than
-sharing code with the jobs.
+the rules (JSON types, the feed's time format) independently; only the weights
+of the fixed forecast kernel come from the library.
 """
 
 from __future__ import annotations
