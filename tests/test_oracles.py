@@ -64,6 +64,11 @@ QUERIES = {
     "publish_batch_views": batch.publish_batch_views,
     "read_published_view": batch.read_published_view,
     "history_spaced_forecast": forecasts.history_spaced_forecast,
+    "kernel_stability_report": forecasts.kernel_stability_report,
+    "projection_data_audit": reports.projection_data_audit,
+    "poll_backfill": ingest.poll_backfill,
+    "relational_quote_tables": ingest.relational_quote_tables,
+    "publish_chart_pages": batch.publish_chart_pages,
 }
 
 TABLES = ["quote_records", "poll_responses", "tick_log", "projection_log", "kernel_grid"]

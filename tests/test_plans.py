@@ -19,6 +19,7 @@ def root(data_root):
 @pytest.mark.parametrize("job", [
     batch.daily_stats, batch.hourly_stats, batch.hourly_stats_all, batch.last_week_view, batch.last_day_view,
     batch.latest_ticks_view, batch.series_inventory, reports.quote_quality_report, reports.currency_ticks,
+    forecasts.gp_fixed_forecast, forecasts.gp_literal_forecast,
 ])
 def test_no_python_in_decoding_statistics_and_views(spark, root, job):
     assert "EvalPython" not in plan_of(job(spark, root))
@@ -43,7 +44,7 @@ def test_recent_views_use_partial_top_k(spark, root):
 
 
 def test_gp_udfs_run_once(spark, root):
-    for job in [forecasts.gp_fixed_forecast, forecasts.gp_tuned_forecast, forecasts.gp_tuned_fit]:
+    for job in [forecasts.gp_tuned_forecast, forecasts.gp_tuned_fit]:
         assert plan_of(job(spark, root)).count("ArrowEvalPython") == 1
 
 

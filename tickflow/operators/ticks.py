@@ -88,23 +88,23 @@ def usd_ticks(records: DataFrame) -> DataFrame:
     return distinct_ticks(tick_records(records))
 
 
-def currency_tick_records(records: DataFrame, payload: str = "data") -> DataFrame:
+def currency_entries(records: DataFrame, payload: str = "data") -> DataFrame:
     """One row per record and quote currency whose ``rate_float`` is a JSON number.
 
     The record must otherwise give a tick (object, asset and time valid);
-    USD may be missing.  Repeats are kept.
+    USD may be missing.  Repeats are kept.  ``_v`` holds the whole payload and
+    ``_c`` the currency's part of it.
     """
     decoded = decode_records(records, payload, ["record_seq"])
     valid = decoded.where(
         F.col("is_object") & F.col("asset").isNotNull() & F.col("ts").isNotNull()
     )
     bpi = F.try_variant_get(F.col("_v"), "$.bpi", "map<string, variant>")
-    exploded = valid.select("record_seq", "asset", "ts", F.explode(bpi).alias("currency", "_c"))
-    rate_value = F.try_variant_get(F.col("_c"), "$.rate_float", "variant")
-    return exploded.where(Q.is_json_number(rate_value)).select(
-        "asset",
-        "currency",
-        "ts",
-        F.try_variant_get(rate_value, "$", "double").alias("rate"),
-        "record_seq",
-    )
+    exploded = valid.select("record_seq", "asset", "ts", "_v", F.explode(bpi).alias("currency", "_c"))
+    rate = Q.json_number(F.col("_c"), "$.rate_float")
+    return exploded.withColumn("rate", rate).where(F.col("rate").isNotNull())
+
+
+def currency_tick_records(records: DataFrame, payload: str = "data") -> DataFrame:
+    """Every record's tick in each quote currency: ``asset, currency, ts, rate, record_seq``."""
+    return currency_entries(records, payload).select("asset", "currency", "ts", "rate", "record_seq")

@@ -235,3 +235,37 @@ def next_at_or_after(
         F.timestamp_micros(found["t"]).alias("match_time"),
         found["v"].alias("match_value"),
     )
+
+
+def totals_until(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_time: str,
+    right_time: str,
+    value: str,
+    bucket_micros: int = 3_600 * 1_000_000,
+) -> DataFrame:
+    """For each left row, how many right rows came at or before its time, and their largest ``value``.
+
+    Adds ``total`` and ``newest``.  Rows are scanned within time buckets; what came in
+    earlier buckets is added from a table of one row per bucket.  Work per task is
+    bounded by a bucket, never by a whole key.
+    """
+    at = F.struct(*left.columns)
+    lefts = left.select(*keys, F.unix_micros(left_time).alias("_t"), F.lit(1).alias("_kind"), at.alias("_left"))
+    rights = right.select(*keys, F.unix_micros(right_time).alias("_t"), F.lit(0).alias("_kind"), F.col(value).alias("_value"))
+    ensure_checkpoint_dir(left.sparkSession)
+    merged = lefts.unionByName(rights, allowMissingColumns=True).withColumn("_b", F.floor(F.col("_t") / bucket_micros)).checkpoint()
+
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = merged.groupBy(*keys, "_b").agg(F.count_if(F.col("_kind") == 0).alias("_rows"), F.max("_value").alias("_top"))
+    before = buckets.select(
+        *keys, "_b", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.max("_top").over(earlier).alias("_top")
+    )
+    # At equal times right rows come first, so they count.
+    within = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = merged.withColumns({"_n": F.count_if(F.col("_kind") == 0).over(within), "_newest": F.max("_value").over(within)})
+    return scanned.where(F.col("_kind") == 1).join(before, [*keys, "_b"]).select(
+        "_left.*", (F.col("_n") + F.col("_before")).alias("total"), F.greatest("_newest", "_top").alias("newest")
+    )

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import rollups as R
@@ -36,24 +36,13 @@ def normalize_quote_lake(spark: SparkSession, root: str, out: str | None = None)
     then returns the tick table as written.
     """
     out = out or run_dir(spark, "tick_table")
-    decoded = T.decode_records(common.records(spark, root)).select(
-        "record_seq",
-        "arrived_at",
-        "asset",
-        "ts",
-        F.col("usd_rate").alias("rate"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decoded.where(F.col("reason").isNull())
-        sinks.write_tick_table(T.with_calendar(T.distinct_ticks(good)), os.path.join(out, "ticks"))
-        sinks.write_rejects(
-            decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload"),
-            os.path.join(out, "rejects"),
-        )
-    finally:
-        decoded.unpersist()
+    decoded = common.decoded_once(common.records(spark, root), "data", ["record_seq", "arrived_at"])
+    good = decoded.where(F.col("reason").isNull())
+    sinks.write_tick_table(T.with_calendar(T.distinct_ticks(good)), os.path.join(out, "ticks"))
+    sinks.write_rejects(
+        decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload"),
+        os.path.join(out, "rejects"),
+    )
     return sinks.read_tick_table(spark, os.path.join(out, "ticks"))
 
 
@@ -203,7 +192,8 @@ def high_low_view(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("grain", "asset", "period", "date", "hour", "mean_rate", "max_rate", "min_rate")
 
 
-def rolling_features_of(ticks: DataFrame, keys: list[str], order: list[str], block_rows: int = W.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def rolling_features_of(ticks: DataFrame, keys: list[str], order: list[str], block_rows: int = W.DEFAULT_BLOCK_ROWS,
+                        keep_position: bool = False) -> DataFrame:
     """31-tick rolling mean and sample std, and the next tick's rate, per key."""
 
     def columns(w: Window) -> dict:
@@ -214,7 +204,7 @@ def rolling_features_of(ticks: DataFrame, keys: list[str], order: list[str], blo
             "target": F.lead("rate", 1).over(w),
         }
 
-    return W.rolling_rows(ticks, keys, order, ROLLING_PRECEDING, 1, columns, block_rows)
+    return W.rolling_rows(ticks, keys, order, ROLLING_PRECEDING, 1, columns, block_rows, keep_position=keep_position)
 
 
 def rolling_features(spark: SparkSession, root: str, block_rows: int = W.DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -312,17 +302,14 @@ def publish_batch_views(spark: SparkSession, root: str, out: str | None = None)
     each view holds per asset, read from what was published.
     """
     out = out or run_dir(spark, "views")
-    ticks = common.ticks(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        views = {
-            "daily": R.daily_stats(ticks),
-            "hourly": R.hourly_stats(ticks),
-            "last_week": _recent_with_rolling_mean(ticks, WEEK_ROWS),
-            "last_day": _recent_with_rolling_mean(ticks, DAY_ROWS),
-        }
-        run_id = sinks.publish_views(spark, views, out)
-    finally:
-        ticks.unpersist()
+    ticks = common.staged(common.ticks(spark, root), "ticks")
+    views = {
+        "daily": R.daily_stats(ticks),
+        "hourly": R.hourly_stats(ticks),
+        "last_week": _recent_with_rolling_mean(ticks, WEEK_ROWS),
+        "last_day": _recent_with_rolling_mean(ticks, DAY_ROWS),
+    }
+    run_id = sinks.publish_views(spark, views, out)
     manifest = None
     for name in ["daily", "hourly", "last_week", "last_day"]:
         counts = (
@@ -335,6 +322,44 @@ def publish_batch_views(spark: SparkSession, root: str, out: str | None = None)
     return manifest
 
 
+def chart_lines(view: DataFrame, ts: Column, lines: dict[str, str]) -> DataFrame:
+    """One row per asset and line with all its points, oldest first.
+
+    ``lines`` maps a line's name to its column.  Points at the same time are ordered by
+    the first line's value, so the lines of a page run in step.
+    """
+    row = F.struct(ts.alias("ts"), *lines.values())
+
+    def points(column: str) -> Column:
+        return F.transform("_rows", lambda r: F.struct(r["ts"].alias("ts"), r[column].alias("value")))
+
+    drawn = [F.struct(F.lit(name).alias("line"), points(column).alias("points")) for name, column in lines.items()]
+    return view.groupBy("asset").agg(F.sort_array(F.collect_list(row)).alias("_rows")).select("asset", F.inline(F.array(*drawn)))
+
+
+def publish_chart_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the ready-to-plot lines of every charting page, so that a web server only draws them.
+
+    Each page is written whole into a new run folder, and the run becomes visible once all
+    pages are written.  An asset's points are at most one per day, or the size of a view.
+    """
+    out = out or run_dir(spark, "chart_pages")
+    ticks = common.staged(common.ticks(spark, root), "ticks")
+    day = F.col("date").cast("timestamp")
+    statistics = {"mean": "mean_rate", "max": "max_rate", "min": "min_rate"}
+    recent = {"rate": "rate", "rolling_mean": "rolling_mean"}
+    pages = {
+        "daily": chart_lines(R.daily_stats(ticks), day, statistics),
+        "hourly": chart_lines(R.hourly_stats(ticks), F.timestamp_add("HOUR", F.col("hour"), day), statistics),
+        "last_day": chart_lines(_recent_with_rolling_mean(ticks, DAY_ROWS), F.col("ts"), recent),
+        "last_week": chart_lines(_recent_with_rolling_mean(ticks, WEEK_ROWS), F.col("ts"), recent),
+        "latest": chart_lines(latest_ticks(ticks), F.col("ts"), {"rate": "rate"}),
+    }
+    run_id = sinks.publish_views(spark, pages, out)
+    read = [sinks.read_view(spark, out, page, run_id).select(F.lit(page).alias("page"), "asset", "line", "points") for page in pages]
+    return reduce(DataFrame.unionByName, read)
+
+
 def read_published_view(spark: SparkSession, root: str, view: str = "daily", views_root: str | None = None) -> DataFrame:
     """Load a published view by name and register it as a temporary view for SQL.
 

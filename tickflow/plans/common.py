@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ticks as T
+from ..session import run_dir
 from ..sources import tables
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet to the shared folder.
+
+    Use it for rows that several writes or passes read: the work before them runs
+    once, each reader gets only its columns, and a lost executor costs a re-read.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def decoded_once(records: DataFrame, payload: str, keep: list[str]) -> DataFrame:
+    """Records decoded a single time: ``keep``, ``asset, ts, rate``, and for rejects ``reason, payload``."""
+    rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    decoded = T.decode_records(records, payload, keep)
+    return staged(decoded.select(*keep, "asset", "ts", F.col("usd_rate").alias("rate"), "reason", rejected), "decoded")
+
+
 def records(spark: SparkSession, root: str) -> DataFrame:
     """The raw quote records, spread over the cluster for decoding."""
     return tables.spread(tables.quote_records(spark, root), "record_seq")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.quotes import json_string
 from ..operators import ticks as T
 from ..session import run_dir
 from ..sources import sinks, tables
@@ -26,14 +28,14 @@ def poll_response_ingest(spark: SparkSession, root: str, rejects_out: str | None
     """
     rejects_out = rejects_out or os.path.join(run_dir(spark, "poll_ingest"), "rejects")
     ok = tables.spread(tables.poll_responses(spark, root), "poll_id").where(F.col("status") == 200)
-    decoded = T.decode_records(ok, payload="body", keep=["poll_id", "poller", "requested_at"])
+    decoded = common.decoded_once(ok, "body", ["poll_id", "poller", "requested_at"])
     sinks.write_rejects(
         decoded.where(F.col("reason").isNotNull()).select("poll_id", "poller", "requested_at", "reason", "payload"),
         rejects_out,
     )
     return (
         decoded.where(F.col("reason").isNull())
-        .groupBy("asset", "ts", F.col("usd_rate").alias("rate"))
+        .groupBy("asset", "ts", "rate")
         .agg(
             F.count(F.lit(1)).alias("polls"),
             F.min("poll_id").alias("first_poll_id"),
@@ -70,7 +72,7 @@ def tick_log_ingest(spark: SparkSession, root: str, rejects_out: str | None = No
     Lines that are not ticks go to ``rejects_out`` with file and line number.
     """
     rejects_out = rejects_out or os.path.join(run_dir(spark, "tick_log_ingest"), "rejects")
-    parsed = parse_log_lines(tables.tick_log(spark, root))
+    parsed = common.staged(parse_log_lines(tables.tick_log(spark, root)), "log_lines")
     sinks.write_rejects(parsed.where(F.col("rate").isNull()).select("log_file", "line_no", "line"), rejects_out)
     return parsed.where(F.col("rate").isNotNull()).select("log_file", "line_no", "ts", "rate")
 
@@ -135,7 +137,7 @@ def tick_log_export(spark: SparkSession, root: str, out: str | None = None) -> D
     header.  Returns the exported rows with their lines.
     """
     out = out or os.path.join(run_dir(spark, "tick_logs"), "logs")
-    lines = tick_lines(common.ticks(spark, root))
+    lines = common.staged(tick_lines(common.ticks(spark, root)), "tick_lines")
     sinks.write_tick_logs(lines, out)
     return lines
 
@@ -172,6 +174,72 @@ def raw_archive_rebuild(spark: SparkSession, root: str, out: str | None = None)
     return ticks.groupBy("asset", "ts", "rate").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def poll_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quotes that the stream missed but a poll captured, as records ready to be published.
+
+    A payload is the poll's body on one line.  Line breaks in JSON can only stand between
+    values, so blanks replace them and nothing else changes.  The payloads are written to
+    ``<out>/stream`` for the live stream, and to ``<out>/archive`` in folders by the hour
+    of the poll, as the raw archive has them.
+    """
+    out = out or run_dir(spark, "poll_backfill")
+    polls = tables.poll_responses(spark, root)
+    ok = tables.spread(polls, "poll_id").where(F.col("status") == 200)
+    polled = T.distinct_ticks(T.tick_records(ok, "body", ["poll_id"]), seq="poll_id").withColumnRenamed("seq", "poll_id")
+    missed = polled.join(common.tick_records(spark, root), ["asset", "ts"], "left_anti")
+    line = F.trim(F.regexp_replace("body", "[\\r\\n]+", " "))
+    lines = common.staged(
+        missed.join(polls, "poll_id").select("asset", "ts", "rate", "poll_id", "requested_at", line.alias("line")), "missed_quotes"
+    )
+    lines.select("line").write.mode("overwrite").text(os.path.join(out, "stream"))
+    t = F.col("requested_at")
+    folders = {"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t), "hour": F.hour(t)}
+    filed = lines.withColumns(folders).repartitionByRange(*folders, "poll_id").select(*folders, "line")
+    filed.write.mode("overwrite").partitionBy(*folders).text(os.path.join(out, "archive"))
+    payload = F.encode(F.concat("line", F.lit("\n")), "UTF-8").alias("payload")
+    return lines.select("asset", "ts", "rate", "poll_id", payload)
+
+
+QUOTE_TABLES = ("quotes", "rates", "currencies", "notices")
+
+
+def relational_quote_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Restructure the raw quotes into normalised tables, and count their rows.
+
+    * ``quotes``: ``quote_id, asset, ts, source, notice_id``
+    * ``rates``: ``quote_id, currency, rate``
+    * ``currencies``: ``currency, symbol, description``, as the newest record has them
+    * ``notices``: ``notice_id, disclaimer``
+
+    Ids are SHA-256 digests of what they name, so repeated records add nothing and a rerun
+    gives the same ids.
+    """
+    out = out or run_dir(spark, "relational_quotes")
+    rows = T.currency_entries(common.records(spark, root)).select(
+        "record_seq", "asset", "ts", "currency", "rate",
+        json_string(F.col("_v"), "$.source").alias("source"),
+        json_string(F.col("_v"), "$.disclaimer").alias("disclaimer"),
+        json_string(F.col("_c"), "$.symbol").alias("symbol"),
+        json_string(F.col("_c"), "$.description").alias("description"),
+    )
+    rows = rows.withColumn("notice_id", F.sha2("disclaimer", 256))
+    named = F.to_json(F.struct("asset", F.unix_micros("ts").alias("ts"), "source", "notice_id"))
+    rows = common.staged(rows.withColumn("quote_id", F.sha2(named, 256)), "quote_entries")
+    newest = F.max_by(F.struct("symbol", "description"), "record_seq").alias("_c")
+    made = {
+        "quotes": rows.select("quote_id", "asset", "ts", "source", "notice_id").distinct(),
+        "rates": rows.select("quote_id", "currency", "rate").distinct(),
+        "currencies": rows.groupBy("currency").agg(newest).select("currency", "_c.symbol", "_c.description"),
+        "notices": rows.where("notice_id IS NOT NULL").groupBy("notice_id").agg(F.any_value("disclaimer").alias("disclaimer")),
+    }
+    counts = []
+    for name in QUOTE_TABLES:
+        path = os.path.join(out, name)
+        made[name].write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def read_tick_logs(spark: SparkSession, path: str) -> DataFrame:
     """Read exported tick logs (``<path>/asset=CODE/*.txt``) back into ``asset, ts, rate``."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")

@@ -157,6 +157,29 @@ def projection_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def projection_data_audit(spark: SparkSession, root: str, window: int = 60) -> DataFrame:
+    """Compare each published projection with the ticks that had arrived when it was published.
+
+    ``known_ts`` is the newest of these ticks and ``known_n`` how many of them a full window
+    could hold.  ``lag_seconds`` is positive when the projection left newer data out, and
+    negative when it claims data that had not arrived.
+    """
+    log = tables.projection_log(spark, root).dropDuplicates(["asset", "batch_id", "horizon"]).drop("forecast")
+    arrivals = (
+        common.tick_records(spark, root, keep=["arrived_at"])
+        .groupBy("asset", "ts", "rate")
+        .agg(F.min("arrived_at").alias("arrived_at"))
+    )
+    known = W.totals_until(log, arrivals.select("asset", "arrived_at", "ts"), ["asset"], "published_at", "arrived_at", "ts")
+    lag = F.unix_micros("newest") - F.unix_micros("as_of")
+    return known.select(
+        "asset", "batch_id", "horizon", "published_at", "as_of", "window_n",
+        F.col("newest").alias("known_ts"),
+        F.least(F.col("total"), F.lit(window)).cast("int").alias("known_n"),
+        F.floor(lag / 1_000_000).cast("bigint").alias("lag_seconds"),
+    )
+
+
 def latest_projections(log: DataFrame) -> DataFrame:
     """One projection per (asset, as_of, horizon) with a finite forecast.
 

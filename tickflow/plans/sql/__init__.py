@@ -3,8 +3,8 @@
 Each constant computes the rows of the query it is named after from the
 input tables registered as views under their own names.  The test-suite runs
 them with DuckDB and compares the results with the Spark jobs.  They restate
-the rules (JSON types, the feed's time format) independently; only the weights
-of the fixed forecast kernel come from the library.
+the rules (JSON types, the feed's time format); the weights of the forecast
+kernels come from the library.
 """
 
 from __future__ import annotations
@@ -586,6 +586,90 @@ from windows join weights w on w.m = windows.n
 """
 
 
+KERNEL_STABILITY_REPORT = DECODED_RECORDS + ", " + _BACKTEST_WEIGHTS + """
+, windows as (
+    select asset, cast(ts as date) as date, lead(rate) over w as actual, row_number() over w as rn,
+        list(rate) over (partition by asset order by ts, rate rows between 59 preceding and current row) as rates
+    from ticks
+    window w as (partition by asset order by ts, rate)
+),
+settings as (select length_scale, alpha, noise, min(param_id) as param_id from kernel_grid group by all),
+scored as (
+    select f.asset, f.date, s.param_id,
+        list_avg(rates) + list_dot_product(list_transform(rates, lambda x: x - list_avg(rates)), w.w) - actual as error
+    from windows f, settings s
+    join weights w on w.length_scale = s.length_scale and w.alpha = s.alpha and w.noise = s.noise and w.horizon = 1
+    where f.rn >= 60 and actual is not null
+),
+periods as (select asset, date, param_id, avg(error * error) as mse from scored group by all),
+best as (
+    select asset, date, param_id from periods
+    qualify row_number() over (partition by asset, date order by mse, param_id) = 1
+),
+followed as (select *, lag(param_id) over (partition by asset order by date) as previous from best)
+select asset, count(*) as periods, count(*) filter (param_id <> previous) as changes,
+    case when count(*) > 1 then count(*) filter (param_id <> previous) / (count(*) - 1) end as change_rate
+from followed group by asset
+"""
+
+PROJECTION_DATA_AUDIT = DECODED_RECORDS + """
+, arrivals as (select asset, ts, rate, min(arrived_at) as arrived_at from tick_records group by all),
+log as (
+    select distinct asset, batch_id, horizon, timezone('UTC', published_at) as published_at,
+        timezone('UTC', as_of) as as_of, window_n
+    from projection_log
+)
+select l.asset, l.batch_id, l.horizon, l.published_at, l.as_of, l.window_n, max(a.ts) as known_ts,
+    cast(least(count(a.ts), 60) as integer) as known_n,
+    cast(floor((epoch_us(max(a.ts)) - epoch_us(l.as_of)) / 1000000) as bigint) as lag_seconds
+from log l left join arrivals a on a.asset = l.asset and a.arrived_at <= l.published_at
+group by l.asset, l.batch_id, l.horizon, l.published_at, l.as_of, l.window_n
+"""
+
+POLL_BACKFILL = f"""
+select p.asset, p.ts, p.rate, p.first_poll_id as poll_id,
+    encode(trim(regexp_replace(r.body, '[\\r\\n]+', ' ', 'g')) || chr(10)) as payload
+from ({POLL_RESPONSE_INGEST}) p
+anti join ({NORMALIZE_QUOTE_LAKE}) q on p.asset = q.asset and p.ts = q.ts
+join poll_responses r on r.poll_id = p.first_poll_id
+"""
+
+RELATIONAL_QUOTE_TABLES = CURRENCY_TICKS[: CURRENCY_TICKS.rindex("select asset, currency")] + """
+, entries as (
+    select c.asset, c.ts, c.currency, c.v::double as rate,
+        case when json_type(d.payload::json, '$.source') = 'VARCHAR' then json_extract_string(d.payload::json, '$.source') end as source,
+        case when json_type(d.payload::json, '$.disclaimer') = 'VARCHAR'
+             then json_extract_string(d.payload::json, '$.disclaimer') end as disclaimer
+    from cur c join (select distinct record_seq, payload from decoded) d using (record_seq)
+    where c.t in ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+select 'quotes' as table_name, count(*) as n_rows from (select distinct asset, ts, source, disclaimer from entries)
+union all select 'rates', count(*) from (select distinct asset, ts, source, disclaimer, currency, rate from entries)
+union all select 'currencies', count(distinct currency) from entries
+union all select 'notices', count(distinct disclaimer) from entries
+"""
+
+
+def _chart_page(page: str, view: str, ts: str, lines: dict[str, str]) -> str:
+    """The lines of one charting page, drawn from the rows of a view."""
+    first = next(iter(lines.values()))
+    return " union all ".join(
+        f"select '{page}' as page, asset, '{line}' as line, list(row({ts}, {column}) order by {ts}, {first}) as points "
+        f"from ({view}) group by asset"
+        for line, column in lines.items()
+    )
+
+
+_STATISTICS = {"mean": "mean_rate", "max": "max_rate", "min": "min_rate"}
+PUBLISH_CHART_PAGES = " union all ".join([
+    _chart_page("daily", DAILY_STATS, "date::timestamp", _STATISTICS),
+    _chart_page("hourly", HOURLY_STATS, "(date::timestamp + to_hours(hour))", _STATISTICS),
+    _chart_page("last_day", LAST_DAY_VIEW, "ts", {"rate": "rate", "rolling_mean": "rolling_mean"}),
+    _chart_page("last_week", LAST_WEEK_VIEW, "ts", {"rate": "rate", "rolling_mean": "rolling_mean"}),
+    _chart_page("latest", LATEST_TICKS_VIEW, "ts", {"rate": "rate"}),
+])
+
+
 def all_sql() -> dict[str, str]:
     """Every reference query, by the name of the query it states."""
     return {

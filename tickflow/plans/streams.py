@@ -286,10 +286,7 @@ def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None
     )
 
 
-FORECAST_OUT = (
-    "asset string, as_of timestamp, n int, horizon int, length_scale double, alpha double, "
-    "forecast double, window array<struct<ts: timestamp, rate: double>>"
-)
+TICK = "asset string, ts timestamp, rate double, record_seq bigint"
 FORECAST_ROW = (
     "asset string, as_of bigint, n int, horizon int, length_scale double, alpha double, "
     "forecast double, ts array<bigint>, rate array<double>"
@@ -326,20 +323,17 @@ def forecast_updates(ticks: DataFrame, k: int = LIVE_WINDOW, noise: float = 0.01
 def stream_forecast_service(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
     """Keep each asset's newest 60 distinct ticks and publish tuned 1-, 5-, 10-tick projections.
 
-    Records giving no tick go to a reject output and the stream keeps going.
-    Each micro-batch writes the updated assets' windows and projections
+    The quote stream is decoded once, into ticks and rejects.  A second stream
+    follows the ticks; a batch written again changes nothing, since windows hold
+    distinct ticks.  Each micro-batch writes the updated assets' windows and projections
     together under its batch id; assets without new records keep their last
     result, so the final answer is each asset's newest batch.
     """
-    out, checkpoint = _paths(spark, "stream_forecast_service", out)
-    decoded = T.decode_records(_source(spark, root, max_files))
-    ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"))
-    rejects = decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload")
-    projections, reject_sink = os.path.join(out, "projections"), os.path.join(out, "rejects")
-    q_rej = S.run(rejects, os.path.join(checkpoint, "rejects"), lambda df, b: S.write_batch(df, reject_sink, b))
-    S.run_to_end(forecast_updates(ticks, k), os.path.join(checkpoint, "projections"),
+    out = _once_each(spark, root, "stream_forecast_service", out, max_files, _write_ticks_and_rejects)
+    ticks = S.batch_stream(spark, os.path.join(out, "ticks"), TICK, max_files)
+    projections = os.path.join(out, "projections")
+    S.run_to_end(forecast_updates(ticks, k), os.path.join(out, "_projections_checkpoint"),
                  lambda df, b: S.write_batch(df, projections, b), output_mode="update")
-    q_rej.awaitTermination()
     final = S.latest_per_key(_read_batches(spark, projections), ["asset"])
     window = F.transform(F.arrays_zip("ts", "rate"), lambda p: F.struct(F.timestamp_micros(p["ts"]).alias("ts"), p["rate"].alias("rate")))
     return final.select(

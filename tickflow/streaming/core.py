@@ -65,6 +65,14 @@ def write_batch(df: DataFrame, out: str, batch_id: int, partition_by: list[str]
     writer.save(batch_folder(out, batch_id))
 
 
+def batch_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The rows that another stream's ``write_batch`` has written and goes on writing."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
 SEEN = "record_seq bigint, arrived_hour string, batch_id bigint"
 
 
