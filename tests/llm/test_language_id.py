@@ -53,3 +53,10 @@ def test_without_labels_or_rows(spark):
     unlabelled = table(spark, [(1, "some words")])
     assert language_id.identify(unlabelled, language_id.fit(unlabelled)).first()["language"]["lang_pred"] == "und"
     assert language_id.keep_identified(table(spark, [])).count() == 0
+
+
+def test_copies_of_a_text_count_once(spark):
+    rows = [(1, "one two three", "en"), (2, "eins zwei drei", "de")]
+    once = language_id.fit(table(spark, rows))
+    often = language_id.fit(table(spark, rows + [(i, "one two three", "en") for i in range(3, 200)]))
+    assert np.array_equal(once.weights, often.weights)

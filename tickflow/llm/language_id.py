@@ -11,12 +11,13 @@ rows every text is ``und``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -84,7 +85,7 @@ def fit(
 ) -> LanguageModel:
     """Fit on about ``docs_per_language`` whole texts of each label, drawn by text hash.
 
-    The bound keeps one language's texts small enough for a single task.
+    Copies of a text count once, so a text that fills much of the corpus adds no work.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"),
@@ -99,13 +100,23 @@ def fit(
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(share, "label string, share int")), "label")
         .where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(steps)) <= F.col("share"))
         .select("label", F.col("text").cast("binary").alias("text"))
+        .distinct()
     )
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(map(gram_counts, group["text"]))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+                totals[label] = totals.get(label, 0) + gram_counts(text.as_py())
+        counts = pa.array([total.tobytes() for total in totals.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.string()), counts], ["label", "counts"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.int64) for counts in group["counts"])
         return pd.DataFrame({"label": [group["label"].iloc[0]], "counts": [total.tobytes()]})
 
-    found = drawn.groupBy("label").applyInPandas(count, "label string, counts binary").collect()
+    schema = "label string, counts binary"
+    found = drawn.mapInArrow(count, schema).groupBy("label").applyInPandas(add, schema).collect()
     found = sorted(found, key=lambda r: r["label"])
     counts = np.array([np.frombuffer(r["counts"], np.int64) for r in found]) + 0.5
     chance = counts / counts.sum(1, keepdims=True)
