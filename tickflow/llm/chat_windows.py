@@ -8,8 +8,8 @@ loss mask, so each is learnt once.
 A turn reads ``### role``, a line break, the text and ``</turn>``.  Backslashes keep
 these strings from occurring inside roles and texts, and can be taken out again.
 
-Conversations are streamed in turn order, so memory holds one window, however long the
-conversation is.  A single turn beyond the budget gets a window of its own.
+Tokens are counted where the turns are read.  Then conversations are streamed in turn
+order, so memory holds one window, however long the conversation is.  A single turn beyond the budget gets a window of its own.
 
 Defined results: null roles and texts count as empty.  Turns are ordered by number, then
 role and text; null numbers come first, and repeated rows are repeated turns.  A null id
@@ -25,9 +25,11 @@ from dataclasses import dataclass
 from hashlib import sha256
 from itertools import accumulate, groupby
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tickflow.llm.common import whole_text
 from tickflow.llm.packing import encoder, read_ranks
@@ -46,6 +48,11 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def write_turn(role: str, text: str) -> tuple[str, str]:
+    """The head of a formatted turn, and its text with the closing mark."""
+    return OPEN + escape(role).replace("\n", "\\\n") + "\n", escape(text) + CLOSE
+
+
 @dataclass(frozen=True)
 class Turn:
     """A formatted turn, its tokens, and the part of it that holds the text."""
@@ -114,24 +121,28 @@ def format_windows(
 ) -> DataFrame:
     """Windows of all conversations: conv_id, window, text, repeated turns and loss spans."""
     ranks = conversations.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+
+    @pandas_udf("long")
+    def tokens(roles: pd.Series, texts: pd.Series) -> pd.Series:
+        encode = encoder(ranks.value).encode_ordinary
+        return pd.Series([len(encode("".join(write_turn(*turn)))) for turn in zip(roles, texts)], dtype="int64")
+
     rows = conversations.select(
         F.col(id_column).alias("conv_id"),
         F.col(turn_column).alias("turn"),
         whole_text(role_column).alias("role"),
         whole_text(text_column).alias("text"),
+        tokens(whole_text(role_column), whole_text(text_column)).alias("tokens"),
     )
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+    def written(role: str, text: str, tokens: int) -> Turn:
+        head, rest = write_turn(role, text)
+        return Turn(role, head + rest, tokens, len(head))
 
-        def written(role: str, text: str) -> Turn:
-            head = OPEN + escape(role).replace("\n", "\\\n") + "\n"
-            whole = f"{head}{escape(text)}{CLOSE}"
-            return Turn(role, whole, len(encode(whole)), len(head))
-
-        turns = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("conv_id", "role", "text"))))
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("conv_id", "role", "text", "tokens"))))
         for conv_id, own in groupby(turns, lambda row: row[0]):
-            for number, window in enumerate(windows_of((written(r, t) for _, r, t in own), budget, history)):
+            for number, window in enumerate(windows_of((written(*turn) for _, *turn in own), budget, history)):
                 loss = [{"start": a, "end": b} for a, b in window.loss]
                 values = ([conv_id], [number], [window.text], [window.repeated], [loss])
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
