@@ -25,7 +25,8 @@ def luhn(digits):
 def plain_base(text):
     """Spans of the strict rules, by kind."""
     text, spans = text or "", []
-    for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
+    # Without the test for "@", the plain search takes minutes on a long text of letters.
+    for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text if "@" in text else ""):
         spans.append(("email", m))
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
         if all(int(p) <= 255 for p in m[0].split(".")):
