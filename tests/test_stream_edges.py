@@ -19,16 +19,16 @@ BATCHES = [
 T0 = dt.datetime(2024, 1, 4)
 
 
-def stream_root(spark) -> str:
+def stream_root(spark, batches=BATCHES) -> str:
     root = tempfile.mkdtemp(prefix="tickflow-edge-")
     folder = os.path.join(root, "quote_records.parquet")
     os.makedirs(folder)
     seq = 0
-    for b, rows in enumerate(BATCHES):
+    for b, rows in enumerate(batches):
         data = []
         for minute, rate in rows:
             seq += 1
-            data.append((seq, T0 + dt.timedelta(minutes=minute), rate, T0 + dt.timedelta(hours=b)))
+            data.append((seq, T0 + dt.timedelta(minutes=minute), rate, T0 + dt.timedelta(hours=4 + b)))
         df = spark.createDataFrame(data, "record_seq bigint, ts timestamp, rate double, arrived_at timestamp")
         staging = os.path.join(root, f"staging-{b}")
         df.select(
@@ -48,6 +48,12 @@ def test_dedup_with_watermark_drops_only_too_late_rows(spark, scratch_dir):
     assert sorted(r.rate for r in got.collect()) == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
+def test_dedup_survives_a_quote_dated_in_the_future(spark, scratch_dir):
+    root = stream_root(spark, [[(0, 1.0)], [(1_000_000, 2.0)], [(250, 3.0)], [(250, 3.0), (350, 4.0)]])
+    got = streams.stream_dedup(spark, root, max_files=1, out=os.path.join(scratch_dir, "future"), delay="3 hours")
+    assert sorted(r.rate for r in got.collect()) == [1.0, 2.0, 3.0, 4.0]
+
+
 def test_latest_window_without_watermark_keeps_late_rows(spark, scratch_dir):
     root = stream_root(spark)
     got = streams.stream_latest_window(spark, root, max_files=1, out=os.path.join(scratch_dir, "win"), k=4)

@@ -199,10 +199,13 @@ def stream_dedup(spark: SparkSession, root: str, max_files: int | None = None, o
 
     The event-time watermark (``delay`` behind the newest tick time) bounds
     the state: keys older than the watermark are forgotten and ticks arriving
-    later than that are dropped.
+    later than that are dropped.  A quote dated after its arrival counts as of its
+    arrival, so a wrong date in the future does not make later ticks look late.
     """
     out, checkpoint = _paths(spark, "stream_dedup", out)
-    ticks = T.tick_records(_source(spark, root, max_files)).withWatermark("ts", delay).dropDuplicates(["asset", "ts", "rate"])
+    ticks = T.tick_records(_source(spark, root, max_files), keep=["record_seq", "arrived_at"])
+    ticks = ticks.withColumn("as_of", F.least("ts", "arrived_at")).withWatermark("as_of", delay)
+    ticks = ticks.dropDuplicatesWithinWatermark(["asset", "ts", "rate"]).select("asset", "ts", "rate", "record_seq")
     sink = os.path.join(out, "ticks")
     S.run_to_end(ticks, checkpoint, lambda df, b: S.write_batch(df, sink, b))
     return _read_batches(spark, sink).select("asset", "ts", "rate", "record_seq")

@@ -162,19 +162,13 @@ def partial_newest(ticks: DataFrame, k: int = 60) -> DataFrame:
     hot asset sends through the state shuffle to ``k`` rows per partition.
     """
 
-    def reduce(batches):
-        kept: dict = {}
-        for pdf in batches:
-            for asset, group in pdf.groupby("asset", sort=False):
-                pairs = kept.setdefault(asset, set())
-                pairs.update(zip(to_micros(group["ts"]), group["rate"].astype(float).tolist()))
-                if len(pairs) > 4 * k:
-                    kept[asset] = set(sorted(pairs, reverse=True)[:k])
-        rows = [(a, t, r) for a, pairs in kept.items() for t, r in sorted(pairs, reverse=True)[:k]]
-        if rows:
-            out = pd.DataFrame(rows, columns=["asset", "_us", "rate"])
-            out["ts"] = pd.to_datetime(out["_us"], unit="us", utc=True)
-            yield out[["asset", "ts", "rate"]]
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            rows = batch if kept is None else pd.concat([kept, batch])
+            kept = rows.drop_duplicates().sort_values(["ts", "rate"]).groupby("asset", sort=False).tail(k)
+        if kept is not None:
+            yield kept
 
     return ticks.select("asset", "ts", "rate").mapInPandas(reduce, "asset string, ts timestamp, rate double")
 
