@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -99,3 +99,14 @@ def test_patterns_place_everything_in_few_bins(items):
     placed = sorted(x for pattern, times in patterns for x in pattern * times)
     assert placed == sorted(items) and all(sum(p) <= 20 for p, _ in patterns)
     assert sum(times for _, times in patterns) <= fewest_bins(items, 20) + (len(items) > 6)
+
+
+@pytest.mark.parametrize("counts", [{1: 1000}, {1: 100_003}, {1: 5000, 2: 3000, 6: 900, 700: 40}, {3: 2000, 5: 2000, 2000: 7}])
+def test_very_short_pieces_share_sequences(counts):
+    patterns = packing.complete_bins(counts)
+    placed = Counter()
+    for pattern, times in patterns:
+        assert sum(pattern) <= 2048
+        placed.update({length: n * times for length, n in Counter(pattern).items()})
+    assert placed == counts
+    assert sum(times for _, times in patterns) == -(-sum(length * n for length, n in counts.items()) // 2048)

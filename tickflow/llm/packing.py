@@ -88,29 +88,34 @@ def tokenize(docs: DataFrame, id_column: str, text_column: str, capacity: int, t
     return rows.mapInArrow(pieces, schema)
 
 
-def fillings(room: int, lengths: list[int], left: dict[int, int], effort: int = 300, keep: int = 4) -> list[Pattern]:
-    """Ways to fill the room so that nothing more fits, the least wasteful first.
+def fillings(room: int, lengths: list[int], left: dict[int, int], effort: int = 300, keep: int = 4) -> list[dict[int, int]]:
+    """Ways to fill the room so that nothing more fits, as counts per length, the least wasteful first.
 
-    Longer pieces are tried first.  The search ends at a perfect filling or after
-    ``effort`` steps.
+    Longer pieces are tried first, and of each length as many as fit.  The search ends at
+    a perfect filling or after ``effort`` steps, but never before it has found a filling.
     """
-    found: dict[Pattern, int] = {}
-    stack: list[tuple[int, int, Pattern]] = [(room, len(lengths), ())]
-    while stack and effort:
+    found: list[tuple[int, dict[int, int]]] = []
+    stack: list[tuple[int, int, int, tuple[tuple[int, int], ...]]] = [(room, len(lengths), 0, ())]
+    while stack and (effort > 0 or not found):
         effort -= 1
-        space, end, chosen = stack.pop()
-        at = bisect_right(lengths, space, 0, end) - 1
-        while at >= 0 and chosen.count(lengths[at]) >= left[lengths[at]]:
+        space, at, times, chosen = stack.pop()
+        if times:
+            # Fewer of the shortest length would leave room for one more.
+            if at:
+                stack.append((space, at, times - 1, chosen))
+            space, chosen = space - times * lengths[at], (*chosen, (lengths[at], times))
+        at = bisect_right(lengths, space, 0, at) - 1
+        while at >= 0 and not left[lengths[at]]:
             at -= 1
-        if at < 0:
-            if space < next((x for x in lengths if chosen.count(x) < left[x]), space + 1):
-                found[chosen] = space
-                if not space:
-                    break
+        if at >= 0:
+            stack.append((space, at, min(left[lengths[at]], space // lengths[at]), chosen))
             continue
-        stack.append((space, at, chosen))
-        stack.append((space - lengths[at], at + 1, (*chosen, lengths[at])))
-    return sorted(found, key=found.get)[:keep] or [()]
+        filling = dict(chosen)
+        if space < next((x for x in lengths if filling.get(x, 0) < left[x]), space + 1):
+            found.append((space, filling))
+            if not space:
+                break
+    return [filling for _, filling in sorted(found, key=lambda f: f[0])[:keep]]
 
 
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int = 20_000) -> list[tuple[Pattern, int]]:
@@ -125,50 +130,56 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, effort: int
     bound = -(-total // capacity)
     best: list[tuple[Pattern, int]] = []
     fewest = sum(left.values()) + 1
-    used: list[tuple[Pattern, int]] = []
-    open_choices: list[list[Pattern]] = []
+    used: list[tuple[dict[int, int], int]] = []
+    open_choices: list[list[dict[int, int]]] = []
     waste = bins = 0
 
-    def change(pattern: Pattern, times: int) -> None:
-        for length in pattern:
+    def size(filling: dict[int, int]) -> int:
+        return sum(length * n for length, n in filling.items())
+
+    def change(filling: dict[int, int], times: int) -> None:
+        for length, n in filling.items():
             if not left.get(length):
                 lengths.insert(bisect_right(lengths, length), length)
                 left[length] = 0
-            left[length] += times
+            left[length] += n * times
             if not left[length]:
                 lengths.remove(length)
 
-    def choices() -> list[Pattern]:
+    def choices() -> list[dict[int, int]]:
         longest = lengths[-1]
         left[longest] -= 1
-        found = [(longest, *more) for more in fillings(capacity - longest, lengths, left)]
+        found = [{longest: 0} | more for more in fillings(capacity - longest, lengths, left)]
         left[longest] += 1
+        for filling in found:
+            filling[longest] += 1
         return found[::-1]
 
     while True:
         if not lengths and bins < fewest:
-            best, fewest = list(used), bins
+            best = [(tuple(x for x, n in filling.items() for _ in range(n)), times) for filling, times in used]
+            fewest = bins
         if fewest == bound or (best and effort <= 0):
             return best
         if lengths and len(open_choices) == len(used):
             open_choices.append(choices())
         while open_choices:
             if len(used) == len(open_choices):
-                pattern, times = used.pop()
-                change(pattern, times)
-                waste -= times * (capacity - sum(pattern))
+                filling, times = used.pop()
+                change(filling, times)
+                waste -= times * (capacity - size(filling))
                 bins -= times
             if not open_choices[-1]:
                 open_choices.pop()
                 continue
-            pattern = open_choices[-1].pop()
-            times = min(left[length] // pattern.count(length) for length in pattern)
-            more = times * (capacity - sum(pattern))
+            filling = open_choices[-1].pop()
+            times = min(left[length] // n for length, n in filling.items())
+            more = times * (capacity - size(filling))
             effort -= 1
             if best and waste + more > (fewest - 1) * capacity - total:
                 continue
-            change(pattern, -times)
-            used.append((pattern, times))
+            change(filling, -times)
+            used.append((filling, times))
             waste += more
             bins += times
             break
