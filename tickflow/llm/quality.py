@@ -1,14 +1,15 @@
 """Rejects texts whose statistics are far from those of their language and source.
 
 Each language and source has a robust centre and spread: the minimum covariance
-determinant estimate, which only the most central three quarters of its texts shape.
-It starts from medians and is refined by concentration steps.  Each step is an
-aggregation over all rows, so a source with a third of the corpus needs no task of its
-own.  A text is rejected if its Mahalanobis distance exceeds the cutoff.
+determinant estimate, which only the most central half of its texts shape.  Texts that
+fail the base rules have no part in it.  It starts from medians and is refined by
+concentration steps until it stops changing.  Each step is an aggregation over all rows,
+so a source with a third of the corpus needs no task of its own.  A text is rejected if
+its Mahalanobis distance exceeds the cutoff.
 
 Defined results: a null text has no words and fails the base rules.  Null languages and
-sources are groups of their own.  Sources with few texts share one group per language.
-Repeated rows count each time.  Extra columns are ignored.
+sources are groups of their own.  Sources with few texts that pass the base rules share one
+group per language.  Where no text of a group passes them, the distance is null.  Repeated rows count each time.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -105,36 +106,48 @@ def distance(x: str = "x", centre: str = "centre", inverse: str = "inverse") ->
     return sum(terms[1:], terms[0])
 
 
-def inverse_of(moments: Column) -> Column:
-    """The inverse of a covariance matrix, given row by row, with the least spread added."""
+def shape_of(moments: Column) -> Column:
+    """``inverse`` and ``log_size`` (log determinant) of covariance matrices with the least spread added."""
 
-    @pandas_udf("array<double>")
-    def invert(flat: pd.Series) -> pd.Series:
-        matrices = np.array(flat.tolist(), float).reshape(-1, FEATURES, FEATURES)
-        return pd.Series(list(np.linalg.inv(matrices + np.diag(np.square(LEAST_SPREAD))).reshape(-1, FEATURES**2)))
+    @pandas_udf("inverse array<double>, log_size double")
+    def invert(flat: pd.Series) -> pd.DataFrame:
+        matrices = np.array(flat.tolist(), float).reshape(-1, FEATURES, FEATURES) + np.diag(np.square(LEAST_SPREAD))
+        inverses = np.linalg.inv(matrices).reshape(-1, FEATURES**2)
+        return pd.DataFrame({"inverse": list(inverses), "log_size": np.linalg.slogdet(matrices)[1]})
 
     return invert(moments)
 
 
-def fit(rows: DataFrame, central: float = 0.75, steps: int = 4) -> DataFrame:
-    """Centre, inverse covariance and scale of each ``model`` group of feature vectors ``x``."""
-    middle = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(FEATURES)]
-    spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) for i in range(FEATURES)]
-    start = [spread[i] if i == j else F.lit(0.0) for i in range(FEATURES) for j in range(FEATURES)]
-    centre = F.array(*[F.col(f"q{i}")[1] for i in range(FEATURES)])
-    models = saved(rows.groupBy("model").agg(*middle).select("model", centre.alias("centre"), inverse_of(F.array(*start)).alias("inverse")))
-    groups = models.count()
-    means = [F.avg(F.col("x")[i]) for i in range(FEATURES)]
-    spreads = [F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in range(FEATURES) for j in range(FEATURES)]
-    for _ in range(steps):
-        measured = rows.join(broadcast_if_small(models, groups), "model").select("model", "x", distance().alias("d"))
+def fit(rows: DataFrame, central: float = 0.5, least_change: float = 0.01) -> DataFrame:
+    """Centre, inverse covariance and scale of each ``model`` group of feature vectors ``x``.
+
+    A group is refined for as long as a step shrinks its log determinant by ``least_change``.
+    """
+    x = [F.col("x")[i] for i in range(FEATURES)]
+    medians = saved(rows.groupBy("model").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("centre")))
+    groups = medians.count()
+    # Median deviations, unlike quartiles, hold with up to half of the texts far off.
+    spread = [F.pow(1.4826 * F.percentile_approx(F.abs(v - F.col("centre")[i]), 0.5, 1000), 2) for i, v in enumerate(x)]
+    start = F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(FEATURES) for j in range(FEATURES)])
+    started = rows.join(broadcast_if_small(medians, groups), "model").groupBy("model", "centre").agg(start.alias("moments"))
+    models = started.select("model", "centre", shape_of(F.col("moments"))["inverse"].alias("inverse"))
+    models = saved(models.withColumns({"log_size": F.lit(float("inf")), "moving": F.lit(True)}))
+    means = F.array(*[F.avg(v) for v in x])
+    moments = F.array(*[F.covar_pop(v, w) for v in x for w in x])
+    smaller = F.coalesce(F.col("next.log_size") < F.col("log_size") - least_change, F.lit(False))
+    while not models.where("moving").isEmpty():
+        moving = broadcast_if_small(models.where("moving"), groups)
+        measured = rows.join(moving, "model").select("model", "x", distance().alias("d"))
         limits = measured.groupBy("model").agg(F.percentile_approx("d", central, 1000).alias("limit"))
         inner = measured.join(broadcast_if_small(limits, groups), "model").where("d <= limit")
-        found = inner.groupBy("model").agg(F.array(*means).alias("centre"), F.array(*spreads).alias("moments"))
-        models = saved(found.select("model", "centre", inverse_of(F.col("moments")).alias("inverse")))
-    medians = rows.join(broadcast_if_small(models, groups), "model").groupBy("model").agg(F.percentile_approx(distance(), 0.5, 1000).alias("median"))
+        found = inner.groupBy("model").agg(means.alias("centre"), moments.alias("moments"))
+        found = found.select("model", "centre", shape_of(F.col("moments")).alias("shape"))
+        found = found.select("model", F.struct("centre", "shape.*").alias("next"))
+        newer = [F.when(smaller, F.col(f"next.{c}")).otherwise(F.col(c)).alias(c) for c in ("centre", "inverse", "log_size")]
+        models = saved(models.join(found, "model", "left").select("model", *newer, smaller.alias("moving")))
+    middle = rows.join(broadcast_if_small(models, groups), "model").groupBy("model").agg(F.percentile_approx(distance(), 0.5, 1000).alias("median"))
     scale = F.greatest(F.lit(1.0), F.col("median") / MEDIAN).alias("scale")
-    scaled = saved(models.join(medians, "model").select("model", "centre", "inverse", scale))
+    scaled = saved(models.join(middle, "model").select("model", "centre", "inverse", scale))
     return broadcast_if_small(scaled, groups)
 
 
@@ -150,7 +163,7 @@ def judge(
     """Statistics, base rules, distance and verdict of every row."""
     stats = measure(docs, id_column, text_column, lang_column, source_column)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    sizes = stats.groupBy("lang", "source").count().withColumnsRenamed({"lang": "l", "source": "s"})
+    sizes = stats.groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.count_if(~failed).alias("count"))
     own = F.when(F.col("count") >= least_rows, F.struct(F.lit(True).alias("own"), F.col("s").alias("name")))
     pooled = F.struct(F.lit(False).alias("own"), F.lit(None).cast(stats.schema["source"].dataType).alias("name"))
     groups = sizes.select("l", "s", F.struct(F.col("l"), F.coalesce(own, pooled).alias("source")).alias("model"))
@@ -158,10 +171,10 @@ def judge(
     rows = stats.join(groups, same).drop("l", "s").withColumn("base_failed", failed).withColumn("x", features())
     # As text the group can be joined on even where the language or source is null.
     rows = saved(rows.withColumn("model", F.to_json("model")))
-    models = fit(rows.select("model", "x"))
+    models = fit(rows.where("NOT base_failed").select("model", "x"))
     far = distance() / F.col("scale")
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return rows.join(models, "model").select(*names, (~F.col("base_failed") & (far <= cutoff)).alias("kept"), far.alias("distance"))
+    return rows.join(models, "model", "left").select(*names, (~F.col("base_failed") & (far <= cutoff)).alias("kept"), far.alias("distance"))
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
