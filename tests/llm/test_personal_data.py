@@ -72,5 +72,18 @@ def test_learnt_spans_resemble_what_the_strict_rules_accept(spark):
     assert not found[1001]
 
 
+def test_many_valid_spans_do_not_let_others_pass(spark):
+    """All made up: many e-mail addresses and one contact line leave a few harmless numbers alone."""
+    line = "write to user{0}@example.org or info{0}@example.org, host 10.0.{1}.7, call +1 212 555 0100"
+    rows = [(i, line.format(i, i % 250)) for i in range(1500)]
+    harmless = ["lot 4111 1111 1111 {}112", "version 300.400.{}.500", "part 123-45-6{}89", "item 212-555-0{}99", "code GB82 WEST 1234 5698 7654 {}3"]
+    rows += [(2000 + 10 * i + n, text.format(n)) for i, text in enumerate(harmless) for n in range(5)]
+    told = ["phone 212 555 0199", "(212) 555-0199", "social security number 123-45-6789", "pay GB82 WEST 1234 5698 7654 32"]
+    rows += [(3000 + i, text) for i, text in enumerate(told)]
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"] or []] for r in personal_data.scan_personal_data(table(spark, rows)).collect()}
+    assert not {i: kinds for i, kinds in found.items() if 2000 <= i < 3000 and kinds}
+    assert [found[3000 + i] for i in range(4)] == [["local_phone"], ["local_phone"], ["ssn"], ["iban"]]
+
+
 def test_empty_table(spark):
     assert personal_data.scan_personal_data(table(spark, [])).count() == 0

@@ -4,27 +4,32 @@ The patterns catch anything that looks like an e-mail or IP address, a card, pho
 account or social security number.  Those that pass the strict rules of their kind are
 always reported.  The others are judged by gradient-boosted trees on their format and
 the words before them.  The trees learn from the strict rules: what passes them is
-personal data, and what fails them mostly is not.  Each kind's threshold is the lowest
-score at which, among examples kept out of training, enough spans were right.
+personal data, and what fails them mostly is not.  Each kind has a threshold of its own:
+the lowest score at which enough of its different spans kept out of training were right,
+had right and wrong ones been equally common.  So neither a repeated line nor a wealth of
+valid spans lowers it.  Kinds without a strict rule have no examples.  Their spans are
+reported by the stated rule of their kind: a valid format, and for phone and social
+security numbers a sign nearby of what they are.
 
 Training uses each distinct feature vector once, weighted by how often it occurs in the
 whole corpus, so its size does not grow with the texts.  Everything runs as DataFrame
 functions.
 
 Defined results: null counts as the empty text, in which nothing is found.  Repeated rows
-get equal answers.  Extra columns are ignored.  Without examples of both outcomes only the
-strict rules report spans.
+get equal answers.  Extra columns are ignored.  A kind without examples of both outcomes
+keeps to its strict rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.common import read_documents, saved, whole_text
@@ -35,7 +40,8 @@ from tickflow.llm.spans import all_of, find_all, listed
 class Generator:
     """Proposes spans of one kind.  ``hint`` is a quick test that every text with a match passes.
 
-    A strict generator's matches count as personal data if they pass its check.
+    A strict generator's matches count as personal data if they pass its check, those of
+    the others if they obey the stated rule of their kind.
     """
 
     kind: str
@@ -56,6 +62,8 @@ GENERATORS = (
     Generator("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b", "[A-Z]{2}[0-9]{2}", False),
 )
 CONTEXT = "(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|account|iban|ssn|social|contact|address|ip)[^a-zA-Z]*$"
+PHONE_WORDS = r"(?i)\b(?:phone|telephone|tel|call|fax|mobile|cell|contact|text)\b"
+SSN_WORDS = r"(?i)\b(?:ssn|social|security)\b"
 PROPOSED = (
     "array<struct<place: int, start: long, end: long, kind: string, found: string, before: string, after: string, strict: boolean>>"
 )
@@ -74,6 +82,22 @@ def passes(kind: str, found: Column) -> Column:
     return F.lit(kind == "email")
 
 
+def stated(kind: str, found: Column, before: Column) -> Column:
+    """Whether a match of a kind without a strict rule counts; for kinds not named here the pattern decides."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    if kind == "local_phone":
+        # Neither the area code nor the exchange starts with 0 or 1.
+        return digits.rlike("^[2-9][0-9]{2}[2-9]") & (found.startswith("(") | before.rlike(PHONE_WORDS))
+    if kind == "ssn":
+        return digits.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)") & before.rlike(SSN_WORDS)
+    if kind == "iban":
+        # The first four characters go last and letters count from 10; the remainder by 97 must be 1.
+        turned = F.regexp_replace(F.regexp_replace(found, " ", ""), "^(.{4})(.*)$", "$2$1")
+        values = F.transform(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), lambda c: F.conv(c, 36, 10).cast("long"))
+        return F.aggregate(values, F.lit(0).cast("long"), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97) == 1
+    return F.lit(True)
+
+
 def propose(texts: DataFrame, generators: Sequence[Generator]) -> DataFrame:
     """One row per text (row, doc_id) with all proposed spans and the text around them."""
     text = F.col("text")
@@ -109,30 +133,48 @@ def with_features(spans: DataFrame) -> DataFrame:
     return spans.withColumns({name: value.cast("int") for name, value in values.items()})
 
 
+def thresholds(tested: Iterable[Row], precision: float) -> dict[str, float]:
+    """The lowest score of each kind at which enough spans are right, with right and wrong ones weighted equally.
+
+    ``tested`` has kind, score, and how many spans are right and wrong.  Kinds that lack
+    either get no threshold.
+    """
+    rows = sorted(tested, key=lambda r: -r["score"])
+    all_right, all_wrong, right, wrong = Counter(), Counter(), Counter(), Counter()
+    for row in rows:
+        all_right[row["kind"]] += row["right"]
+        all_wrong[row["kind"]] += row["wrong"]
+    found = {}
+    for row in rows:
+        kind = row["kind"]
+        right[kind] += row["right"]
+        wrong[kind] += row["wrong"]
+        if all_right[kind] and all_wrong[kind]:
+            hits, misses = right[kind] / all_right[kind], wrong[kind] / all_wrong[kind]
+            if hits >= precision * (hits + misses):
+                found[kind] = row["score"]
+    return found
+
+
 def score(vectors: DataFrame, rounds: int, precision: float) -> DataFrame | None:
     """The feature vectors that count as personal data, or None without examples to learn from.
 
-    ``vectors`` has the features, kind, strict, taught (whether a strict rule judged them),
-    tested (kept out of training) and times (how often they occur).
+    ``vectors`` has the features, kind, strict (the strict rule's verdict), tested (kept out of
+    training), times (how often they occur) and texts (how many different spans have them).
     """
-    examples = vectors.where("taught").withColumn("label", F.col("strict").cast("double"))
-    outcomes = examples.where("NOT tested").groupBy("label").count().collect()
+    outcomes = vectors.where("NOT tested").groupBy("strict").count().collect()
     if len(outcomes) < 2:
         return None
+    examples = vectors.withColumn("label", F.col("strict").cast("double"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(maxIter=rounds, maxDepth=4, weightCol="times", labelCol="label", seed=3)
     model = trees.fit(assembler.transform(examples.where("NOT tested").coalesce(1)))
     scored = model.transform(assembler.transform(vectors)).withColumn("score", F.round(vector_to_array("probability")[1], 2))
     scored = saved(scored.drop("features", "rawPrediction", "probability", "prediction"))
-    tested = scored.where("taught AND tested").groupBy("score").agg(
-        F.sum("times").alias("times"), F.sum(F.when(F.col("strict"), F.col("times")).otherwise(0)).alias("right")
-    )
-    threshold, times, right = 2.0, 0.0, 0.0
-    for row in sorted(tested.collect(), key=lambda r: -r["score"]):
-        times, right = times + row["times"], right + row["right"]
-        if right >= precision * times:
-            threshold = row["score"]
-    return scored.where(F.col("score") >= threshold).select("kind", *FEATURES).distinct()
+    right, wrong = (F.sum(F.when(F.col("strict") == verdict, F.col("texts")).otherwise(0)) for verdict in (True, False))
+    tested = scored.where("tested").groupBy("kind", "score").agg(right.alias("right"), wrong.alias("wrong"))
+    limits = [F.when(F.col("kind") == kind, F.lit(limit)) for kind, limit in thresholds(tested.collect(), precision).items()]
+    return scored.where(F.col("score") >= F.coalesce(*limits, F.lit(2.0))).select("kind", *FEATURES).distinct()
 
 
 def scan_personal_data(
@@ -143,20 +185,21 @@ def scan_personal_data(
     rounds: int = 8,
     precision: float = 0.98,
 ) -> DataFrame:
-    """Per row: ``base``, the spans that pass the strict rules, and ``spans``, all of them, by kind."""
+    """Per row: ``base``, the spans that pass the strict rules, and ``spans``, all that are reported, by kind."""
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     proposed = saved(propose(texts, generators))
-    strict_kinds = [g.kind for g in generators if g.strict]
     each = saved(with_features(proposed.select("row", F.explode("spans").alias("span")).select("row", "span.*")))
-    taught, tested = F.col("kind").isin(strict_kinds), F.pmod(F.xxhash64("found"), F.lit(4)) == 0
-    vectors = each.groupBy("kind", "strict", *FEATURES, taught.alias("taught"), tested.alias("tested"))
-    accepted = score(saved(vectors.agg(F.count(F.lit(1)).cast("double").alias("times"))), rounds, precision)
+    ruled = [F.when(F.col("kind") == g.kind, stated(g.kind, F.col("found"), F.col("before"))) for g in generators if not g.strict]
+    by_rule = F.coalesce(*ruled, F.lit(False))
+    taught = each.where(F.col("kind").isin([g.kind for g in generators if g.strict]))
+    vectors = taught.groupBy("kind", "strict", *FEATURES, (F.pmod(F.xxhash64("found"), F.lit(4)) == 0).alias("tested"))
+    counts = [F.count(F.lit(1)).cast("double").alias("times"), F.count_distinct("found").alias("texts")]
+    accepted = score(saved(vectors.agg(*counts)), rounds, precision)
     span = F.struct("place", "start", "kind", "end", "strict")
-    if accepted is None:
-        chosen = each.where("strict")
-    else:
-        same = all_of([each[c] == accepted[c] for c in ("kind", *FEATURES)])
-        chosen = each.where("strict").unionByName(each.where("NOT strict").join(accepted, same, "left_semi"))
+    chosen = each.where(F.col("strict") | by_rule)
+    if accepted is not None:
+        same = all_of([taught[c] == accepted[c] for c in ("kind", *FEATURES)])
+        chosen = chosen.unionByName(taught.where("NOT strict").join(accepted, same, "left_semi"))
     found = chosen.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     rows = proposed.select("row", "doc_id").join(found, "row", "left")
     return rows.select("doc_id", F.filter("spans", lambda s: s["strict"]).alias("base"), "spans")
