@@ -60,3 +60,10 @@ def test_copies_of_a_text_count_once(spark):
     once = language_id.fit(table(spark, rows))
     often = language_id.fit(table(spark, rows + [(i, "one two three", "en") for i in range(3, 200)]))
     assert np.array_equal(once.weights, often.weights)
+
+
+def test_labels_of_few_often_copied_texts_are_learnt(spark):
+    labels = [f"l{i}" for i in range(12)]
+    rows = [(i, f"word {label} text", label) for label in labels for i in range(50)]
+    assert language_id.fit(table(spark, rows), docs_per_language=1).languages == sorted(labels)
+    assert language_id.fit(table(spark, rows[:50]), docs_per_language=1).languages == ["l0"]

@@ -83,22 +83,26 @@ def fit(
     label_column: str = "lang",
     docs_per_language: int = 2000,
 ) -> LanguageModel:
-    """Fit on about ``docs_per_language`` whole texts of each label, drawn by text hash.
+    """Fit on about ``docs_per_language`` distinct whole texts of each label, drawn by text hash.
 
-    Copies of a text count once, so a text that fills much of the corpus adds no work.
+    A label with no more texts than that uses them all.  Copies of a text count once, so a
+    text that fills much of the corpus adds no work.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"),
         F.col(text_column).cast("string").alias("text"),
     ).where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    steps = 1_000_000
+    key = F.xxhash64("text", F.lit(1))
+    texts = rows.select("label", key.alias("key")).distinct().groupBy("label")
+    sizes = texts.agg(F.count("key").alias("n"), F.min(F.pmod("key", F.lit(steps))).alias("first")).collect()
     if not sizes:
         return LanguageModel([], np.zeros((0, 0), np.int8), np.zeros((1 << GRAM_BITS, 0), np.float32))
-    steps = 1_000_000
-    share = [(k, int(min(1.0, docs_per_language / n) * steps)) for k, n in sizes.items()]
+    # The first text in hash order is always drawn, so that no label is left without one.
+    share = [(r["label"], max(r["first"], int(min(1.0, docs_per_language / r["n"]) * steps))) for r in sizes]
     drawn = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(share, "label string, share int")), "label")
-        .where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(steps)) <= F.col("share"))
+        .where(F.pmod(key, F.lit(steps)) <= F.col("share"))
         .select("label", F.col("text").cast("binary").alias("text"))
         .distinct()
     )
