@@ -67,3 +67,9 @@ def test_labels_of_few_often_copied_texts_are_learnt(spark):
     rows = [(i, f"word {label} text", label) for label in labels for i in range(50)]
     assert language_id.fit(table(spark, rows), docs_per_language=1).languages == sorted(labels)
     assert language_id.fit(table(spark, rows[:50]), docs_per_language=1).languages == ["l0"]
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_without_known_languages(spark, label):
+    rows = [(i, f"some words {i}", label) for i in range(8)] + [(8, None, label), (9, "12 34", label)]
+    assert sorted(r["doc_id"] for r in language_id.keep_identified(table(spark, rows)).collect()) == list(range(8))

@@ -142,6 +142,11 @@ def decode(model: LanguageModel, text: bytes) -> tuple[str, float]:
     return model.languages[int(losses.argmin())], float(1 / odds.sum())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in some language."""
+    return text.rlike(r"\p{L}")
+
+
 def language_of(spark: SparkSession, model: LanguageModel, text_column: str = "text") -> Column:
     """A struct of ``lang_pred`` and ``score`` for each whole text."""
     text = F.col(text_column).cast("string")
@@ -156,7 +161,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text_column: str = "t
             found = [decode(shared.value, t) if t else (UNKNOWN, 0.0) for t in texts]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return F.when(text.rlike(r"\p{L}"), classify(text.cast("binary"))).otherwise(unknown)
+    return F.when(has_letter(text), classify(text.cast("binary"))).otherwise(unknown)
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -187,8 +192,12 @@ def predict_languages(spark: SparkSession, sf_dir: str, ambiguous_below: float =
 def keep_identified(docs: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id") -> DataFrame:
     """The rows whose text is in some language: those without a letter, or null, go.
 
-    Ambiguous texts stay, since short clean texts are often ambiguous.
+    Ambiguous texts stay, since short clean texts are often ambiguous.  So do all texts with
+    a letter where no labelled rows tell the languages apart.
     """
     model = fit(docs.where(~held_out(id_column)), text_column, label_column)
+    if not model.languages:
+        return docs.where(has_letter(F.col(text_column).cast("string")))
     name = free_name(docs.columns, "language")
-    return identify(docs, model, text_column, name).where(F.col(f"{name}.lang_pred") != UNKNOWN).drop(name)
+    # Rows may be labelled ``und`` themselves, but only texts without a letter score 0.
+    return identify(docs, model, text_column, name).where(F.col(f"{name}.score") > 0).drop(name)
