@@ -1,10 +1,10 @@
-"""Exact deduplication through an extendible-hash index on shared files.
+"""Exact deduplication by grouping, with an extendible-hash index of the results on shared files.
 
 A text's 64-bit hash is its key, and a bucket owns a range of keys.  The
 directory starts with one bucket and doubles while a bucket holds more distinct
 texts than fit one task.  The index files hold one entry per distinct text, in
-bucket order.  Texts whose keys collide are chained: entries are grouped by the
-text itself, so bytes decide, not hashes.
+bucket order.  A grouping by key and text finds the copies before the entries are
+dealt to their buckets, so bytes decide, not hashes.
 
 Defined results: null counts as the empty text.  Of equal texts the row with the
 largest id stays; null ids come last.  Repeated rows (same id, same text) count
