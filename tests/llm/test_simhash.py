@@ -81,6 +81,23 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert ids.count(4) == 1 and ids.count(1) == 1 and 5 not in ids and 6 not in ids
 
 
+@pytest.mark.parametrize("ids", [lambda i: None, lambda i: 7, lambda i: i])
+def test_ids_do_not_decide_what_stays(spark, ids):
+    texts = ["the old mill", "a quiet garden by the river", "open water", None, "the old mill", "99 red balloons go by"]
+    kept = simhash.keep_one_per_group(table(spark, [(ids(i), t) for i, t in enumerate(texts)]))
+    assert sorted(str(r["text"]) for r in kept.collect()) == sorted({str(t) for t in texts})
+
+
+@pytest.mark.parametrize("radius", [0, 1, 5])
+def test_other_radii(spark, radius):
+    rng = np.random.default_rng(2)
+    flips = (np.int64(1) << rng.integers(0, 63, (300, 4))) * (rng.random((300, 4)) < 0.6)
+    fps = np.unique(np.bitwise_xor.reduce(flips, axis=1) ^ rng.integers(0, 1 << 62, 5, np.int64)[rng.integers(0, 5, 300)])
+    pairs = simhash.links(spark.createDataFrame([(int(f),) for f in fps], "fp long"), radius)
+    roots = {r["fp"]: r["root"] for r in simhash.components(pairs).collect()}
+    assert [roots.get(int(f), int(f)) for f in fps] == [int(fps[g]) for g in plain_groups(fps.view(np.uint64), radius)]
+
+
 def test_empty_table(spark):
     assert simhash.near_groups(table(spark, [])).count() == 0
     assert simhash.keep_one_per_group(table(spark, [])).count() == 0

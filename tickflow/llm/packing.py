@@ -21,7 +21,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ from pyspark.sql.functions import pandas_udf
 from tickflow.llm.common import read_documents, saved, whole_text
 
 END = 0
+# A text that holds this string gets its one token, as the vocabulary says.
+SPECIAL = {"<|endoftext|>": 50256}
 CAPACITY = 2048
 # How the vocabulary's byte-level BPE splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,10 +52,10 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer; strings that look like special tokens are ordinary text to it."""
+    """The tokenizer with the vocabulary's special token."""
     pairs = (line.split() for line in ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
 def cut(n_tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -72,7 +74,7 @@ def tokenize(docs: DataFrame, id_column: str, text_column: str, capacity: int, t
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encode = partial(encoder(ranks.value).encode, allowed_special=set(SPECIAL))
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -202,7 +202,8 @@ def forest(fps: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
 
 def links(fingerprints: DataFrame, radius: int = 3, bucket_limit: int = 5000) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that connect all groups within ``radius`` bits."""
-    groups = group_bits(fingerprints, radius + 1)
+    # Partitions of 16 bits or fewer keep the counts of their values small.
+    groups = group_bits(fingerprints, max(radius + 1, 4))
     buckets, done = saved(probe(fingerprints, groups, radius)), []
     for _ in range(BITS):
         large = saved(buckets.groupBy("key").count().where(F.col("count") > bucket_limit).select("key"))
@@ -257,7 +258,10 @@ def components(pairs: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", radius: int = 3, shingle_words: int = 3) -> DataFrame:
-    """Per row: doc_id, text_key, fp and component_id, the smallest id that links can reach."""
+    """Per row: doc_id, text_key, fp, the group's ``root`` and component_id, the smallest id that links can reach.
+
+    The root is a fingerprint, so it tells groups apart even where ids are null or repeated.
+    """
     prints = saved(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -269,7 +273,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     roots = components(links(classes.select("fp"), radius))
     rooted = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return prints.join(rooted.join(named, "root").select("fp", "component_id"), "fp")
+    return prints.join(rooted.join(named, "root").select("fp", "root", "component_id"), "fp")
 
 
 def find_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -281,5 +285,5 @@ def find_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The whole rows, one for each near-duplicate group: the one with the smallest id."""
     groups = near_groups(docs, id_column, text_column)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
     return only_rows(docs, saved(first.select("row.doc_id", "row.text_key")), id_column, text_column)
