@@ -49,6 +49,7 @@ QUERIES = {
     "rolling_join_literal": batch.rolling_join_literal,
     "tick_log_export": ingest.tick_log_export,
     "normalize_late_dates": batch.normalize_late_dates,
+    "incremental_view_refresh": batch.incremental_view_refresh,
     "stream_latest_window": streams.stream_latest_window,
     "stream_hourly_stats": streams.stream_hourly_stats,
     "stream_daily_stats": streams.stream_daily_stats,

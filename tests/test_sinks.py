@@ -1,6 +1,5 @@
-"""Tick-table rewrites touch only late dates; published views are complete and readable."""
+"""Published views are complete and readable."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -12,41 +11,6 @@ from tickflow.sources import sinks
 from .helpers import assert_rows_match, spark_rows
 
 
-def partition_files(table: str) -> dict:
-    out = {}
-    for folder in sorted(os.listdir(table)):
-        if folder.startswith("date="):
-            path = os.path.join(table, folder)
-            out[folder] = sorted((f, os.path.getmtime(os.path.join(path, f))) for f in os.listdir(path))
-    return out
-
-
-def test_late_dates_rewrite_only_touched_partitions(spark, data_root, scratch_dir):
-    root = os.path.join(data_root, "sf0.01")
-    cutoff = dt.datetime(2025, 4, 14, tzinfo=dt.timezone.utc)
-    table = os.path.join(scratch_dir, "ticks")
-    rows = common.tick_records(spark, root, keep=["record_seq", "arrived_at"])
-    early = rows.where(F.col("arrived_at") <= F.lit(cutoff))
-    sinks.write_tick_table(T.with_calendar(T.distinct_ticks(early)), table)
-    before = partition_files(table)
-
-    got = spark_rows(batch.normalize_late_dates(spark, root, cutoff=cutoff, table=table))
-    touched = {r[4] for r in got}
-    after = partition_files(table)
-    assert touched
-    for folder, files in before.items():
-        if dt.date.fromisoformat(folder[len("date="):]) not in touched:
-            assert after[folder] == files
-
-    full = T.with_calendar(batch.common.ticks(spark, root)).where(F.col("date").isin(list(touched)))
-    assert_rows_match(got, spark_rows(full.select("asset", "ts", "rate", "seq", "date")))
-    whole = sinks.read_tick_table(spark, table)
-    assert_rows_match(spark_rows(whole), spark_rows(T.with_calendar(batch.common.ticks(spark, root)).select(*sinks.TICK_COLUMNS)))
-
-    again = batch.normalize_late_dates(spark, root, cutoff=cutoff, table=table)
-    assert_rows_match(spark_rows(again), got)
-
-
 def test_published_views_match_their_queries(spark, data_root, scratch_dir):
     root = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch_dir, "views")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from .ticks import with_calendar
 
 
+NEWEST_HOURS = 24
+
+
 def _stats(rate: str = "rate"):
     return [
         F.avg(rate).alias("mean_rate"),
@@ -44,14 +47,14 @@ def hourly_stats_all(ticks: DataFrame, keys: list[str] | None = None, count_as:
     )
 
 
-def newest_hours(hourly: DataFrame, k: int = 24, keys: list[str] | None = None) -> DataFrame:
+def newest_hours(hourly: DataFrame, k: int = NEWEST_HOURS, keys: list[str] | None = None) -> DataFrame:
     """The ``k`` newest non-empty hours per asset, by date then hour descending."""
     keys = keys if keys is not None else ["asset"]
     w = Window.partitionBy(*keys).orderBy(F.col("date").desc(), F.col("hour").desc())
     return hourly.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def hourly_stats(ticks: DataFrame, k: int = 24, keys: list[str] | None = None, count_as: str | None = None) -> DataFrame:
+def hourly_stats(ticks: DataFrame, k: int = NEWEST_HOURS, keys: list[str] | None = None, count_as: str | None = None) -> DataFrame:
     """Statistics of each asset's ``k`` newest non-empty hours."""
     hourly = hourly_stats_all(ticks, keys, count_as or "_n")
     out = newest_hours(hourly, k, keys)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ..operators import rollups as R
 from ..operators import ticks as T
 from ..operators import windows as W
-from ..session import ensure_checkpoint_dir, run_dir
+from ..session import run_dir
 from ..sources import sinks
+from ..sources.tick_table import TickTable
 from . import common
 
 ROLLING_PRECEDING = 30
@@ -38,50 +39,89 @@ def normalize_quote_lake(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_dir(spark, "tick_table")
     decoded = common.decoded_once(common.records(spark, root), "data", ["record_seq", "arrived_at"])
     good = decoded.where(F.col("reason").isNull())
-    sinks.write_tick_table(T.with_calendar(T.distinct_ticks(good)), os.path.join(out, "ticks"))
+    table = TickTable(spark, os.path.join(out, "ticks")).replace(T.distinct_ticks(good))
     sinks.write_rejects(
         decoded.where(F.col("reason").isNotNull()).select("record_seq", "arrived_at", "reason", "payload"),
         os.path.join(out, "rejects"),
     )
-    return sinks.read_tick_table(spark, os.path.join(out, "ticks"))
+    return table.ticks()
 
 
 DEFAULT_LATE_CUTOFF = dt.datetime(2025, 4, 14, tzinfo=dt.timezone.utc)
 
 
+def _records_around(spark: SparkSession, root: str, cutoff: dt.datetime, table: str | None) -> tuple[TickTable, DataFrame]:
+    """The tick table as of the cut-off, and the distinct ticks of the records that arrived later.
+
+    Without ``table`` one is first built from the records that had arrived by then.
+    """
+    cut = F.lit(cutoff).cast("timestamp")
+    records = common.records(spark, root)
+    stored = TickTable(spark, table or os.path.join(run_dir(spark, "tick_table"), "ticks"))
+    if table is None:
+        stored = stored.replace(T.usd_ticks(records.where(F.col("arrived_at") <= cut)))
+    return stored, common.staged(T.usd_ticks(records.where(F.col("arrived_at") > cut)), "late-ticks")
+
+
 def normalize_late_dates(
     spark: SparkSession,
     root: str,
     cutoff: dt.datetime = DEFAULT_LATE_CUTOFF,
     table: str | None = None,
 ) -> DataFrame:
-    """Rebuild only the tick-table dates touched by records arriving after ``cutoff``.
+    """Merge the records that arrived after ``cutoff`` into the tick table.
 
-    ``table`` is an existing tick table; when omitted, one is first built
-    from the records that had arrived by the cut-off.  Each touched date is
-    rebuilt from all records and replaced in place (dynamic partition
-    overwrite); other dates are not rewritten.  Returns the touched dates'
-    ticks as the table now holds them.
+    Only those records are decoded, and only the dates that get new ticks are written again.
+    Readers see a date's old or new version, never a mix, and a second run changes nothing.
+    ``table`` is an existing tick table; when omitted, one is first built from the records that
+    had arrived by the cut-off.  Returns all ticks of the dates that late records touch.
     """
-    cut = F.lit(cutoff).cast("timestamp")
-    if table is None:
-        table = os.path.join(run_dir(spark, "tick_table"), "ticks")
-        early = T.tick_records(common.records(spark, root).where(F.col("arrived_at") <= cut))
-        sinks.write_tick_table(T.with_calendar(T.distinct_ticks(early)), table)
-    late = T.tick_records(common.records(spark, root).where(F.col("arrived_at") > cut))
-    ensure_checkpoint_dir(spark)
-    touched = late.select(F.to_date("ts").alias("date")).distinct().checkpoint()
-    rebuilt = T.with_calendar(T.distinct_ticks(common.tick_records(spark, root))).join(touched, "date", "left_semi")
-    sinks.write_tick_table(rebuilt, table, dates_only=True)
-    return (
-        sinks.read_tick_table(spark, table)
-        .join(touched, "date", "left_semi")
-        .select("asset", "ts", "rate", "seq", "date")
-    )
+    stored, late = _records_around(spark, root, cutoff, table)
+    merged = stored.merge(common.staged(stored.unknown(late), "new-ticks"))
+    touched = [r["date"] for r in late.select(F.to_date("ts").alias("date")).distinct().collect()]
+    return merged.ticks(touched).select("asset", "ts", "rate", "seq", "date")
+
+
+DEFAULT_LAST_RUN = dt.datetime(2025, 4, 14, 1, tzinfo=dt.timezone.utc)
 
 
-def daily_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Mean, high and low USD rate per asset and day over distinct ticks."""
+def incremental_view_refresh(
+    spark: SparkSession,
+    root: str,
+    cutoff: dt.datetime = DEFAULT_LAST_RUN,
+    table: str | None = None,
+    views: str | None = None,
+) -> DataFrame:
+    """Bring the tick table and the published views up to date, and report each daily figure that changed.
+
+    Records that arrived after ``cutoff``, the time of the last run, are merged into the tick
+    table, and the daily, hourly, last-day and last-week views are published from it under
+    ``views``.  The report has one row per asset and date with new ticks, with the figures
+    before and after.  Ticks that were known and came again change nothing.
+    """
+    before, late = _records_around(spark, root, cutoff, table)
+    unknown = common.staged(before.unknown(late), "new-ticks")
+    after = before.merge(unknown)
+    sinks.publish_views(spark, _batch_views(spark, root, after.path), views or run_dir(spark, "views"))
+
+    def figures(state: TickTable, when: str) -> DataFrame:
+        names = {"n_ticks": "n", "mean_rate": "mean", "max_rate": "max", "min_rate": "min"}
+        return state.days().select("asset", "date", *[F.col(c).alias(f"{name}_{when}") for c, name in names.items()])
+
+    changed = unknown.where(~F.col("known")).select("asset", F.to_date("ts").alias("date")).distinct()
+    both = changed.join(figures(after, "after"), ["asset", "date"]).join(figures(before, "before"), ["asset", "date"], "left")
+    pairs = [f"{name}_{when}" for name in ("mean", "max", "min") for when in ("before", "after")]
+    return both.select("asset", "date", F.coalesce("n_before", F.lit(0)).alias("n_before"), "n_after", *pairs)
+
+
+def daily_stats(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Mean, high and low USD rate per asset and day over distinct ticks.
+
+    With ``table``, here and in the jobs below, the ticks come from that tick table, and
+    ``root`` is not read.
+    """
+    if table:
+        return TickTable(spark, table).days().select("asset", "date", "mean_rate", "max_rate", "min_rate")
     return R.daily_stats(common.ticks(spark, root))
 
 
@@ -90,14 +130,14 @@ def daily_stats_with_repeats(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_stats(common.tick_records(spark, root), count_as="n_records")
 
 
-def hourly_stats_all(spark: SparkSession, root: str) -> DataFrame:
+def hourly_stats_all(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Statistics per asset and clock hour over the whole history."""
-    return R.hourly_stats_all(common.ticks(spark, root))
+    return R.hourly_stats_all(common.ticks(spark, root, table))
 
 
-def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+def hourly_stats(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Statistics of each asset's 24 newest non-empty hours."""
-    return R.hourly_stats(common.ticks(spark, root))
+    return R.hourly_stats(common.newest_ticks(spark, root, table, R.NEWEST_HOURS, "n_hours"))
 
 
 def hourly_stats_with_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -123,14 +163,14 @@ def _recent_with_rolling_mean(ticks: DataFrame, k: int) -> DataFrame:
     )
 
 
-def last_week_view(spark: SparkSession, root: str) -> DataFrame:
+def last_week_view(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Each asset's newest 10,080 ticks with the rolling mean over full history."""
-    return _recent_with_rolling_mean(common.ticks(spark, root), WEEK_ROWS)
+    return _recent_with_rolling_mean(common.newest_ticks(spark, root, table, WEEK_ROWS + ROLLING_PRECEDING), WEEK_ROWS)
 
 
-def last_day_view(spark: SparkSession, root: str) -> DataFrame:
+def last_day_view(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Each asset's newest 1,440 ticks with the rolling mean over full history."""
-    return _recent_with_rolling_mean(common.ticks(spark, root), DAY_ROWS)
+    return _recent_with_rolling_mean(common.newest_ticks(spark, root, table, DAY_ROWS + ROLLING_PRECEDING), DAY_ROWS)
 
 
 def latest_ticks(ticks: DataFrame, k: int = LIVE_WINDOW) -> DataFrame:
@@ -140,9 +180,9 @@ def latest_ticks(ticks: DataFrame, k: int = LIVE_WINDOW) -> DataFrame:
     )
 
 
-def latest_ticks_view(spark: SparkSession, root: str) -> DataFrame:
+def latest_ticks_view(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Each asset's newest 60 distinct ticks, numbered back from the newest."""
-    return latest_ticks(common.ticks(spark, root))
+    return latest_ticks(common.newest_ticks(spark, root, table, LIVE_WINDOW))
 
 
 def training_window(ticks: DataFrame, k: int = LIVE_WINDOW) -> DataFrame:
@@ -162,29 +202,28 @@ def training_window(ticks: DataFrame, k: int = LIVE_WINDOW) -> DataFrame:
     )
 
 
-def training_arrays(spark: SparkSession, root: str) -> DataFrame:
+def training_arrays(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Each asset's newest 60 rates as a dense array, oldest first."""
-    return training_window(common.ticks(spark, root)).select("asset", "as_of", "n", "rates")
+    return training_window(common.newest_ticks(spark, root, table, LIVE_WINDOW)).select("asset", "as_of", "n", "rates")
 
 
-def window_summary(spark: SparkSession, root: str) -> DataFrame:
+def window_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Size (at most 60) and newest time of each asset's current window."""
     return (
-        common.ticks(spark, root)
+        common.newest_ticks(spark, root, table, LIVE_WINDOW)
         .groupBy("asset")
         .agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("as_of"))
         .select("asset", F.least(F.col("_n"), F.lit(LIVE_WINDOW)).cast("int").alias("n"), "as_of")
     )
 
 
-def high_low_view(spark: SparkSession, root: str) -> DataFrame:
+def high_low_view(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Daily and hourly statistics indexed by periods before now, for charting."""
-    ticks = common.ticks(spark, root)
-    daily = R.daily_stats(ticks).select(
+    daily = daily_stats(spark, root, table).select(
         F.lit("day").alias("grain"), "asset", "date", F.lit(None).cast("int").alias("hour"),
         "mean_rate", "max_rate", "min_rate",
     )
-    hourly = R.hourly_stats(ticks).select(
+    hourly = hourly_stats(spark, root, table).select(
         F.lit("hour").alias("grain"), "asset", "date", "hour", "mean_rate", "max_rate", "min_rate"
     )
     both = daily.unionByName(hourly)
@@ -274,10 +313,10 @@ def tick_gap_report(spark: SparkSession, root: str, min_gap_seconds: int = 300,
     )
 
 
-def latest_quote_per_asset(spark: SparkSession, root: str) -> DataFrame:
+def latest_quote_per_asset(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The newest USD tick of each asset (largest ts, then largest rate)."""
     newest = F.max(F.struct("ts", "rate", "seq")).alias("_t")
-    return common.ticks(spark, root).groupBy("asset").agg(newest).select("asset", "_t.ts", "_t.rate", "_t.seq")
+    return common.newest_ticks(spark, root, table, 1).groupBy("asset").agg(newest).select("asset", "_t.ts", "_t.rate", "_t.seq")
 
 
 def series_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +333,19 @@ def series_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish_batch_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, root: str) -> str:
+    """A new tick table of the records, for jobs that compute several views."""
+    path = os.path.join(run_dir(spark, "tick_table"), "ticks")
+    return TickTable(spark, path).replace(common.ticks(spark, root)).path
+
+
+def _batch_views(spark: SparkSession, root: str, table: str) -> dict[str, DataFrame]:
+    """The views of the nightly job, from a tick table."""
+    views = {"daily": daily_stats, "hourly": hourly_stats, "last_week": last_week_view, "last_day": last_day_view}
+    return {name: view(spark, root, table) for name, view in views.items()}
+
+
+def publish_batch_views(spark: SparkSession, root: str, out: str | None = None, table: str | None = None) -> DataFrame:
     """Publish the daily, hourly, last-week and last-day views; return a manifest.
 
     Each view is written whole into a new run folder and the run becomes
@@ -302,14 +353,7 @@ def publish_batch_views(spark: SparkSession, root: str, out: str | None = None)
     each view holds per asset, read from what was published.
     """
     out = out or run_dir(spark, "views")
-    ticks = common.staged(common.ticks(spark, root), "ticks")
-    views = {
-        "daily": R.daily_stats(ticks),
-        "hourly": R.hourly_stats(ticks),
-        "last_week": _recent_with_rolling_mean(ticks, WEEK_ROWS),
-        "last_day": _recent_with_rolling_mean(ticks, DAY_ROWS),
-    }
-    run_id = sinks.publish_views(spark, views, out)
+    run_id = sinks.publish_views(spark, _batch_views(spark, root, table or _stored(spark, root)), out)
     manifest = None
     for name in ["daily", "hourly", "last_week", "last_day"]:
         counts = (
@@ -337,23 +381,23 @@ def chart_lines(view: DataFrame, ts: Column, lines: dict[str, str]) -> DataFrame
     return view.groupBy("asset").agg(F.sort_array(F.collect_list(row)).alias("_rows")).select("asset", F.inline(F.array(*drawn)))
 
 
-def publish_chart_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def publish_chart_pages(spark: SparkSession, root: str, out: str | None = None, table: str | None = None) -> DataFrame:
     """Publish the ready-to-plot lines of every charting page, so that a web server only draws them.
 
     Each page is written whole into a new run folder, and the run becomes visible once all
     pages are written.  An asset's points are at most one per day, or the size of a view.
     """
     out = out or run_dir(spark, "chart_pages")
-    ticks = common.staged(common.ticks(spark, root), "ticks")
+    table = table or _stored(spark, root)
     day = F.col("date").cast("timestamp")
     statistics = {"mean": "mean_rate", "max": "max_rate", "min": "min_rate"}
     recent = {"rate": "rate", "rolling_mean": "rolling_mean"}
     pages = {
-        "daily": chart_lines(R.daily_stats(ticks), day, statistics),
-        "hourly": chart_lines(R.hourly_stats(ticks), F.timestamp_add("HOUR", F.col("hour"), day), statistics),
-        "last_day": chart_lines(_recent_with_rolling_mean(ticks, DAY_ROWS), F.col("ts"), recent),
-        "last_week": chart_lines(_recent_with_rolling_mean(ticks, WEEK_ROWS), F.col("ts"), recent),
-        "latest": chart_lines(latest_ticks(ticks), F.col("ts"), {"rate": "rate"}),
+        "daily": chart_lines(daily_stats(spark, root, table), day, statistics),
+        "hourly": chart_lines(hourly_stats(spark, root, table), F.timestamp_add("HOUR", F.col("hour"), day), statistics),
+        "last_day": chart_lines(last_day_view(spark, root, table), F.col("ts"), recent),
+        "last_week": chart_lines(last_week_view(spark, root, table), F.col("ts"), recent),
+        "latest": chart_lines(latest_ticks_view(spark, root, table), F.col("ts"), {"rate": "rate"}),
     }
     run_id = sinks.publish_views(spark, pages, out)
     read = [sinks.read_view(spark, out, page, run_id).select(F.lit(page).alias("page"), "asset", "line", "points") for page in pages]

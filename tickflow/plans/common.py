@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import ticks as T
 from ..session import run_dir
 from ..sources import tables
+from ..sources.tick_table import TickTable
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -38,6 +39,22 @@ def tick_records(spark: SparkSession, root: str, keep: list[str] | None = None)
     return T.tick_records(records(spark, root), keep=keep)
 
 
-def ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct USD ticks ``asset, ts, rate, seq``."""
+def ticks(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Distinct USD ticks ``asset, ts, rate, seq``: from the tick table at ``table``, or else decoded from the records."""
+    if table:
+        return TickTable(spark, table).ticks().select("asset", "ts", "rate", "seq")
     return T.usd_ticks(records(spark, root))
+
+
+def newest_ticks(spark: SparkSession, root: str, table: str | None, k: int, counted: str = "n_ticks") -> DataFrame:
+    """Ticks that include every asset's newest ``k``, or with ``n_hours`` those of its newest ``k`` hours.
+
+    From a tick table only the dates that can hold them are read.  A busy asset needs few
+    dates, so an asset's older rows in dates that only quieter assets need are dropped early.
+    """
+    if not table:
+        return ticks(spark, root)
+    stored = TickTable(spark, table)
+    days = staged(stored.days_holding_newest(k, counted), "newest-days")
+    rows = stored.ticks(r["date"] for r in days.select("date").distinct().collect())
+    return rows.join(days, ["asset", "date"], "left_semi").select("asset", "ts", "rate", "seq")

@@ -439,6 +439,17 @@ NORMALIZE_LATE_DATES = DECODED_RECORDS + """
 select asset, ts, rate, seq, cast(ts as date) as date from ticks where cast(ts as date) in (select date from touched)
 """
 
+INCREMENTAL_VIEW_REFRESH = DECODED_RECORDS + """
+, arrivals as (
+    select asset, ts, rate, min(arrived_at) <= timestamp '2025-04-14 01:00:00' as known from tick_records group by all
+)
+select asset, cast(ts as date) as date, count(*) filter (known) as n_before, count(*) as n_after,
+       avg(rate) filter (known) as mean_before, avg(rate) as mean_after,
+       max(rate) filter (known) as max_before, max(rate) as max_after,
+       min(rate) filter (known) as min_before, min(rate) as min_after
+from arrivals group by all having n_after > n_before
+"""
+
 STREAM_LATEST_WINDOW = LATEST_TICKS_VIEW
 
 STREAM_HOURLY_STATS = HOURLY_STATS_ALL

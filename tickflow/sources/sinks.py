@@ -1,4 +1,4 @@
-"""Writers for the tick table, rejects, tick logs and published views.
+"""Writers for rejects, tick logs and published views.
 
 Every writer is a distributed ``DataFrameWriter`` call; nothing is collected
 to the driver.
@@ -13,39 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
-
-TICK_COLUMNS = ["asset", "ts", "rate", "seq", "date", "month", "day", "hour"]
-
-
-def write_tick_table(ticks: DataFrame, path: str, dates_only: bool = False) -> None:
-    """Write the tick table partitioned by ``date``.
-
-    By default the whole table is replaced.  With ``dates_only`` only the date
-    partitions present in ``ticks`` are replaced (dynamic partition
-    overwrite) and every other date is left untouched.
-
-    Rows are range-partitioned on (date, asset, ts) first, so each task
-    writes a contiguous slice (about one file per task) instead of one file
-    per date it happens to hold; a busy date still spreads over several tasks.
-    """
-    writer = (
-        ticks.select(*TICK_COLUMNS)
-        .repartitionByRange("date", "asset", "ts")
-        .sortWithinPartitions("date", "asset", "ts", "rate")
-        .write.mode("overwrite")
-        .partitionBy("date")
-    )
-    if dates_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def read_tick_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tick table written by ``write_tick_table``, columns in table order."""
-    return spark.read.schema(schemas.TICK_TABLE).parquet(path).select(*TICK_COLUMNS)
-
-
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Replace the reject output (records that gave no tick, with payloads)."""
     rejects.write.mode("overwrite").parquet(path)
