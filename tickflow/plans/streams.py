@@ -53,51 +53,59 @@ def stream_latest_window(spark: SparkSession, root: str, max_files: int | None =
     """
     out, checkpoint = _paths(spark, "stream_latest_window", out)
     windows = S.window_updates(T.tick_records(_source(spark, root, max_files)), k)
-    sink = os.path.join(out, "windows")
-    S.run_to_end(windows, checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
-    return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"]))
+    sink = S.LatestRows(spark, os.path.join(out, "windows"), ["asset"], S.WINDOW_OUT)
+    S.run_to_end(windows, checkpoint, sink.write, output_mode="update")
+    return S.window_positions(sink.read())
 
 
-def _stream_stats(spark: SparkSession, root: str, out: str | None, name: str, hourly: bool,
-                  max_files: int | None = None, late_delay: str | None = None) -> DataFrame:
-    """Per asset and hour (or day): tick count, mean, high and low, kept current.
+HOURS = "asset string, date date, hour int, n_ticks bigint, sum_rate double, max_rate double, min_rate double"
 
-    Ticks are deduplicated across batches, then grouped by an event-time
-    window.  Without ``late_delay`` every late tick still counts and the state
-    keeps every tick key.  With it, a watermark that far behind the newest tick
-    time lets Spark drop state for closed windows, at the price of ignoring
-    ticks later than that.
+
+def _stream_hours(spark: SparkSession, root: str, name: str, out: str | None, max_files: int | None, late_delay: str | None) -> DataFrame:
+    """Count, sum, high and low per asset and hour, kept current while quotes stream in.
+
+    Distinct ticks are stored in folders by hour.  A batch reads those of its own hours, adds
+    the ticks they lack, and computes the figures of just these assets and hours again.  So
+    every late tick counts, however late, and the stream keeps no state.  With ``late_delay``,
+    ticks that much older than the newest one are ignored.
     """
     out, checkpoint = _paths(spark, name, out)
     ticks = T.tick_records(_source(spark, root, max_files)).select("asset", "ts", "rate")
     if late_delay:
-        ticks = ticks.withWatermark("ts", late_delay)
-    ticks = ticks.dropDuplicates(["asset", "ts", "rate"])
-    span = "1 hour" if hourly else "1 day"
-    stats = ticks.groupBy("asset", F.window("ts", span).alias("_w")).agg(
-        F.count(F.lit(1)).alias("n_ticks"),
-        F.avg("rate").alias("mean_rate"), F.max("rate").alias("max_rate"), F.min("rate").alias("min_rate"),
-    ).select(
-        "asset", F.to_date(F.col("_w.start")).alias("date"), F.hour(F.col("_w.start")).alias("hour"),
-        "n_ticks", "mean_rate", "max_rate", "min_rate",
-    )
-    keys = ["asset", "date", "hour"] if hourly else ["asset", "date"]
-    sink = os.path.join(out, "stats")
-    S.run_to_end(stats, checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
-    final = S.latest_per_key(_read_batches(spark, sink), keys)
-    return final.select(*keys, *(["n_ticks"] if hourly else []), "mean_rate", "max_rate", "min_rate")
+        ticks = ticks.withWatermark("ts", late_delay).dropDuplicates(["asset", "ts", "rate"])
+    store, sink = os.path.join(out, "ticks"), S.LatestRows(spark, os.path.join(out, "stats"), ["asset", "date", "hour"], HOURS)
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        batch = df.distinct().withColumn("hour", S.hour_of("ts")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            earlier = S.from_hours(df.sparkSession, store, S.hours_in(batch), "asset string, ts timestamp, rate double", batch_id)
+            new = batch.join(earlier, ["asset", "ts", "rate", "hour"], "left_anti")
+            touched = earlier.join(new.select("asset", "hour").distinct(), ["asset", "hour"], "left_semi")
+            every = touched.select("asset", "ts", "rate").distinct().unionByName(new.select("asset", "ts", "rate"))
+            figures = [F.count(F.lit(1)).alias("n_ticks"), F.sum("rate").alias("sum_rate"), F.max("rate").alias("max_rate"), F.min("rate").alias("min_rate")]
+            sink.write(T.with_calendar(every).groupBy("asset", "date", "hour").agg(*figures), batch_id)
+            S.add_to_hours(new, store, batch_id, "asset")
+        finally:
+            batch.unpersist()
+
+    S.run_to_end(ticks, checkpoint, per_batch)
+    return sink.read()
 
 
 def stream_hourly_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
                         late_delay: str | None = None) -> DataFrame:
     """Hourly mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_hourly_stats", True, max_files, late_delay)
+    hours = _stream_hours(spark, root, "stream_hourly_stats", out, max_files, late_delay)
+    mean = (F.col("sum_rate") / F.col("n_ticks")).alias("mean_rate")
+    return hours.select("asset", "date", "hour", "n_ticks", mean, "max_rate", "min_rate")
 
 
 def stream_daily_stats(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
                        late_delay: str | None = None) -> DataFrame:
     """Daily mean, high and low per asset kept current as quotes stream in, late ticks included."""
-    return _stream_stats(spark, root, out, "stream_daily_stats", False, max_files, late_delay)
+    hours = _stream_hours(spark, root, "stream_daily_stats", out, max_files, late_delay)
+    mean = (F.sum("sum_rate") / F.sum("n_ticks")).alias("mean_rate")
+    return hours.groupBy("asset", "date").agg(mean, F.max("max_rate").alias("max_rate"), F.min("min_rate").alias("min_rate"))
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -163,15 +171,24 @@ def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = N
     """Archive every record once as a JSON line, in folders by arrival year, month, day and hour.
 
     Each micro-batch writes text files under ``archive/batch_id=N/year=/month=/day=/hour=``
-    and a record index beside them; both are replaced on replay.
+    and beside them an index that tells each record's line by its digest; both are replaced
+    on replay.  Only a payload with line breaks inside, which a text file can't keep in one
+    line, is also held in the index.
     """
+    broken = F.col("line").rlike("[\\r\\n]")
 
     def write(records: DataFrame, out: str, batch_id: int) -> None:
         _write_archive(records, out, batch_id)
-        S.write_batch(archive_rows(records), os.path.join(out, "index"), batch_id)
+        entry = [F.md5("line").alias("digest"), F.when(broken, F.col("line")).alias("whole")]
+        S.write_batch(archive_rows(records).select("record_seq", *ARCHIVE_FOLDERS, *entry), os.path.join(out, "index"), batch_id)
 
     out = _once_each(spark, root, "stream_raw_archive", out, max_files, write)
-    return _read_batches(spark, os.path.join(out, "index")).select("record_seq", *ARCHIVE_FOLDERS, "line")
+    lines = spark.read.text(os.path.join(out, "archive")).withColumn("digest", F.md5("value"))
+    lines = lines.groupBy(*ARCHIVE_FOLDERS, "digest").agg(F.min("value").alias("value"))
+    index = _read_batches(spark, os.path.join(out, "index"))
+    return index.join(lines, [*ARCHIVE_FOLDERS, "digest"], "left").select(
+        "record_seq", *ARCHIVE_FOLDERS, F.coalesce("whole", "value").alias("line")
+    )
 
 
 def stream_fanout(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
@@ -238,10 +255,10 @@ def stream_replay_warmup(spark: SparkSession, root: str, max_files: int | None =
     out, checkpoint = _paths(spark, "stream_replay_warmup", out)
     _check_start(spark, os.path.join(out, "since"), since)
     recent = F.col("ts") >= F.lit(since).cast("timestamp")
-    sink = os.path.join(out, "windows")
+    sink = S.LatestRows(spark, os.path.join(out, "windows"), ["asset"], S.WINDOW_OUT)
     ticks = T.tick_records(_source(spark, root, max_files)).where(recent)
-    S.run_to_end(S.window_updates(ticks, k), checkpoint, lambda df, b: S.write_batch(df, sink, b), output_mode="update")
-    return S.window_positions(S.latest_per_key(_read_batches(spark, sink), ["asset"])).where(recent)
+    S.run_to_end(S.window_updates(ticks, k), checkpoint, sink.write, output_mode="update")
+    return S.window_positions(sink.read()).where(recent)
 
 
 CYCLE = "started string, records bigint, ticks bigint, rejects bigint, duration_ms bigint"
@@ -334,10 +351,9 @@ def stream_forecast_service(spark: SparkSession, root: str, max_files: int | Non
     """
     out = _once_each(spark, root, "stream_forecast_service", out, max_files, _write_ticks_and_rejects)
     ticks = S.batch_stream(spark, os.path.join(out, "ticks"), TICK, max_files)
-    projections = os.path.join(out, "projections")
-    S.run_to_end(forecast_updates(ticks, k), os.path.join(out, "_projections_checkpoint"),
-                 lambda df, b: S.write_batch(df, projections, b), output_mode="update")
-    final = S.latest_per_key(_read_batches(spark, projections), ["asset"])
+    sink = S.LatestRows(spark, os.path.join(out, "projections"), ["asset"], FORECAST_ROW)
+    S.run_to_end(forecast_updates(ticks, k), os.path.join(out, "_projections_checkpoint"), sink.write, output_mode="update")
+    final = sink.read()
     window = F.transform(F.arrays_zip("ts", "rate"), lambda p: F.struct(F.timestamp_micros(p["ts"]).alias("ts"), p["rate"].alias("rate")))
     return final.select(
         "asset", F.timestamp_micros("as_of").alias("as_of"), "n", "horizon", "length_scale", "alpha", "forecast",

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors.exceptions.base import SparkNoSuchElementException
 from pyspark.sql import SparkSession
 
 # Largest per-asset top-k used by the views (a "week" of minute ticks) plus
@@ -27,6 +28,9 @@ _SETTINGS = {
 }
 
 
+# Deals records to this many partitions before they are decoded; without it they are decoded as read.
+DECODE_PARTITIONS = "spark.tickflow.decodePartitions"
+
 _SHIPPED: set[str] = set()
 
 
@@ -65,6 +69,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def decode_partitions(spark: SparkSession) -> int | None:
+    """The number of partitions in which to decode records, if the session sets one."""
+    try:
+        return int(spark.conf.get(DECODE_PARTITIONS))
+    except SparkNoSuchElementException:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

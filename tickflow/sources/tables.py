@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..session import configure
+from ..session import configure, decode_partitions
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,20 +26,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer splits than cores.
-
-    Decoding JSON is the costliest step of the ingest jobs.  A large input
-    already arrives in many splits and is left alone; a small one stored as a
-    single row group would otherwise be decoded by one task.  With ``key`` (a
-    near-unique id) rows are hashed on it, which stays deterministic on retry
-    without the local sort a round-robin deal needs; otherwise rows are dealt
-    round-robin.
+    """Deal the rows of a scan over the partitions that ``spark.tickflow.decodePartitions`` asks for.
+
+    Decoding JSON is the costliest step of the ingest jobs, and a table stored as one large
+    row group would otherwise be decoded by one task.  Without the setting, which suits
+    tables of many files, nothing is moved.  With ``key`` (a near-unique id) rows are
+    hashed on it, which stays deterministic on retry without the local sort that a
+    round-robin deal needs.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df
+    partitions = decode_partitions(df.sparkSession)
+    if not partitions:
+        return df
+    return df.repartition(partitions, key) if key else df.repartition(partitions)
 
 
 def quote_records(spark: SparkSession, root: str) -> DataFrame:

@@ -11,17 +11,18 @@ resume after the last committed batch.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..session import configure
+from ..sources.tables import spread
 
 
 def _exact_glob(path: str) -> str:
@@ -31,26 +32,12 @@ def _exact_glob(path: str) -> str:
 
 
 def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of quote records from Parquet files at ``path`` (a file or a folder).
-
-    When the input present at start has fewer splits than the cluster has
-    cores (a few large files, or none yet), records are hashed on
-    ``record_seq`` so that decoding is spread over all cores; inputs of many
-    files are left as read.
-    """
+    """Stream of quote records from Parquet files at ``path`` (a file or a folder)."""
     configure(spark)
     reader = spark.readStream.schema(schemas.QUOTE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(_exact_glob(path))
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        splits = spark.read.schema(schemas.QUOTE_RECORDS).parquet(_exact_glob(path)).rdd.getNumPartitions()
-    except AnalysisException:
-        splits = 0
-    if splits < cores:
-        stream = stream.repartition(cores, "record_seq")
-    return stream
+    return spread(reader.parquet(_exact_glob(path)), "record_seq")
 
 
 def batch_folder(out: str, batch_id: int) -> str:
@@ -73,29 +60,52 @@ def batch_stream(spark: SparkSession, path: str, schema: str, max_files: int | N
     return reader.parquet(path)
 
 
-SEEN = "record_seq bigint, arrived_hour string, batch_id bigint"
+def hour_of(time: str) -> Column:
+    """The UTC clock hour that names a row's folder in an hourly store."""
+    return F.date_format(time, "yyyyMMddHH")
+
+
+def add_to_hours(rows: DataFrame, path: str, batch_id: int, order: str) -> None:
+    """Add a batch's rows to the folders of their ``hour``; a busy hour is written by several tasks."""
+    dealt = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartitionByRange("hour", order)
+    dealt.write.mode("append").partitionBy("hour").parquet(path)
+
+
+def from_hours(spark: SparkSession, path: str, hours: Iterable[str], schema: str, before: int) -> DataFrame:
+    """What batches ``before`` the given one added in these hours; the folders of other hours are not opened.
+
+    A batch that is run again adds its rows again, so readers count equal rows once.
+    """
+    full = f"{schema}, batch_id bigint, hour string"
+    folders = os.path.join(path, "hour={" + ",".join(sorted(hours)) + "}")
+    try:
+        found = spark.read.schema(full).option("basePath", path).parquet(folders)
+    except AnalysisException:  # none of these hours has a folder
+        found = spark.createDataFrame([], full)
+    return found.where(F.col("batch_id") < before).drop("batch_id")
+
+
+def hours_in(rows: DataFrame) -> list[str]:
+    return [r["hour"] for r in rows.select("hour").distinct().collect()]
 
 
 def unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """The batch's records that no earlier batch has handled, once each.
+    """The batch's records that no earlier batch has handled, once each, with their arrival ``hour``.
 
     Copies of a record share ``arrived_at``, so only the earlier records of the arrival
     hours in this batch are read, whatever order the records come in.  The batch then
     adds its own records under ``seen`` with ``mark_seen``.
     """
-    hour = F.date_format("arrived_at", "yyyyMMddHH")
-    once = batch.dropDuplicates(["record_seq"]).withColumn("arrived_hour", hour)
+    once = batch.dropDuplicates(["record_seq"]).withColumn("hour", hour_of("arrived_at"))
     if batch_id == 0:
         return once
-    hours = [r["arrived_hour"] for r in once.select("arrived_hour").distinct().collect()]
-    earlier = batch.sparkSession.read.schema(SEEN).parquet(seen)
-    earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrived_hour").isin(hours))
-    return once.join(earlier, ["record_seq", "arrived_hour"], "left_anti")
+    earlier = from_hours(batch.sparkSession, seen, hours_in(once), "record_seq bigint", batch_id)
+    return once.join(earlier, ["record_seq", "hour"], "left_anti")
 
 
 def mark_seen(records: DataFrame, seen: str, batch_id: int) -> None:
-    """Remember the batch's records, in a folder for each arrival hour."""
-    write_batch(records.select("record_seq", "arrived_hour").repartition("arrived_hour"), seen, batch_id, ["arrived_hour"])
+    """Remember the batch's records by arrival hour."""
+    add_to_hours(records.select("record_seq", "hour"), seen, batch_id, "record_seq")
 
 
 def run(
@@ -131,6 +141,64 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.join(newest, [*keys, "batch_id"], "left_semi")
 
 
+class LatestRows:
+    """The newest rows of every key that a stream has written.
+
+    Batches are written in blocks of ``every``.  The first batch of a block folds all
+    earlier ones into a snapshot of each key's newest rows, so readers open one snapshot and
+    one block, however long the stream has run.  A snapshot counts from when its ``done`` row is
+    written: after a stop before that, the previous snapshot and its block still hold everything,
+    and the batch that runs again makes the new one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, every: int = 50):
+        self.spark, self.path, self.keys, self.every = spark, path, keys, every
+        self.schema = f"{schema}, batch_id bigint"
+
+    def _snapshot(self, block: int, part: str) -> str:
+        return os.path.join(f"{self.path}_snapshots", f"block={block}", part)
+
+    def _read(self, path: str, base: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).option("basePath", base).parquet(path)
+        except AnalysisException:  # nothing written yet
+            return self.spark.createDataFrame([], self.schema)
+
+    def _begun(self, block: int) -> bool:
+        """Whether the block's snapshot is complete; the first block needs none."""
+        try:
+            return block == 0 or not self.spark.read.schema("id bigint").parquet(self._snapshot(block, "done")).isEmpty()
+        except AnalysisException:
+            return False
+
+    def newest_block(self) -> int:
+        """The last block begun, found by doubling and then halving a range of blocks."""
+        low, high = 0, 1
+        while self._begun(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._begun(middle) else (low, middle)
+        return low
+
+    def read(self, block: int | None = None) -> DataFrame:
+        block = self.newest_block() if block is None else block
+        own = os.path.join(self.path, f"block={block}")
+        rows = self._read(own, own)
+        if block:
+            folded = self._snapshot(block, "rows")
+            rows = rows.unionByName(self._read(folded, folded))
+        return latest_per_key(rows, self.keys)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the output of one micro-batch (idempotent on replay)."""
+        block = batch_id // self.every
+        if not self._begun(block):
+            self.read(block - 1).write.mode("overwrite").parquet(self._snapshot(block, "rows"))
+            self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._snapshot(block, "done"))
+        write_batch(rows, os.path.join(self.path, f"block={block}"), batch_id)
+
+
 WINDOW_STATE = "ts array<bigint>, rate array<double>"
 WINDOW_OUT = "asset string, ts array<bigint>, rate array<double>"
 
