@@ -116,6 +116,52 @@ def test_next_at_or_after_equals_brute_force(spark):
     assert_rows_match(spark_rows(got), want)
 
 
+def busy_hour(spark, n=4000):
+    """Made-up ticks, nearly all of them within one hour, some at one instant."""
+    rng = random.Random(9)
+    seconds = [rng.randint(0, 3599) for _ in range(n)] + [1800] * 50 + [rng.randint(-90_000, 90_000) for _ in range(60)]
+    rows = [("BIG" if i % 9 else "SMALL", T0 + dt.timedelta(seconds=s), float(i)) for i, s in enumerate(seconds)]
+    return spark.createDataFrame(rows, "asset string, ts timestamp, rate double")
+
+
+def test_no_block_of_a_busy_hour_is_too_large(spark):
+    ticks = busy_hour(spark)
+    time = F.unix_micros("ts")
+    blocks = W.cut_by_rows(ticks, ["asset"], time, W.DAY_MICROS, 100).select("asset", "_b", time.alias("t")).toPandas()
+    sizes = blocks.groupby(["asset", "_b"]).size()
+    assert len(blocks) == ticks.count() and sizes.max() <= 150
+    for _, own in blocks.sort_values("t").groupby("asset"):
+        assert own["_b"].is_monotonic_increasing and own.groupby("t")["_b"].nunique().max() == 1
+
+
+@pytest.mark.parametrize("at", ["first", "last"])
+def test_cuts_end_when_one_instant_holds_most_rows(spark, at):
+    seconds = [0 if at == "first" else 900] * 500 + list(range(900))
+    rows = [("A", T0 + dt.timedelta(seconds=s), float(i)) for i, s in enumerate(seconds)]
+    ticks = spark.createDataFrame(rows, "asset string, ts timestamp, rate double")
+    blocks = W.cut_by_rows(ticks, ["asset"], F.unix_micros("ts"), W.DAY_MICROS, 50).groupBy("_b").agg(F.count_distinct("ts").alias("times"), F.count("ts").alias("n"))
+    assert all(r["n"] <= 75 or r["times"] == 1 for r in blocks.collect())
+
+
+def test_busy_hours_give_the_same_answers_in_small_blocks(spark):
+    ticks = busy_hour(spark)
+    reach = 5 * 60 * 1_000_000
+
+    def columns(w):
+        return {"mean": F.avg("rate").over(w), "n": F.count(F.lit(1)).over(w)}
+
+    whole, cut = (W.rolling_time(ticks, ["asset"], "ts", reach, columns, block_rows=rows) for rows in (10**9, 100))
+    assert_rows_match(spark_rows(cut), spark_rows(whole))
+    probes = ticks.select("asset", (F.col("ts") + F.expr("interval 7 seconds")).alias("target"))
+    whole, cut = (W.next_at_or_after(probes, ticks, ["asset"], "target", "ts", "rate", block_rows=rows) for rows in (10**9, 100))
+    assert_rows_match(spark_rows(cut), spark_rows(whole))
+    whole, cut = (W.totals_until(probes, ticks, ["asset"], "target", "ts", "rate", block_rows=rows) for rows in (10**9, 100))
+    assert_rows_match(spark_rows(cut), spark_rows(whole))
+    order = ["ts", "rate"]
+    whole, cut = (W.with_position(ticks, ["asset"], order, chunk_rows=rows) for rows in (10**9, 100))
+    assert_rows_match(spark_rows(cut.select(*ticks.columns, W.POS)), spark_rows(whole.select(*ticks.columns, W.POS)))
+
+
 def test_newest_rows_is_partial_top_k(spark):
     ticks = make_ticks(spark)
     plan = W.newest_rows(ticks, 60, ["asset"], ["ts", "rate"])._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,9 @@ whole job, so the operators here split each asset's sequence into blocks:
   grouped pandas function then runs per ``(key, block)`` and keeps the rows
   that live in that block.  Only ``(preceding + following) / block_rows`` of
   the rows are copied.
-* ``time_blocks`` does the same for frames measured in elapsed time.
+* ``rolling_time`` does the same for frames measured in elapsed time, and the as-of
+  joins scan such time blocks one by one.  ``cut_by_rows`` makes the time blocks: a block with
+  too many rows is cut at times that share them out, so a very busy hour spreads over tasks.
 
 With one block per key the results equal the plain window; tests check that
 small blocks agree with it too.
@@ -36,8 +38,28 @@ DEFAULT_BLOCK_ROWS = 250_000
 DAY_MICROS = 86_400 * 1_000_000
 
 
-def _chunk_of(ts: str) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / DAY_MICROS)
+def _micros(ts: str) -> Column:
+    return F.unix_micros(F.col(ts))
+
+
+def cut_by_rows(rows: DataFrame, keys: list[str], time: Column, length: int, block_rows: int, name: str = "_b") -> DataFrame:
+    """Add a number that rises with ``time`` and is shared by at most about ``block_rows`` rows of a key.
+
+    Blocks cover ``length`` units of time.  Those with more rows are cut where the time reaches
+    each sixty-fourth of their rows, again and again until they fit.  Rows of one time stay
+    together.  ``rows`` is read several times, so it should be stored.
+    """
+    shares = [i / 64 for i in range(1, 64)]
+    rows = rows.withColumn(name, F.floor(time / length))
+    while True:
+        sizes = rows.groupBy(*keys, name).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_lo"), F.max(time).alias("_hi"))
+        full = sizes.where((F.col("_n") > block_rows) & (F.col("_lo") < F.col("_hi"))).select(*keys, name).checkpoint()
+        if full.isEmpty():
+            return rows
+        times = F.array_union(F.array(F.min(time)), F.percentile_approx(time, shares, 10_000))
+        cuts = rows.join(full, [*keys, name]).groupBy(*keys, name).agg(times.alias("_cuts"))
+        cut = F.when(F.col("_cuts").isNotNull(), F.size(F.filter("_cuts", lambda cut: cut < time))).otherwise(0)
+        rows = rows.join(cuts, [*keys, name], "left").withColumn(name, F.col(name) * 128 + cut).drop("_cuts")
 
 
 def with_position(
@@ -47,20 +69,23 @@ def with_position(
     chunk: Column | None = None,
     with_count: bool = False,
     materialize: bool = True,
+    chunk_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row within its key, in ``order``.
 
     ``chunk`` must not decrease along ``order`` (default: the UTC day of the
-    first order column).  With ``with_count`` the key's row count is added as
+    first order column, cut further where it has more than ``chunk_rows`` rows).  With ``with_count`` the key's row count is added as
     ``_n_rows``.  The input is read twice (counts and rows), so by default it
     is first checkpointed to the shared checkpoint folder: upstream work such
     as decoding runs once, and the lineage is cut for recovery.
     """
-    chunk = chunk if chunk is not None else _chunk_of(order[0])
+    ensure_checkpoint_dir(df.sparkSession)
     if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint()
-    d = df.withColumn("_chunk", chunk)
+    if chunk is None:
+        d = cut_by_rows(df, keys, _micros(order[0]), DAY_MICROS, chunk_rows, "_chunk")
+    else:
+        d = df.withColumn("_chunk", chunk)
     counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_cn"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cn").over(before), F.lit(0)))
@@ -112,18 +137,6 @@ def rolling_rows(
     return out if keep_position else out.drop(POS)
 
 
-def time_blocks(df: DataFrame, ts: str, reach_micros: int, block_micros: int) -> DataFrame:
-    """Copy each row into every time block whose rows look back ``reach_micros`` to it."""
-    t = F.unix_micros(F.col(ts))
-    lo = F.floor(t / block_micros)
-    hi = F.floor((t + reach_micros - 1) / block_micros)
-    return (
-        df.withColumn("_t", t)
-        .withColumn(BLOCK, F.explode(F.sequence(lo, hi)))
-        .withColumn("_home", F.floor(F.col("_t") / block_micros) == F.col(BLOCK))
-    )
-
-
 def rolling_time(
     df: DataFrame,
     keys: list[str],
@@ -131,15 +144,24 @@ def rolling_time(
     reach_micros: int,
     columns: Callable[[Window], dict[str, Column]],
     block_micros: int = DAY_MICROS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Window columns over ``(ts - reach, ts]`` computed per time block.
 
     ``columns(w)`` gets ``w`` ordered by ``_t`` (the time in microseconds)
-    with the range frame already set.
+    with the range frame already set.  Each row is copied into the later blocks whose frames
+    reach back to it, so a task holds a block and the frame before its first row.
     """
-    blocked = time_blocks(df, ts, reach_micros, block_micros)
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = cut_by_rows(df.withColumn("_t", _micros(ts)).checkpoint(), keys, F.col("_t"), block_micros, block_rows)
+    starts = rows.groupBy(*keys, "_b").agg(F.min("_t").alias("_lo"))
+    following = Window.partitionBy(*keys).orderBy("_lo").rangeBetween(1, block_micros + reach_micros)
+    later = starts.withColumn("_later", F.collect_list(F.struct("_lo", "_b")).over(following)).drop("_lo")
+    reached = F.filter("_later", lambda block: block["_lo"] < F.col("_t") + reach_micros)
+    copies = F.concat(F.array("_b"), F.transform(reached, lambda block: block["_b"]))
+    blocked = rows.join(later, [*keys, "_b"]).withColumn(BLOCK, F.explode(copies))
     w = Window.partitionBy(*keys, BLOCK).orderBy("_t").rangeBetween(-(reach_micros - 1), 0)
-    return blocked.withColumns(columns(w)).where(F.col("_home")).drop(BLOCK, "_home", "_t")
+    return blocked.withColumns(columns(w)).where(F.col(BLOCK) == F.col("_b")).drop(BLOCK, "_b", "_later", "_t")
 
 
 def newest_rows(df: DataFrame, k: int, keys: list[str], order: list[str], rank: str | None = None) -> DataFrame:
@@ -162,42 +184,25 @@ def next_at_or_after(
     right_time: str,
     value: str,
     bucket_micros: int = 3_600 * 1_000_000,
-    materialize: bool = True,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """As-of join: for each left row, the earliest right row at or after ``left_time``.
 
     Among right rows at that time the smallest ``value`` wins.  Adds
     ``match_time`` and ``match_value`` (null when no right row follows).
-    Left rows are matched inside their time bucket by a forward scan over the
+    Left rows are matched inside their time block by a forward scan over the
     merged, time-ordered rows; rows with no match there take the first right
-    row of the next non-empty bucket, found on a table of one row per bucket.
-    Work per task is bounded by a bucket, never by a whole key.  Both the
-    right rows and the scanned left rows are read twice, so by default they
-    are checkpointed once to the shared checkpoint folder.
+    row of the next block that has one, found on a table of one row per block.
+    Work per task is bounded by a block, never by a whole key.  The merged and the scanned
+    rows are read twice, so they are stored once in the shared checkpoint folder.
     """
-    if materialize:
-        ensure_checkpoint_dir(right.sparkSession)
-        right = right.checkpoint()
-    lt = F.unix_micros(F.col(left_time))
-    rt = F.unix_micros(F.col(right_time))
-    lcols = left.columns
-    lrows = left.select(
-        *keys,
-        F.floor(lt / bucket_micros).alias("_b"),
-        lt.alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.struct(*lcols).alias("_left"),
-        F.lit(None).cast(f"struct<t: bigint, v: double>").alias("_match"),
-    )
-    rrows = right.select(
-        *keys,
-        F.floor(rt / bucket_micros).alias("_b"),
-        rt.alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast(lrows.schema["_left"].dataType).alias("_left"),
-        F.struct(rt.alias("t"), F.col(value).cast("double").alias("v")).alias("_match"),
-    )
-    merged = lrows.unionByName(rrows)
+    match = "struct<t: bigint, v: double>"
+    lefts = left.select(*keys, _micros(left_time).alias("_t"), F.lit(1).alias("_kind"), F.struct(*left.columns).alias("_left"))
+    found = F.struct(_micros(right_time).alias("t"), F.col(value).cast("double").alias("v"))
+    rights = right.select(*keys, _micros(right_time).alias("_t"), F.lit(0).alias("_kind"), found.alias("_match"))
+    ensure_checkpoint_dir(left.sparkSession)
+    merged = lefts.unionByName(rights, allowMissingColumns=True).checkpoint()
+    merged = cut_by_rows(merged, keys, F.col("_t"), bucket_micros, block_rows)
     # Newest first; at equal times right rows precede left ones, and the
     # smallest value is seen last, so a running last() picks it.
     w = (
@@ -206,17 +211,13 @@ def next_at_or_after(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     scanned = merged.withColumn("_found", F.last("_match", ignorenulls=True).over(w))
-    lefts = scanned.where(F.col("_kind") == 1).select(*keys, "_b", "_left", "_found")
-    if materialize:
-        lefts = lefts.checkpoint()
+    lefts = scanned.where(F.col("_kind") == 1).select(*keys, "_b", "_left", "_found").checkpoint()
 
-    # First right row of each later non-empty bucket, for left rows unmatched in theirs.
-    first_in_bucket = right.select(*keys, F.floor(rt / bucket_micros).alias("_b"), rt.alias("_t"), F.col(value).cast("double").alias("_v")).groupBy(
-        *keys, "_b"
-    ).agg(F.min(F.struct(F.col("_t").alias("t"), F.col("_v").alias("v"))).alias("_match"))
+    # First right row of each later block that has one, for left rows unmatched in theirs.
+    first = merged.where(F.col("_kind") == 0).groupBy(*keys, "_b").agg(F.min("_match").alias("_match"))
     pending = lefts.where(F.col("_found").isNull()).select(*keys, "_b").distinct()
-    bucket_rows = pending.select(*keys, "_b", F.lit(0).alias("_kind"), F.lit(None).cast("struct<t: bigint, v: double>").alias("_match")).unionByName(
-        first_in_bucket.select(*keys, "_b", F.lit(1).alias("_kind"), "_match")
+    blocks = pending.select(*keys, "_b", F.lit(0).alias("_kind"), F.lit(None).cast(match).alias("_match")).unionByName(
+        first.select(*keys, "_b", F.lit(1).alias("_kind"), "_match")
     )
     wb = (
         Window.partitionBy(*keys)
@@ -224,7 +225,7 @@ def next_at_or_after(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carry = (
-        bucket_rows.withColumn("_next", F.last("_match", ignorenulls=True).over(wb))
+        blocks.withColumn("_next", F.last("_match", ignorenulls=True).over(wb))
         .where(F.col("_kind") == 0)
         .select(*keys, "_b", "_next")
     )
@@ -245,18 +246,20 @@ def totals_until(
     right_time: str,
     value: str,
     bucket_micros: int = 3_600 * 1_000_000,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """For each left row, how many right rows came at or before its time, and their largest ``value``.
 
-    Adds ``total`` and ``newest``.  Rows are scanned within time buckets; what came in
-    earlier buckets is added from a table of one row per bucket.  Work per task is
-    bounded by a bucket, never by a whole key.
+    Adds ``total`` and ``newest``.  Rows are scanned within time blocks; what came in
+    earlier blocks is added from a table of one row per block.  Work per task is
+    bounded by a block, never by a whole key.
     """
     at = F.struct(*left.columns)
     lefts = left.select(*keys, F.unix_micros(left_time).alias("_t"), F.lit(1).alias("_kind"), at.alias("_left"))
     rights = right.select(*keys, F.unix_micros(right_time).alias("_t"), F.lit(0).alias("_kind"), F.col(value).alias("_value"))
     ensure_checkpoint_dir(left.sparkSession)
-    merged = lefts.unionByName(rights, allowMissingColumns=True).withColumn("_b", F.floor(F.col("_t") / bucket_micros)).checkpoint()
+    merged = lefts.unionByName(rights, allowMissingColumns=True).checkpoint()
+    merged = cut_by_rows(merged, keys, F.col("_t"), bucket_micros, block_rows)
 
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = merged.groupBy(*keys, "_b").agg(F.count_if(F.col("_kind") == 0).alias("_rows"), F.max("_value").alias("_top"))
