@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,6 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import gp
 from ..functions.quotes import payload_text
@@ -313,31 +312,31 @@ FORECAST_ROW = (
 )
 
 
-def forecast_updates(ticks: DataFrame, k: int = LIVE_WINDOW, noise: float = 0.01, min_ticks: int = 3) -> DataFrame:
-    """Per asset with new rows: its newest ``k`` distinct ticks and tuned projections.
+def tuned_projections(windows: DataFrame, noise: float = 0.01, min_ticks: int = 3, finest: float = 1 / 128) -> DataFrame:
+    """Each window with the projections of the kernel tuned on it, one row per horizon.
 
-    Window and projections come out of the same state update, so the
-    published window is always the one the projections used.
+    Windows of equal size are tuned together, so those that meet at the same kernel setting
+    share its matrix factors.
     """
 
-    def update(key, chunks, state: GroupState):
-        ts, rate = S.merge_window(state, chunks, k)
-        state.update((ts, rate))
-        n = len(ts)
-        if n < min_ticks:
-            return
-        values = np.array(rate[::-1], dtype=float)
-        ls, al, _ = gp.tune(values, noise)
-        w = gp.weights_at(np.arange(n, dtype=float), np.array([n - 1 + h for h in HORIZONS], dtype=float), ls, al, noise)
-        fc = gp.forecast(values[None, :], w)[0]
-        yield pd.DataFrame({
-            "asset": key[0], "as_of": ts[0], "n": n, "horizon": list(HORIZONS), "length_scale": ls,
-            "alpha": al, "forecast": fc, "ts": [ts] * len(HORIZONS), "rate": [rate] * len(HORIZONS),
-        })
-
-    return S.partial_newest(ticks, k).groupBy("asset").applyInPandasWithState(
-        update, FORECAST_ROW, S.WINDOW_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for n, own in batch.groupby(batch["rate"].map(len)):
+                values = np.stack(own["rate"])[:, ::-1].astype(float)
+                settings, at = np.unique(10.0 ** gp.tune_many(values, noise, finest), axis=0, return_inverse=True)
+                targets = np.array([n - 1 + h for h in HORIZONS], dtype=float)
+                for number, (length_scale, alpha) in enumerate(settings):
+                    rows = at.ravel() == number
+                    weights = gp.weights_at(np.arange(n, dtype=float), targets, length_scale, alpha, noise)
+                    found = own[rows].assign(n=n, length_scale=length_scale, alpha=alpha, horizon=[list(HORIZONS)] * rows.sum())
+                    found["as_of"] = found["ts"].map(lambda ts: ts[0])
+                    found["forecast"] = list(gp.forecast(values[rows], weights))
+                    yield found.explode(["horizon", "forecast"])[[c.split()[0] for c in FORECAST_ROW.split(", ")]]
+
+    # Tuning is heavy for its few bytes, so the windows are dealt to all cores.
+    spark = windows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return windows.where(F.size("rate") >= min_ticks).repartition(tasks, "asset").mapInPandas(project, FORECAST_ROW)
 
 
 def stream_forecast_service(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None, k: int = LIVE_WINDOW) -> DataFrame:
@@ -345,14 +344,15 @@ def stream_forecast_service(spark: SparkSession, root: str, max_files: int | Non
 
     The quote stream is decoded once, into ticks and rejects.  A second stream
     follows the ticks; a batch written again changes nothing, since windows hold
-    distinct ticks.  Each micro-batch writes the updated assets' windows and projections
-    together under its batch id; assets without new records keep their last
-    result, so the final answer is each asset's newest batch.
+    distinct ticks.  The state holds only the windows.  Each micro-batch tunes its updated
+    windows together and writes them with their projections under its batch id; assets without
+    new records keep their last result, so the final answer is each asset's newest batch.
     """
     out = _once_each(spark, root, "stream_forecast_service", out, max_files, _write_ticks_and_rejects)
     ticks = S.batch_stream(spark, os.path.join(out, "ticks"), TICK, max_files)
     sink = S.LatestRows(spark, os.path.join(out, "projections"), ["asset"], FORECAST_ROW)
-    S.run_to_end(forecast_updates(ticks, k), os.path.join(out, "_projections_checkpoint"), sink.write, output_mode="update")
+    S.run_to_end(S.window_updates(ticks, k), os.path.join(out, "_projections_checkpoint"),
+                 lambda windows, batch_id: sink.write(tuned_projections(windows), batch_id), output_mode="update")
     final = sink.read()
     window = F.transform(F.arrays_zip("ts", "rate"), lambda p: F.struct(F.timestamp_micros(p["ts"]).alias("ts"), p["rate"].alias("rate")))
     return final.select(
