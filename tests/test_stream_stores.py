@@ -1,4 +1,4 @@
-"""What streams keep outside their state: hourly folders of seen rows, and snapshots of the newest rows."""
+"""What streams keep outside their state: folders of seen rows by hour or day, and snapshots of the newest rows."""
 
 import os
 import re
@@ -25,8 +25,8 @@ def test_a_batch_opens_only_the_folders_of_its_own_hours(spark, scratch_dir):
     batch = records(spark, [(3, 3), (200, 3), (4, 4), (4, 4), (300, 22)])
     new = S.unseen(batch, seen, 1)
     assert sorted(r["record_seq"] for r in new.collect()) == [200, 300]
-    opened = S.from_hours(spark, seen, S.hours_in(new), "record_seq bigint", 1)
-    assert set(re.findall(r"hour=(\d+)", " ".join(opened.inputFiles()))) == {"2025030103"}
+    opened = S.earlier_in_periods(new, seen, "record_seq bigint", 1)
+    assert set(re.findall(r"period=(\d+)", " ".join(opened.inputFiles()))) == {"2025030103"}
     S.mark_seen(new, seen, 1)
     # Run again after a failure, the batch finds the same records as new.
     assert sorted(r["record_seq"] for r in S.unseen(batch, seen, 1).collect()) == [200, 300]
@@ -36,11 +36,11 @@ def test_a_batch_opens_only_the_folders_of_its_own_hours(spark, scratch_dir):
 def test_a_busy_hour_is_written_by_several_tasks(spark, scratch_dir):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with partitions of full size
     try:
-        busy = records(spark, [(i, 5) for i in range(5000)]).withColumn("hour", S.hour_of("arrived_at"))
+        busy = records(spark, [(i, 5) for i in range(5000)]).withColumn("period", F.lit("2025030105"))
         S.mark_seen(busy, scratch_dir, 0)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(S.from_hours(spark, scratch_dir, ["2025030105"], "record_seq bigint", 1).inputFiles()) == 8
+    assert len(S.earlier_in_periods(busy, scratch_dir, "record_seq bigint", 1).inputFiles()) == 8
 
 
 def newest(spark, path):

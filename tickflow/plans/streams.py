@@ -63,8 +63,8 @@ HOURS = "asset string, date date, hour int, n_ticks bigint, sum_rate double, max
 def _stream_hours(spark: SparkSession, root: str, name: str, out: str | None, max_files: int | None, late_delay: str | None) -> DataFrame:
     """Count, sum, high and low per asset and hour, kept current while quotes stream in.
 
-    Distinct ticks are stored in folders by hour.  A batch reads those of its own hours, adds
-    the ticks they lack, and computes the figures of just these assets and hours again.  So
+    Distinct ticks are stored in folders by day.  A batch reads those of its own days, adds the
+    ticks they lack, and computes the figures of just these assets and hours again.  So
     every late tick counts, however late, and the stream keeps no state.  With ``late_delay``,
     ticks that much older than the newest one are ignored.
     """
@@ -75,15 +75,16 @@ def _stream_hours(spark: SparkSession, root: str, name: str, out: str | None, ma
     store, sink = os.path.join(out, "ticks"), S.LatestRows(spark, os.path.join(out, "stats"), ["asset", "date", "hour"], HOURS)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        batch = df.distinct().withColumn("hour", S.hour_of("ts")).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = df.distinct().withColumn("period", F.date_format("ts", S.DAY)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = S.from_hours(df.sparkSession, store, S.hours_in(batch), "asset string, ts timestamp, rate double", batch_id)
-            new = batch.join(earlier, ["asset", "ts", "rate", "hour"], "left_anti")
-            touched = earlier.join(new.select("asset", "hour").distinct(), ["asset", "hour"], "left_semi")
-            every = touched.select("asset", "ts", "rate").distinct().unionByName(new.select("asset", "ts", "rate"))
+            earlier = S.earlier_in_periods(batch, store, "asset string, ts timestamp, rate double", batch_id).distinct()
+            new = batch.join(earlier, ["asset", "ts", "rate", "period"], "left_anti")
+            hour, columns = F.date_trunc("hour", "ts").alias("hour"), ["asset", "ts", "rate"]
+            touched = earlier.select(*columns, hour).join(new.select("asset", hour).distinct(), ["asset", "hour"], "left_semi")
+            every = T.with_calendar(touched.select(*columns).unionByName(new.select(*columns)))
             figures = [F.count(F.lit(1)).alias("n_ticks"), F.sum("rate").alias("sum_rate"), F.max("rate").alias("max_rate"), F.min("rate").alias("min_rate")]
-            sink.write(T.with_calendar(every).groupBy("asset", "date", "hour").agg(*figures), batch_id)
-            S.add_to_hours(new, store, batch_id, "asset")
+            sink.write(every.groupBy("asset", "date", "hour").agg(*figures), batch_id)
+            S.add_by_period(new, store, batch_id, "asset")
         finally:
             batch.unpersist()
 

@@ -60,52 +60,46 @@ def batch_stream(spark: SparkSession, path: str, schema: str, max_files: int | N
     return reader.parquet(path)
 
 
-def hour_of(time: str) -> Column:
-    """The UTC clock hour that names a row's folder in an hourly store."""
-    return F.date_format(time, "yyyyMMddHH")
+HOUR, DAY = "yyyyMMddHH", "yyyyMMdd"
 
 
-def add_to_hours(rows: DataFrame, path: str, batch_id: int, order: str) -> None:
-    """Add a batch's rows to the folders of their ``hour``; a busy hour is written by several tasks."""
-    dealt = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartitionByRange("hour", order)
-    dealt.write.mode("append").partitionBy("hour").parquet(path)
+def add_by_period(rows: DataFrame, path: str, batch_id: int, order: str) -> None:
+    """Add a batch's rows to the folders of their ``period``; a busy period is written by several tasks."""
+    dealt = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartitionByRange("period", order)
+    dealt.write.mode("append").partitionBy("period").parquet(path)
 
 
-def from_hours(spark: SparkSession, path: str, hours: Iterable[str], schema: str, before: int) -> DataFrame:
-    """What batches ``before`` the given one added in these hours; the folders of other hours are not opened.
+def earlier_in_periods(rows: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What earlier batches added in the periods of these rows; the folders of other periods are not opened.
 
     A batch that is run again adds its rows again, so readers count equal rows once.
     """
-    full = f"{schema}, batch_id bigint, hour string"
-    folders = os.path.join(path, "hour={" + ",".join(sorted(hours)) + "}")
+    full = f"{schema}, batch_id bigint, period string"
+    periods = sorted(r["period"] for r in rows.select("period").distinct().collect()) if batch_id else []
+    folders = os.path.join(path, "period={" + ",".join(periods) + "}")
     try:
-        found = spark.read.schema(full).option("basePath", path).parquet(folders)
-    except AnalysisException:  # none of these hours has a folder
-        found = spark.createDataFrame([], full)
-    return found.where(F.col("batch_id") < before).drop("batch_id")
-
-
-def hours_in(rows: DataFrame) -> list[str]:
-    return [r["hour"] for r in rows.select("hour").distinct().collect()]
+        found = rows.sparkSession.read.schema(full).option("basePath", path).parquet(folders)
+    except AnalysisException:  # none of these periods has a folder
+        found = rows.sparkSession.createDataFrame([], full)
+    return found.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """The batch's records that no earlier batch has handled, once each, with their arrival ``hour``.
+    """The batch's records that no earlier batch has handled, once each, with their arrival hour as ``period``.
 
     Copies of a record share ``arrived_at``, so only the earlier records of the arrival
     hours in this batch are read, whatever order the records come in.  The batch then
     adds its own records under ``seen`` with ``mark_seen``.
     """
-    once = batch.dropDuplicates(["record_seq"]).withColumn("hour", hour_of("arrived_at"))
+    once = batch.dropDuplicates(["record_seq"]).withColumn("period", F.date_format("arrived_at", HOUR))
     if batch_id == 0:
         return once
-    earlier = from_hours(batch.sparkSession, seen, hours_in(once), "record_seq bigint", batch_id)
-    return once.join(earlier, ["record_seq", "hour"], "left_anti")
+    return once.join(earlier_in_periods(once, seen, "record_seq bigint", batch_id), ["record_seq", "period"], "left_anti")
 
 
 def mark_seen(records: DataFrame, seen: str, batch_id: int) -> None:
     """Remember the batch's records by arrival hour."""
-    add_to_hours(records.select("record_seq", "hour"), seen, batch_id, "record_seq")
+    add_by_period(records.select("record_seq", "period"), seen, batch_id, "record_seq")
 
 
 def run(
