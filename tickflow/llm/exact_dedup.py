@@ -1,10 +1,13 @@
-"""Exact deduplication by grouping, with an extendible-hash index of the results on shared files.
+"""Exact deduplication with an extendible-hash index on shared files.
 
-A text's 64-bit hash is its key, and a bucket owns a range of keys.  The
-directory starts with one bucket and doubles while a bucket holds more distinct
-texts than fit one task.  The index files hold one entry per distinct text, in
-bucket order.  A grouping by key and text finds the copies before the entries are
-dealt to their buckets, so bytes decide, not hashes.
+A text's 64-bit hash is its key, and a bucket owns a range of keys.  The directory starts
+with 32 buckets and doubles while a bucket holds more distinct texts than fit one task.
+Every row goes to the task that owns its bucket.  There the texts of one key form a chain
+and are compared byte by byte, so two texts with one hash stay apart.  The task writes one
+entry for each distinct text, and the index files hold the entries in bucket order.
+
+A text with very many copies would fill its bucket's task.  Such keys are known from the
+counts, and their rows are merged where they are read.
 
 Defined results: null counts as the empty text.  Of equal texts the row with the
 largest id stays; null ids come last.  Repeated rows (same id, same text) count
@@ -17,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import read_documents, saved, whole_text
+from tickflow.llm.common import broadcast_if_small, read_documents, saved, whole_text
 from tickflow.session import run_dir
 
-MAX_DEPTH = 16
+FIRST_DEPTH, MAX_DEPTH = 5, 20
 
 
 def split_buckets(cells: dict[int, int], depth: int, capacity: int) -> list[tuple[int, int]]:
@@ -47,66 +50,66 @@ def slot_of(key: str, depth: int) -> Column:
 def build_directory(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """The directory (slot, bucket) for a table of distinct ``key`` values, and its depth.
 
-    It has at most ``2 ** MAX_DEPTH`` slots, so it can be sent to every task.
+    It has at most ``2 ** MAX_DEPTH`` slots, so it can be sent to every task.  Beyond
+    ``capacity`` texts for each of them, the buckets grow with the table.
     """
-    cells = {r["slot"]: r["count"] for r in keys.groupBy(slot_of("key", MAX_DEPTH).alias("slot")).count().collect()}
-    depth, total = 0, sum(cells.values())
+    total, depth = keys.count(), FIRST_DEPTH
     while depth < MAX_DEPTH and total > capacity << max(0, depth - 2):
         depth += 1
-    folded: dict[int, int] = {}
-    for slot, n in cells.items():
-        folded[slot >> (MAX_DEPTH - depth)] = folded.get(slot >> (MAX_DEPTH - depth), 0) + n
-    slots = split_buckets(folded, depth, capacity)
+    cells = {r["slot"]: r["count"] for r in keys.groupBy(slot_of("key", depth).alias("slot")).count().collect()}
+    first = 1 << (depth - FIRST_DEPTH)
+    slots = []
+    for start in range(0, 1 << depth, first):
+        own = {slot - start: cells[slot] for slot in range(start, start + first) if slot in cells}
+        slots += [(start + slot, start + bucket) for slot, bucket in split_buckets(own, depth - FIRST_DEPTH, capacity)]
     return keys.sparkSession.createDataFrame(slots, "slot long, bucket long"), depth
 
 
-def write_index(docs: DataFrame, text_column: str, keys: DataFrame, capacity: int, kept: list[Column], columns: list[str | Column]) -> DataFrame:
+def write_index(rows: DataFrame, counts: DataFrame, capacity: int, many: int = 1000) -> DataFrame:
     """Write one entry per distinct text to shared files and return the entries.
 
-    Copies are first merged where they are read, so a text that makes up a third of all
-    rows sends one row per task.  ``kept`` aggregates the rows of a text, and ``columns``
-    are taken from the result.  Each bucket is written by the task that owns it.
+    ``rows`` has key, text, id and row (what to keep of it), and ``counts`` the number of rows for
+    each key.  An entry has the row with the largest id, and ``n``, the number of rows.  Keys
+    with more than ``many`` rows are merged before they are sent to their bucket.
     """
-    spark = docs.sparkSession
-    directory, depth = build_directory(keys, capacity)
-    text = whole_text(text_column)
-    entries = docs.groupBy(F.xxhash64(text).alias("key"), text.alias("text")).agg(*kept)
+    spark = rows.sparkSession
+    directory, depth = build_directory(counts, capacity)
+
+    def merged(same: DataFrame, *keys: str) -> DataFrame:
+        return same.groupBy(*keys, "key", "text").agg(F.max_by("row", F.struct("id")).alias("row"), F.max("id").alias("id"), F.sum("n").alias("n"))
+
+    often = saved(counts.where(F.col("count") > many).select("key"))
+    often = broadcast_if_small(often, often.count())
+    rows = rows.withColumn("n", F.lit(1).cast("long"))
+    ready = rows.join(often, "key", "left_anti").unionByName(merged(rows.join(often, "key", "left_semi")), allowMissingColumns=True)
+    owned = ready.withColumn("slot", slot_of("key", depth)).join(F.broadcast(directory), "slot").drop("slot").repartition("bucket")
     path = run_dir(spark, "text-index")
-    (
-        entries.select("key", *columns, slot_of("key", depth).alias("slot"))
-        .join(F.broadcast(directory), "slot")
-        .drop("slot")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "key")
-        .write.parquet(path)
-    )
+    # Rows already lie with their bucket, so comparing them moves no text again.
+    merged(owned, "bucket").sortWithinPartitions("bucket", "key").write.parquet(path)
     return spark.read.parquet(path)
 
 
-def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", capacity: int = 1_000_000) -> DataFrame:
+def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", capacity: int = 20_000) -> DataFrame:
     """For every document the one that stays in its place: keep_id, group_size, kept, text_sha256."""
-    text = whole_text(text_column)
-    digests = saved(
-        docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("sha")).distinct()
-    )
-    kept = [F.max(id_column).alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
-    columns = ["keep_id", "group_size", F.sha2("text", 256).alias("sha")]
-    index = write_index(docs, text_column, digests.select("key").distinct(), capacity, kept, columns)
-    return digests.join(index, ["key", "sha"]).select(
+    text, doc_id = whole_text(text_column), F.col(id_column)
+    digests = saved(docs.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("sha")))
+    rows = docs.select(F.xxhash64(text).alias("key"), text.alias("text"), doc_id.alias("id"), F.lit(True).alias("row"))
+    index = write_index(rows, saved(digests.groupBy("key").count()), capacity).select("key", "id", "n", F.sha2("text", 256).alias("sha"))
+    return digests.distinct().join(index, ["key", "sha"]).select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("id").alias("keep_id"),
+        F.col("n").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.col("id")).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 
 
 def keep_distinct(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", capacity: int = 20_000) -> DataFrame:
     """One whole row per distinct text, with all its columns; the largest id stays."""
-    keys = docs.select(F.xxhash64(whole_text(text_column)).alias("key")).distinct()
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
-    kept = [F.max_by(row, F.struct(id_column)).alias("row")]
-    index = write_index(docs, text_column, keys, capacity, kept, ["row", "text"])
+    text = whole_text(text_column)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
+    rows = docs.select(F.xxhash64(text).alias("key"), text.alias("text"), F.col(id_column).alias("id"), whole.alias("row"))
+    index = write_index(rows, saved(rows.groupBy("key").count()), capacity)
     return index.select(*[F.col("text" if c == text_column else f"row.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -23,7 +23,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import read_documents, saved, whole_text
+from tickflow.llm.common import broadcast_if_small, read_documents, saved, whole_text
 from tickflow.llm.spans import find_all, labelled, listed, none_found
 
 
@@ -134,7 +134,8 @@ def scan_secrets(
     text = whole_text(text_column)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     indexed = [r for r in rules if trigram_query(r.pattern)]
-    chosen = texts.join(saved(candidates(texts, indexed)), "text_key", "left")
+    held = saved(candidates(texts, indexed))
+    chosen = texts.join(broadcast_if_small(held, held.count()), "text_key", "left")
     found = []
     for place, rule in enumerate(rules):
         wanted = F.array_contains("kinds", rule.kind) if rule in indexed else F.col("text").rlike(rule.pattern)
