@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tickflow.plans import batch, forecasts, ingest, reports, streams
+from tickflow.plans import batch, forecasts, history, ingest, reports, streams
 from tickflow.plans.sql import all_sql
 
 from .helpers import assert_rows_match, spark_rows
@@ -70,6 +70,10 @@ QUERIES = {
     "poll_backfill": ingest.poll_backfill,
     "relational_quote_tables": ingest.relational_quote_tables,
     "publish_chart_pages": batch.publish_chart_pages,
+    "quote_revision_history": history.quote_revision_history,
+    "regular_minute_series": history.regular_minute_series,
+    "poller_outage_report": reports.poller_outage_report,
+    "forecast_model_comparison": forecasts.forecast_model_comparison,
 }
 
 TABLES = ["quote_records", "poll_responses", "tick_log", "projection_log", "kernel_grid"]

@@ -16,9 +16,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tickflow.plans import batch, forecasts, ingest, reports, streams
+from tickflow.plans import batch, forecasts, history, ingest, reports, streams
 
-MODULES = [batch, ingest, reports, forecasts, streams]
+MODULES = [batch, history, ingest, reports, forecasts, streams]
 
 
 def jobs() -> dict:

@@ -99,6 +99,22 @@ def with_position(
     return out.drop("_off", "_chunk")
 
 
+def count_before(df: DataFrame, keys: list[str], order: list[str], hit: Column, name: str, chunk_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: how many earlier rows of the key, in ``order``, satisfy ``hit``.
+
+    Rows between two hits share the number, and so does the hit that ends them.  As in
+    ``with_position``, hits are counted per chunk of time first, so no task sorts a whole key.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = cut_by_rows(df.checkpoint(), keys, _micros(order[0]), DAY_MICROS, chunk_rows, "_chunk")
+    chunks = rows.groupBy(*keys, "_chunk").agg(F.count_if(hit).alias("_hits"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*keys, "_chunk", F.coalesce(F.sum("_hits").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_off") + F.count_if(hit).over(within) - hit.cast("int")
+    return rows.join(offsets, [*keys, "_chunk"]).withColumn(name, before).drop("_off", "_chunk")
+
+
 def row_blocks(positioned: DataFrame, preceding: int, following: int, block_rows: int) -> DataFrame:
     """Copy each positioned row into every block whose frames reach it.
 

@@ -111,6 +111,49 @@ def poll_error_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def outages(polls: DataFrame, block_rows: int = W.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Each poller's runs of failed attempts, with how many of their endpoints other pollers covered.
+
+    Failures with the same number of successes before them form a run, which ends with the
+    success that shares the number.
+    """
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    attempts = polls.select("poll_id", "poller", "endpoint", "requested_at", ok.alias("ok"))
+    numbered = common.staged(
+        W.count_before(attempts, ["poller"], ["requested_at", "poll_id"], F.col("ok"), "run", block_rows), "numbered-polls"
+    )
+    first = F.min(F.when(~F.col("ok"), F.struct("requested_at", "poll_id"))).alias("_first")
+    end = F.min(F.when(F.col("ok"), F.col("requested_at"))).alias("outage_end")
+    runs = (
+        numbered.groupBy("poller", "run")
+        .agg(first, end, F.count_if(~F.col("ok")).alias("failed_polls"))
+        .where("failed_polls > 0")
+        .select("poller", "run", F.col("_first.poll_id").alias("first_poll_id"), F.col("_first.requested_at").alias("outage_start"),
+                "outage_end", "failed_polls")
+    )
+    missed = numbered.where("NOT ok").select("poller", "run", "endpoint").distinct().join(runs, ["poller", "run"])
+
+    # The poller itself has no success within its outage, except one at the very start that came just before it.
+    successes = numbered.where("ok").groupBy("endpoint", "requested_at").agg(F.min("poller").alias("_a"), F.max("poller").alias("_b"))
+    at_start = successes.withColumnRenamed("requested_at", "outage_start")
+    others = F.coalesce((F.col("_a") != F.col("poller")) | (F.col("_b") != F.col("poller")), F.lit(False))
+    missed = missed.join(at_start, ["endpoint", "outage_start"], "left").withColumn("_at_start", others).drop("_a", "_b")
+    missed = missed.withColumn("_after", F.timestamp_micros(F.unix_micros("outage_start") + 1))
+    later = successes.select("endpoint", "requested_at", F.lit(0.0).alias("_value"))
+    found = W.next_at_or_after(missed, later, ["endpoint"], "_after", "requested_at", "_value", HOUR_MICROS, block_rows)
+    open_at_start = F.col("outage_end").isNull() | (F.col("outage_start") < F.col("outage_end"))
+    in_time = F.col("match_time").isNotNull() & (F.col("outage_end").isNull() | (F.col("match_time") < F.col("outage_end")))
+    return found.groupBy("poller", "first_poll_id", "outage_start", "outage_end", "failed_polls").agg(
+        F.count(F.lit(1)).alias("missed_endpoints"),
+        F.count_if((F.col("_at_start") & open_at_start) | in_time).alias("covered_endpoints"),
+    )
+
+
+def poller_outage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a poller got no successful response, and how far other pollers covered for it."""
+    return outages(tables.poll_responses(spark, root))
+
+
 def projection_republish_report(spark: SparkSession, root: str, block_rows: int = W.DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per asset: batches, batches republishing the previous as_of, repeated rows, failed fits."""
     log = tables.projection_log(spark, root)

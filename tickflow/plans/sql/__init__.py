@@ -660,6 +660,77 @@ union all select 'currencies', count(distinct currency) from entries
 union all select 'notices', count(distinct disclaimer) from entries
 """
 
+QUOTE_REVISION_HISTORY = DECODED_RECORDS + """
+, first as (select asset, ts, rate, min(timezone('UTC', arrived_at)) as known_from from tick_records group by all)
+select asset, ts, rate, cast(row_number() over w as integer) as version, known_from, lead(known_from) over w as replaced_at
+from first window w as (partition by asset, ts order by known_from, rate)
+"""
+
+REGULAR_MINUTE_SERIES = DECODED_RECORDS + """
+, span as (select asset, min(ts) as first_ts, max(ts) as last_ts from ticks group by asset),
+minutes as (
+    select asset, unnest(generate_series(date_trunc('minute', first_ts), last_ts + interval 5 minutes, interval 1 minute)) as minute
+    from span
+),
+newest as (select asset, ts, max(rate) as rate from ticks group by all)
+select m.asset, m.minute, t.rate, t.ts as tick_ts
+from minutes m asof join newest t on m.asset = t.asset and m.minute >= t.ts
+where m.minute - t.ts <= interval 300 seconds
+"""
+
+POLLER_OUTAGE_REPORT = """
+with attempts as (
+    select *, coalesce(status = 200, false) as ok,
+        count(*) filter (where status = 200) over (partition by poller order by requested_at, poll_id) as successes
+    from poll_responses
+),
+failures as (select * from attempts where not ok),
+runs as (
+    select poller, successes, min(requested_at) as outage_start, arg_min(poll_id, (requested_at, poll_id)) as first_poll_id,
+        count(*) as failed_polls
+    from failures group by all
+),
+ended as (
+    select r.*, a.requested_at as outage_end
+    from runs r left join attempts a on a.ok and a.poller = r.poller and a.successes = r.successes + 1
+),
+missed as (select distinct poller, successes, endpoint from failures)
+select e.poller, e.first_poll_id, timezone('UTC', e.outage_start) as outage_start, timezone('UTC', e.outage_end) as outage_end,
+    e.failed_polls, count(*) as missed_endpoints,
+    count(*) filter (where exists (
+        select 1 from poll_responses o
+        where o.status = 200 and o.endpoint = m.endpoint and o.poller <> e.poller and o.requested_at >= e.outage_start
+            and (e.outage_end is null or o.requested_at < e.outage_end)
+    )) as covered_endpoints
+from ended e join missed m using (poller, successes) group by all
+"""
+
+FORECAST_MODEL_COMPARISON = DECODED_RECORDS + ", " + _weights_table("weights", (1, 5, 10), (1, 5, 10), 10.0, 1.0, 0.01, False, [60]) + """
+, windows as (
+    select asset, rate,
+        list(rate) over (partition by asset order by ts, rate rows between 59 preceding and current row) as rates,
+        lead(rate, 1) over w as a1, lead(rate, 5) over w as a5, lead(rate, 10) over w as a10, row_number() over w as rn
+    from ticks window w as (partition by asset order by ts, rate)
+),
+ahead as (
+    select asset, w.horizon, rate, list_avg(rates) as mean, list_transform(rates, lambda x: x - list_avg(rates)) as centred, w.w,
+        case w.horizon when 1 then a1 when 5 then a5 else a10 end as actual
+    from windows, weights w where rn >= 60
+),
+forecasts as (
+    select asset, horizon, actual, unnest([
+        {'model': 'no_change', 'forecast': rate},
+        {'model': 'mean', 'forecast': mean},
+        {'model': 'line', 'forecast': mean + (29.5 + horizon)
+            * list_dot_product(centred, list_transform(range(60), lambda i: i - 29.5)) / (60 * (60 * 60 - 1) / 12)},
+        {'model': 'kernel', 'forecast': mean + list_dot_product(centred, w)}
+    ], recursive := true)
+    from ahead where actual is not null
+)
+select asset, cast(horizon as integer) as horizon, model, count(*) as n_windows, sqrt(avg((forecast - actual) ** 2)) as rmse
+from forecasts group by all
+"""
+
 
 def _chart_page(page: str, view: str, ts: str, lines: dict[str, str]) -> str:
     """The lines of one charting page, drawn from the rows of a view."""
