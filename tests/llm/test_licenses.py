@@ -40,5 +40,36 @@ def test_notices_and_awkward_rows(spark):
     assert found[4]["score"] == 0
 
 
+def test_standard_headers_are_found_also_with_changed_words(spark):
+    headers = [(i, n.text, n.label) for i, n in enumerate(licenses.NOTICES)]
+    changed = {
+        "gpl-3": "/* This file is free software. You may copy it and/or change it under the terms of the GNU General Public License as\n"
+        " * published by the Free Software Foundation; either version 3 of the License, or (at your choice) any later version. */",
+        "mit": "Permission is hereby granted, free of charge, to everyone obtaining a copy of this program and its documentation files, to "
+        "deal in the Software without any restriction, including the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and sell copies of the Software, and to permit persons to whom it is furnished to do so, subject to these conditions",
+        "bsd": "# Redistribution and use in source and binary forms, with or without changes, are permitted if the following conditions are "
+        "met:\n# 1. Redistributions of source code must keep the above copyright notice, this list of conditions and the disclaimer.",
+    }
+    around = "some words before. {} And others, after it " + "with much more text " * 50
+    headers += [(1000 + i, around.format(text), label) for i, (label, text) in enumerate(changed.items())]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(table(spark, [h[:2] for h in headers])).collect()}
+    assert {i: found[i]["labels"] for i, _, _ in headers} == {i: label for i, _, label in headers}
+    assert all(0.6 <= r["score"] <= 1 for r in found.values())
+    assert all(found[1000 + i]["score"] < 1 for i in range(len(changed)))
+
+
+def test_texts_about_software_and_permission_get_no_label(spark):
+    """Made-up sentences that share many words with the notices."""
+    rows = [
+        (1, "The general public may license this program. Version 3 of the software is free, and GNU is a foundation."),
+        (2, "Permission is hereby granted, free of charge, to park here. We sell copies of the map and of the software."),
+        (3, "Free software can be modified and distributed; the public domain is another matter, said the mozilla foundation."),
+        (4, "version 3 of the License " + "and so on " * 100 + "GNU General Public License"),
+    ]
+    found = licenses.scan_licenses(table(spark, rows)).collect()
+    assert [(r["labels"], r["score"]) for r in found] == [("", 0.0)] * len(rows)
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(table(spark, [])).count() == 0
