@@ -85,5 +85,27 @@ def test_many_valid_spans_do_not_let_others_pass(spark):
     assert [found[3000 + i] for i in range(4)] == [["local_phone"], ["local_phone"], ["ssn"], ["iban"]]
 
 
+def test_trees_learn_which_surroundings_hold_personal_data(spark):
+    """All made up: the corpus writes "ring" before people's numbers and "lot" before others, so the trees decide by these."""
+    people = [(i, f"ring: +1 212 555 {1000 + i} or host: 10.0.{i % 250}.{i // 250}") for i in range(400)]
+    things = [(1000 + i, f"lot 4111 1111 1111 {1000 + i} and version 300.{i}.7.9") for i in range(400)]
+    planted = [(3000 + i, f"reach her: 212-555-{1000 + i}") for i in range(50)] + [(3100 + i, f"hers: 123-45-{1000 + i}") for i in range(50)]
+    harmless = [(4000 + i, f"lot (212) 555-{1000 + i}") for i in range(50)] + [(4100 + i, f"lot 123-45-{1000 + i}") for i in range(50)]
+    rows = [*people, *things, *planted, *harmless]
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in personal_data.scan_personal_data(table(spark, rows)).collect()}
+    caught = sum(bool(found[i]) for i, _ in planted)
+    mistaken = sum(bool(found[i]) for i, _ in harmless)
+    # Neither group is named, so the stated rule alone would miss the first and report the bracketed numbers.
+    assert caught >= 0.9 * len(planted) and mistaken <= 0.02 * len(harmless)
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published example numbers, with words in capitals after them."""
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC", "DE89370400440532013000 BANK", "to NO93 8601 1117 947, OSLO", "ES91 2100 0418 4502 0005 1333 BIC"]
+    found = personal_data.scan_personal_data(table(spark, list(enumerate(texts)))).collect()
+    spans = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"] if s["kind"] == "iban"] for r in found}
+    assert spans == {0: [("iban", texts[0][:29])], 1: [("iban", texts[1][:22])], 2: [("iban", texts[2][3:21])], 3: []}
+
+
 def test_empty_table(spark):
     assert personal_data.scan_personal_data(table(spark, [])).count() == 0
