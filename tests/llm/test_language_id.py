@@ -1,4 +1,6 @@
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,6 +33,49 @@ def test_one_wrong_bit_does_not_change_the_answer():
             assert np.logaddexp(0, -codes * margins).sum(1).argmin() == language
 
 
+def plain_grams(text):
+    """Buckets of the 1-, 2- and 3-byte sequences, counted one by one."""
+    data = b" " + bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in text.encode()) + b" "
+    grams = Counter()
+    for a, b, c in zip(data, data[1:], data[2:]):
+        for gram in (a + 2**25, a + b * 2**8 + 2**24, a + b * 2**8 + c * 2**16):
+            grams[gram * 2654435761 % 2**32 >> 18] += 1
+    return grams
+
+
+def plain_language(text, languages, codes, chances):
+    grams = plain_grams(text)
+    losses = [0.0] * len(languages)
+    for bit in range(codes.shape[1]):
+        ones, zeros = ([c for c, code in zip(chances, codes) if code[bit] == side] for side in (1, -1))
+        margin = 0.0
+        for gram, n in grams.items():
+            one, zero = (sum(c[gram] for c in side) / len(side) for side in (ones, zeros))
+            margin += n * math.log(one / zero)
+        margin /= math.sqrt(sum(grams.values()))
+        losses = [loss + math.log1p(math.exp(-code[bit] * margin)) for loss, code in zip(losses, codes)]
+    return languages[losses.index(min(losses))], 1 / sum(math.exp(min(losses) - loss) for loss in losses)
+
+
+def test_answers_match_a_plain_decoder(spark):
+    texts = {
+        "de": ["der weg führt über die alte brücke", "das haus steht am markt und ist alt"],
+        "en": ["the road runs over the old bridge", "that house by the market is old"],
+        "fr": ["la route passe sur le vieux pont", "cette maison près du marché est vieille"],
+    }
+    docs = table(spark, [(i, text, lang) for lang, own in texts.items() for i, text in enumerate(own)])
+    asked = ["the bridge", "über den markt", "le pont du marché", "old alt vieux", "x", "Das ist THE house 42!"]
+    found = language_id.identify(table(spark, list(enumerate(asked))), language_id.fit(docs), name="found").collect()
+    chances = []
+    for own in texts.values():
+        counts = sum((plain_grams(text) for text in own), Counter())
+        total = sum(counts.values()) + 0.5 * 2**language_id.GRAM_BITS
+        chances.append([(counts[gram] + 0.5) / total for gram in range(2**language_id.GRAM_BITS)])
+    for r in found:
+        language, score = plain_language(r["text"], list(texts), language_id.codewords(3), chances)
+        assert r["found"]["lang_pred"] == language and r["found"]["score"] == pytest.approx(score, rel=1e-3)
+
+
 def test_awkward_rows(spark):
     docs = table(spark, awkward())
     model = language_id.fit(docs)

@@ -1,7 +1,9 @@
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import awkward, table
 from tickflow.llm import mixing
@@ -49,6 +51,32 @@ def test_awkward_rows(spark):
     check_mix(rows)
 
 
+def level_targets(sizes, weights, total, most):
+    """Raise one level, at which each source takes its weight's worth, until the total is reached."""
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(most * n, level * w) for n, w in zip(sizes, weights)) < total else (low, level)
+    return [min(most * n, high * w) for n, w in zip(sizes, weights)]
+
+
+@pytest.mark.parametrize("block_words", [7, 1024])
+def test_mix_matches_a_walk_word_by_word(spark, block_words):
+    rng = random.Random(block_words)
+    names = ["a", "b", "ü", None]
+    rows = [(i, "word " * rng.randrange(40), "en", rng.choice(names + ["b"] * 3)) for i in range(80)]
+    docs = table(spark, rows)
+    order = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64("doc_id", F.xxhash64("text"), F.lit(5))).collect()}
+    own = [sorted((r for r in rows if r[3] == name), key=lambda r: order[r[0]]) for name in names]
+    walks = [[doc_id for doc_id, text, *_ in docs_of for _ in text.split()] for docs_of in own]
+    sizes = [len(walk) for walk in walks]
+    targets = level_targets(sizes, [5, 2, 1, 5], 1.5 * sum(sizes), 2)
+    want = Counter(walk[at % len(walk)] for walk, target in zip(walks, targets) for at in range(round(target)))
+    found = mixing.mix(docs, block_words=block_words, seed=5).collect()
+    assert {r["doc_id"]: r["taken"] for r in found} == {i: want[i] for i, *_ in rows}
+    assert {(r["source_size"], round(r["target"], 6)) for r in found} == {(n, round(t, 6)) for n, t in zip(sizes, targets)}
+
+
 def test_whole_rows_are_repeated(spark):
     docs = table(spark, awkward())
     mixed = mixing.repeat_by_mix(docs)
