@@ -62,6 +62,23 @@ def test_far_blocks_are_not_read(spark):
     assert 0 < reached.sum() < zones.count() / 3
 
 
+def test_waves_stay_within_their_limit(spark):
+    """A part with many anchors is searched in several waves, and small parts share one."""
+    sizes = {0: 2, 1: 3, 2: 25, 3: 4, 4: 1}
+    rows = [(part, (part << 33) + n) for part, size in sizes.items() for n in range(size)]
+    waves = hard_negatives.plan_waves(spark.createDataFrame(rows, "part long, row long"), 10)
+    held = [[row for _, row in rows if first <= row <= last] for first, last in waves]
+    assert sum(held, []) == [row for _, row in rows]
+    assert max(map(len, held)) <= 10 and len(held) <= 6
+
+
+def test_long_vectors_come_in_smaller_waves(spark):
+    dice = np.random.default_rng(5)
+    rows = [(i, dice.normal(size=40).tolist(), i % 3) for i in range(600)]
+    table = spark.createDataFrame([(*r, 1, 2, "x") for r in rows], COLUMNS)
+    assert sorted(map(tuple, hard_negatives.mine(table, F.col("vec_id") % 5 == 0, wave_values=2000).collect())) == plain(rows, 5)
+
+
 def test_curve_visits_every_cell_by_single_steps():
     for dims, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.indices((1 << bits,) * dims).reshape(dims, -1).T

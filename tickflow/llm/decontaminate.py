@@ -131,20 +131,32 @@ class FmIndex:
 
 
 class TestSet:
-    """The windows of benchmark items, as rows of word numbers from 1."""
+    """The windows of benchmark items, as rows of word numbers from 1, filled up with zeros on the left."""
 
     __test__ = False
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int = WINDOW):
         self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str | None]] = {}
+        names: dict[str | None, int] = {}
+        windows, owner = [np.empty((0, window), np.int32)], [np.empty(0, np.int32)]
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            for start in range(max(1, len(words) - window + 1) if words else 0):
-                owners.setdefault(tuple(words[start : start + window]), set()).add(item)
-        self.owners = list(owners.values())
-        self.lengths = np.array([len(w) for w in owners], np.int64)
-        self.windows = np.array([(0,) * (window - len(w)) + w for w in owners], np.int64).reshape(-1, window)
+            if words:
+                words = np.array([0] * (window - len(words)) + words, np.int32)
+                windows.append(np.lib.stride_tricks.sliding_window_view(words, window))
+                owner.append(np.full(len(windows[-1]), names.setdefault(item, len(names)), np.int32))
+        every, owner = np.concatenate(windows), np.concatenate(owner)
+        order = np.lexsort((owner, *every.T))
+        every, owner = every[order], owner[order]
+        new = np.r_[True, (every[1:] != every[:-1]).any(1)][: len(every)]
+        kept = new | np.r_[True, owner[1:] != owner[:-1]][: len(every)]
+        self.windows, self.names, self.owner = every[new], list(names), owner[kept]
+        self.lengths = np.count_nonzero(self.windows, axis=1)
+        self.first_owner = np.r_[np.flatnonzero(new[kept]), len(self.owner)]
+
+    def owners(self, window: int) -> Iterator[str | None]:
+        """The items that have a window."""
+        return (self.names[n] for n in self.owner[self.first_owner[window] : self.first_owner[window + 1]])
 
     def places(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window number, position) of every window in a text where zero stands for all other words."""
@@ -175,7 +187,7 @@ def search_shard(tests: TestSet, texts: list[np.ndarray], earlier: list[list[dic
     items: list[set[str | None]] = [set() for _ in texts]
     owner = np.searchsorted(starts, position, "right") - 1
     for n, window in np.unique(np.stack([owner, found], 1), axis=0):
-        items[n] |= tests.owners[window]
+        items[n].update(tests.owners(window))
     return [sum(b - a for a, b in s) for s in spans], spans, items
 
 
@@ -188,7 +200,7 @@ def find_passages(
     item_text_column: str = "text",
     window: int = WINDOW,
     shard_words: int = 2_000_000,
-    pass_chars: int = 50_000_000,
+    pass_chars: int = 20_000_000,
 ) -> DataFrame:
     """Per row: n_words, n_hit, the ``spans`` of words to remove, and the benchmark ``items`` found.
 

@@ -193,14 +193,19 @@ def search(blocks: DataFrame, zones: DataFrame, wave: Wave) -> DataFrame:
 
 
 def plan_waves(anchors: DataFrame, limit: int) -> list[tuple[int, int]]:
-    """Ranges of parts that hold about ``limit`` anchors each; a single part may hold more."""
+    """Ranges of rows, both ends included, that hold up to ``limit`` anchors each."""
     waves, size = [], limit
-    for row in anchors.groupBy("part").count().orderBy("part").collect():
-        if size + row["count"] > limit:
-            waves.append((row["part"], row["part"]))
-            size = 0
-        waves[-1] = (waves[-1][0], row["part"])
-        size += row["count"]
+    parts = anchors.groupBy("part").agg(F.count("row").alias("n"), F.min("row").alias("first"), F.max("row").alias("last"))
+    for part in parts.orderBy("part").collect():
+        # So many rows hold no more anchors than that, whichever of them are anchors.
+        end, n = part["last"] + 1, min(part["n"], limit)
+        rows = limit if part["n"] > limit else end - part["first"]
+        for first in range(part["first"], end, rows):
+            if size + n > limit:
+                waves.append((first, first))
+                size = 0
+            waves[-1] = (waves[-1][0], min(first + rows, end) - 1)
+            size += n
     return waves
 
 
@@ -214,12 +219,14 @@ def mine(
     negatives: int = 3,
     window: tuple[int, int] = (50, 95),
     wave_anchors: int = 50_000,
+    wave_values: int = 4_000_000,
     task_rows: int = 16_384,
 ) -> DataFrame:
     """Rows of (anchor_id, positive_id, rank, negative_id, positive_score, negative_score).
 
     ``is_anchor`` tells which rows of ``vectors`` to mine for, and ``window`` gives the lowest and
-    highest score of a negative in per cent of the positive's.
+    highest score of a negative in per cent of the positive's.  A wave has up to ``wave_anchors``
+    anchors, or fewer of long vectors, so that it has up to ``wave_values`` components.
     """
     columns = [F.col(id_column).cast("long").alias("vec_id"), F.col(label_column).alias("label"), is_anchor.alias("anchor")]
     usable = quantized(vectors, vector_column, SCALE, *columns).where(F.col("vec_id").isNotNull() & F.col("label").isNotNull())
@@ -229,12 +236,16 @@ def mine(
     zone_maps(blocks).write.parquet(zones_path)
     zones, anchors = vectors.sparkSession.read.parquet(zones_path), blocks.where("anchor")
     schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
-    waves = plan_waves(anchors, wave_anchors)
-    for number, (first, last) in enumerate(waves):
-        own = anchors.where(F.col("part").between(first, last)).select("row", "vec_id", "label", "v").toArrow()
+    width = (blocks.select(F.size("v")).first() or [1])[0]
+    waves = plan_waves(anchors, max(1, min(wave_anchors, wave_values // width)))
+    written = []
+    for first, last in waves:
+        own = anchors.where(F.col("row").between(first, last)).select("row", "vec_id", "label", "v").toArrow()
+        if not len(own):
+            continue
         ids, every = own["vec_id"].to_numpy(), np.zeros((len(own), 1), np.int64)
         base = own["row"].to_numpy(), ids, own["label"].to_numpy(), matrix_of(own["v"]).astype(float)
-        if len(own) and base[3].shape[1] * np.abs(base[3]).max() ** 2 >= 1 << 51:
+        if base[3].shape[1] * np.abs(base[3]).max() ** 2 >= 1 << 51:
             raise ValueError("vector components are too large for exact scores")
         near = search(blocks, zones, Wave(*base, True, positives, every + NOTHING, every - NOTHING, every, every))
         near = near.select("anchor", "rank", "id", "score").toArrow()
@@ -246,6 +257,7 @@ def mine(
         result = found.select(
             "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
         )
-        result.write.parquet(f"{path}/wave={number}")
+        written.append(f"{path}/wave={len(written)}")
+        result.write.parquet(written[-1])
     spark = vectors.sparkSession
-    return spark.read.schema(schema).parquet(*(f"{path}/wave={n}" for n in range(len(waves)))) if waves else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)

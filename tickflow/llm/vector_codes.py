@@ -156,8 +156,11 @@ class CoverTree:
         return code, ((points - entries[code]) ** 2).sum(1)
 
 
-def plant(vectors: DataFrame, parts: int, tree_rows: int) -> DataFrame:
-    """Saved rows of (ids, labels, trees): cover trees, one for each part, over up to about ``tree_rows`` vectors."""
+def plant(vectors: DataFrame, parts: int, tree_rows: int, tree_values: int = 4_000_000) -> DataFrame:
+    """Saved rows of (ids, labels, trees): cover trees, one for each part, over about ``tree_rows`` vectors.
+
+    Long vectors come in fewer rows, so that these hold about ``tree_values`` components.
+    """
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -168,11 +171,13 @@ def plant(vectors: DataFrame, parts: int, tree_rows: int) -> DataFrame:
             one = [pa.ListArray.from_arrays([0, len(table)], table[c].combine_chunks()) for c in ("vec_id", "label")]
             return pa.RecordBatch.from_arrays([*one, pa.array([pickle.dumps(trees)], pa.binary())], ["ids", "labels", "trees"])
 
-        for batch in batches:
-            waiting += [batch] * (len(batch) > 0)
-            if sum(map(len, waiting)) >= tree_rows:
-                yield finish()
-                waiting = []
+        for batch in filter(len, batches):
+            rows = max(1, min(tree_rows, tree_values // len(batch["v"][0])))
+            for start in range(0, len(batch), rows):
+                waiting.append(batch.slice(start, rows))
+                if sum(map(len, waiting)) >= rows:
+                    yield finish()
+                    waiting = []
         if waiting:
             yield finish()
 
