@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Replace the reject output (records that gave no tick, with payloads)."""
     rejects.write.mode("overwrite").parquet(path)
@@ -35,6 +37,17 @@ def write_tick_logs(lines: DataFrame, path: str) -> None:
     )
 
 
+def newest_begun(begun: Callable[[int], bool]) -> int:
+    """The last of the blocks 0, 1, ... that a growing store has begun, found by doubling and then halving a range."""
+    low, high = 0, 1
+    while begun(high):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if begun(middle) else (low, middle)
+    return low
+
+
 def new_run_id() -> str:
     """Sortable id of one publishing run: UTC time, then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ") + "-" + uuid.uuid4().hex[:8]

@@ -6,7 +6,10 @@ opened once keeps showing the versions of that moment.
 
     ticks/version=V/date=D/   the ticks of a date, sorted by asset and time
     days/version=V/           count, hours with ticks, mean, high and low per asset and date
-    _versions/                version, the dates it replaced, and whether it replaced the whole table
+    _versions/block=B/        version, the dates it replaced, and whether it replaced the whole table
+
+The first write of a block repeats what is current, so a table opens by one block of at most
+``FOLD_AFTER`` writes, however many came before.
 
 The day summaries answer daily statistics directly.  They also tell which dates can hold
 an asset's newest rows, so recent-history views open only those.
@@ -28,11 +31,12 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.ticks import distinct_ticks, with_calendar
 from ..session import configure
-from .sinks import new_run_id
+from .sinks import newest_begun, new_run_id
 
 TICK_COLUMNS = ["asset", "ts", "rate", "seq", "date", "month", "day", "hour"]
 DAYS = "asset string, date date, n_ticks bigint, n_hours int, mean_rate double, max_rate double, min_rate double, version string"
 VERSIONS = "version string, dates array<date>, whole boolean"
+FOLD_AFTER = 50
 
 
 class TickTable:
@@ -41,15 +45,32 @@ class TickTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = configure(spark), path
         self.versions: dict[dt.date, str] = {}
-        try:
-            written = spark.read.schema(VERSIONS).parquet(os.path.join(path, "_versions")).orderBy("version").collect()
-        except AnalysisException:  # nothing written yet
-            written = []
-        for row in written:
+        self.block = newest_begun(lambda block: not self._log(block).isEmpty())
+        for row in self._log(self.block).orderBy("version").collect():
             if row["whole"]:
                 self.versions = {}
             self.versions.update(dict.fromkeys(row["dates"], row["version"]))
 
+    def _log_folder(self, block: int) -> str:
+        return os.path.join(self.path, "_versions", f"block={block}")
+
+    def _log(self, block: int) -> DataFrame:
+        try:
+            return self.spark.read.schema(VERSIONS).parquet(self._log_folder(block))
+        except AnalysisException:  # nothing written yet
+            return self.spark.createDataFrame([], VERSIONS)
+
+    def _make_current(self, version: str, dates: list[dt.date], whole: bool) -> None:
+        """Add a write to the log, as one file, so that readers see all of it or nothing."""
+        rows, block = [(version, dates, whole)], self.block
+        if len(self._log(block).inputFiles()) >= FOLD_AFTER:
+            block += 1
+            held: dict[str, list[dt.date]] = {}
+            for date, earlier in self.versions.items():
+                held.setdefault(earlier, []).append(date)
+            rows = [(earlier, held[earlier], False) for earlier in sorted(held)] + rows
+        self.spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(self._log_folder(block))
+
     def ticks(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The ticks of all dates, or of those given; no other date's folder is opened."""
         wanted = sorted(self.versions if dates is None else self.versions.keys() & set(dates))
@@ -103,8 +124,7 @@ class TickTable:
         folder = os.path.join(self.path, "days", f"version={version}")
         days.write.parquet(folder)
         dates = [r["date"] for r in self.spark.read.schema(DAYS).parquet(folder).select("date").distinct().collect()]
-        row = self.spark.createDataFrame([(version, dates, whole)], VERSIONS)
-        row.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "_versions"))
+        self._make_current(version, dates, whole)
         return TickTable(self.spark, self.path)
 
     def unknown(self, ticks: DataFrame) -> DataFrame:

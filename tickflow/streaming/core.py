@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..session import configure
+from ..sources.sinks import newest_begun
 from ..sources.tables import spread
 
 
@@ -166,14 +167,7 @@ class LatestRows:
             return False
 
     def newest_block(self) -> int:
-        """The last block begun, found by doubling and then halving a range of blocks."""
-        low, high = 0, 1
-        while self._begun(high):
-            low, high = high, 2 * high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self._begun(middle) else (low, middle)
-        return low
+        return newest_begun(self._begun)
 
     def read(self, block: int | None = None) -> DataFrame:
         block = self.newest_block() if block is None else block
