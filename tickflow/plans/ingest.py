@@ -164,10 +164,12 @@ def raw_archive_rebuild(spark: SparkSession, root: str, out: str | None = None)
     path = os.path.join(out or run_dir(spark, "raw_archive"), "archive")
     t = F.col("arrived_at")
     folders = {"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t), "hour": F.hour(t)}
-    records = tables.quote_records(spark, root).dropDuplicates(["record_seq"]).withColumns(folders)
+    records = tables.quote_records(spark, root)
+    # Copies of a record arrive together, so one move brings copies to one task and each hour to few.
+    dealt = tables.by_range(records.select("record_seq", "data", "arrived_at").withColumns(folders), records.count(), *folders, "record_seq")
     line = F.to_json(F.struct(F.col("data").cast("string").alias("payload"))).alias("line")
-    lines = records.repartitionByRange(*folders, "record_seq").select(*folders, line)
-    lines.write.mode("overwrite").partitionBy(*folders).text(path)
+    lines = dealt.dropDuplicates([*folders, "record_seq"]).select(*folders, line)
+    lines.write.mode("overwrite").options(**tables.GZIP_TEXT).partitionBy(*folders).text(path)
     payload = F.from_json("value", "payload string")["payload"].alias("payload")
     stored = spark.read.schema("value string").option("recursiveFileLookup", "true").text(path).select(payload)
     ticks = T.tick_records(stored, payload="payload", keep=[])

@@ -40,6 +40,19 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.repartition(partitions, key) if key else df.repartition(partitions)
 
 
+ROWS_PER_TASK = 250_000
+
+# Quote texts repeat themselves, so the fastest level already makes them many times smaller.
+GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+
+def by_range(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal rows to tasks by ranges of ``keys``, in more partitions than usual when those would hold too many rows."""
+    partitions = n_rows // ROWS_PER_TASK
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *keys) if partitions > usual else df.repartitionByRange(*keys)
+
+
 def quote_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_records")
 
