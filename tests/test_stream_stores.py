@@ -93,3 +93,10 @@ def test_archived_payload_with_line_breaks_comes_back_whole(spark, scratch_dir):
     table.withColumn("arrived_at", F.lit("2025-03-01 10:00:00").cast("timestamp")).write.parquet(f"{scratch_dir}/quote_records.parquet")
     found = streams.stream_raw_archive(spark, scratch_dir, out=os.path.join(scratch_dir, "out")).collect()
     assert {r["record_seq"]: r["line"] for r in found} == dict(enumerate(texts))
+
+
+def test_archived_text_is_compressed(spark, scratch_dir):
+    S.write_batch(spark.createDataFrame([("a line",)], "line string"), scratch_dir, 0, fmt="text")
+    archived = spark.read.text(S.batch_folder(scratch_dir, 0))
+    assert [r.value for r in archived.collect()] == ["a line"]
+    assert all(name.endswith(".gz") for name in archived.inputFiles())

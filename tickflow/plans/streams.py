@@ -121,11 +121,6 @@ def archive_rows(records: DataFrame) -> DataFrame:
 ARCHIVE_FOLDERS = ["year", "month", "day", "hour"]
 
 
-def by_arrival(rows: DataFrame) -> DataFrame:
-    """Order archive rows so that each task writes few folders, and busy hours are split."""
-    return rows.repartitionByRange(*ARCHIVE_FOLDERS, "record_seq")
-
-
 def _once_each(spark: SparkSession, root: str, name: str, out: str | None, max_files: int | None,
                write: Callable[[DataFrame, str, int], None]) -> str:
     """Run ``write(records, out, batch_id)`` over the stream, with every record in exactly one batch."""
@@ -140,7 +135,7 @@ def _once_each(spark: SparkSession, root: str, name: str, out: str | None, max_f
         finally:
             records.unpersist()
 
-    S.run_to_end(_source(spark, root, max_files), checkpoint, per_batch)
+    S.run_to_end(S.quote_stream(spark, tables.table_path(root, "quote_records"), max_files, deal=False), checkpoint, per_batch)
     return out
 
 
@@ -163,14 +158,14 @@ def stream_quote_quarantine(spark: SparkSession, root: str, max_files: int | Non
 
 
 def _write_archive(records: DataFrame, out: str, batch_id: int) -> None:
-    lines = by_arrival(archive_rows(records)).drop("record_seq")
-    S.write_batch(lines, os.path.join(out, "archive"), batch_id, ARCHIVE_FOLDERS, fmt="text")
+    """Write a batch's lines; its records come by arrival hour, so each task writes few folders and busy hours are split."""
+    S.write_batch(archive_rows(records).drop("record_seq"), os.path.join(out, "archive"), batch_id, ARCHIVE_FOLDERS, fmt="text")
 
 
 def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Archive every record once as a JSON line, in folders by arrival year, month, day and hour.
 
-    Each micro-batch writes text files under ``archive/batch_id=N/year=/month=/day=/hour=``
+    Each micro-batch writes text files, compressed with gzip, under ``archive/batch_id=N/year=/month=/day=/hour=``
     and beside them an index that tells each record's line by its digest; both are replaced
     on replay.  Only a payload with line breaks inside, which a text file can't keep in one
     line, is also held in the index.
@@ -183,9 +178,12 @@ def stream_raw_archive(spark: SparkSession, root: str, max_files: int | None = N
         S.write_batch(archive_rows(records).select("record_seq", *ARCHIVE_FOLDERS, *entry), os.path.join(out, "index"), batch_id)
 
     out = _once_each(spark, root, "stream_raw_archive", out, max_files, write)
+    index = _read_batches(spark, os.path.join(out, "index"))
     lines = spark.read.text(os.path.join(out, "archive")).withColumn("digest", F.md5("value"))
+    # Dealt before they are grouped, lines are sorted once, in parts of bounded size.
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(max(usual, index.count() // tables.ROWS_PER_TASK), *ARCHIVE_FOLDERS, "digest")
     lines = lines.groupBy(*ARCHIVE_FOLDERS, "digest").agg(F.min("value").alias("value"))
-    index = _read_batches(spark, os.path.join(out, "index"))
     return index.join(lines, [*ARCHIVE_FOLDERS, "digest"], "left").select(
         "record_seq", *ARCHIVE_FOLDERS, F.coalesce("whole", "value").alias("line")
     )

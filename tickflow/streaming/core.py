@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from .. import schemas
 from ..session import configure
 from ..sources.sinks import newest_begun
-from ..sources.tables import spread
+from ..sources.tables import GZIP_TEXT, by_range, spread
 
 
 def _exact_glob(path: str) -> str:
@@ -32,13 +32,17 @@ def _exact_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of quote records from Parquet files at ``path`` (a file or a folder)."""
+def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, deal: bool = True) -> DataFrame:
+    """Stream of quote records from Parquet files at ``path`` (a file or a folder).
+
+    Without ``deal`` the records stay as they are read, for jobs that deal them out themselves.
+    """
     configure(spark)
     reader = spark.readStream.schema(schemas.QUOTE_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread(reader.parquet(_exact_glob(path)), "record_seq")
+    records = reader.parquet(_exact_glob(path))
+    return spread(records, "record_seq") if deal else records
 
 
 def batch_folder(out: str, batch_id: int) -> str:
@@ -48,6 +52,8 @@ def batch_folder(out: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, out: str, batch_id: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Replace the output of one micro-batch (idempotent on replay)."""
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "text":
+        writer = writer.options(**GZIP_TEXT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(batch_folder(out, batch_id))
@@ -91,11 +97,14 @@ def unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     Copies of a record share ``arrived_at``, so only the earlier records of the arrival
     hours in this batch are read, whatever order the records come in.  The batch then
     adds its own records under ``seen`` with ``mark_seen``.
+
+    The payloads move once: the records are dealt by arrival hour and number, which brings
+    copies together and is the order in which an archive is written.
     """
-    once = batch.dropDuplicates(["record_seq"]).withColumn("period", F.date_format("arrived_at", HOUR))
-    if batch_id == 0:
-        return once
-    return once.join(earlier_in_periods(once, seen, "record_seq bigint", batch_id), ["record_seq", "period"], "left_anti")
+    records = batch.withColumn("period", F.date_format("arrived_at", HOUR))
+    if batch_id:
+        records = records.join(earlier_in_periods(records, seen, "record_seq bigint", batch_id), ["record_seq", "period"], "left_anti")
+    return by_range(records, batch.count(), "period", "record_seq").dropDuplicates(["period", "record_seq"])
 
 
 def mark_seen(records: DataFrame, seen: str, batch_id: int) -> None:
