@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.plans import streams
+from tickflow.sources import tables
 from tickflow.streaming import core as S
 
 from .helpers import spark_rows
@@ -95,6 +96,14 @@ def test_archived_payload_with_line_breaks_comes_back_whole(spark, scratch_dir):
     assert {r["record_seq"]: r["line"] for r in found} == dict(enumerate(texts))
 
 
+def test_records_of_a_large_batch_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("id % 200 AS record_seq", "timestamp_seconds(id % 200 * 60) AS arrived_at", "binary('x') AS data")
+    found = S.unseen(rows, os.path.join(scratch_dir, "seen"), 0)
+    assert found.count() == 200
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_archived_text_is_compressed(spark, scratch_dir):
     S.write_batch(spark.createDataFrame([("a line",)], "line string"), scratch_dir, 0, fmt="text")
     archived = spark.read.text(S.batch_folder(scratch_dir, 0))
