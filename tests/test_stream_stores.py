@@ -104,6 +104,15 @@ def test_records_of_a_large_batch_are_dealt_to_more_tasks(spark, scratch_dir, mo
     assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_many_files_are_read_in_a_bounded_number_of_cycles(spark, scratch_dir):
+    """Records made up for the test; none gives a tick."""
+    rows = "id AS record_seq", "'A' AS shard_key", "timestamp_seconds(id) AS arrived_at", "'a' AS archive_key", "binary('{}') AS data"
+    spark.range(0, 24, 1, 12).selectExpr(*rows).write.parquet(os.path.join(scratch_dir, "in", "quote_records.parquet"))
+    cycles = streams.stream_cycle_progress(spark, os.path.join(scratch_dir, "in"), out=os.path.join(scratch_dir, "out")).collect()
+    assert len(cycles) <= streams.MOST_CYCLES
+    assert sum(c.records for c in cycles) == 24
+
+
 def test_archived_text_is_compressed(spark, scratch_dir):
     S.write_batch(spark.createDataFrame([("a line",)], "line string"), scratch_dir, 0, fmt="text")
     archived = spark.read.text(S.batch_folder(scratch_dir, 0))

@@ -9,6 +9,7 @@ new folder in the session's shared folder); running again with the same
 
 from __future__ import annotations
 
+import math
 import os
 import time
 from collections.abc import Callable, Iterator
@@ -259,14 +260,16 @@ def stream_replay_warmup(spark: SparkSession, root: str, max_files: int | None =
     return S.window_positions(sink.read()).where(recent)
 
 
+MOST_CYCLES = 10
 CYCLE = "started string, records bigint, ticks bigint, rejects bigint, duration_ms bigint"
 
 
-def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None, max_files: int = 1,
+def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None,
                           interval: str | None = None, cycles: int | None = None) -> DataFrame:
     """Run the quote stream in cycles and report each one.
 
-    By default it processes all available input and stops.  With
+    By default it processes all available input and stops.  A cycle takes ``max_files``
+    files: by default one, or more when that would take over ``MOST_CYCLES`` cycles.  With
     ``interval`` (e.g. ``"1 minute"``) it runs on that processing-time trigger
     and stops after ``cycles`` cycles.  Each cycle writes its ticks and then a
     report: records read, ticks and rejects, counted while the ticks are written.
@@ -290,6 +293,8 @@ def stream_cycle_progress(spark: SparkSession, root: str, out: str | None = None
         S.write_batch(df.sparkSession.createDataFrame([row], CYCLE).coalesce(1), reports, batch_id)
         done.append(batch_id)
 
+    if max_files is None:
+        max_files = math.ceil(len(tables.quote_records(spark, root).inputFiles()) / MOST_CYCLES)
     stream = _source(spark, root, max_files)
     if interval:
         q = S.run(stream, checkpoint, write, processing_time=interval)
