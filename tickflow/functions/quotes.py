@@ -93,20 +93,17 @@ def parse_quote_time(text: Column) -> Column:
 
     Null unless the text matches the format exactly and names a real date.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, QUOTE_TIME_PATTERN, i)
-
-    matches = text.rlike(QUOTE_TIME_PATTERN)
-    stamp = F.try_make_timestamp(
-        part(3).cast("int"),
-        month_number(part(1)),
-        part(2).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
+    # A text that matches is only split, as matching it again for each part costs far more.
+    parts = F.split(F.when(text.rlike(QUOTE_TIME_PATTERN), text), "[ ,:]+")
+    return F.try_make_timestamp(
+        parts[2].cast("int"),
+        month_number(parts[0]),
+        parts[1].cast("int"),
+        parts[3].cast("int"),
+        parts[4].cast("int"),
+        parts[5].cast("decimal(8,6)"),
         F.lit("UTC"),
     )
-    return F.when(matches, stamp)
 
 
 def reject_reason(is_object: Column, asset: Column, ts: Column, rate: Column) -> Column:
