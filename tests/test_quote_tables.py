@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickflow.functions.quotes import json_string
@@ -26,6 +27,23 @@ def test_joined_tables_give_back_every_rate(spark, data_root, scratch_dir):
         assert quotes.join(notices, "notice_id", "left_anti").where("notice_id IS NOT NULL").isEmpty()
 
 
+def test_texts_of_quotes_are_grouped_without_sorting(spark, data_root, scratch_dir, monkeypatch):
+    """An aggregated text would make Spark sort all rows, so only the few names of currencies may need it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def kept(writer, path, *args, **kwargs):
+        plans.append((os.path.basename(path), writer._df._jdf.queryExecution().sparkPlan().toString()))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", kept)
+    ingest.relational_quote_tables(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    made = {name: plan for name, plan in plans if name in ingest.QUOTE_TABLES}
+    assert made.keys() == set(ingest.QUOTE_TABLES)
+    assert not [name for name in ("quotes", "rates", "notices") if "SortAggregate" in made[name]]
+    first = [line for line in made["currencies"].splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first and "SortAggregate" not in first
+
+
 def test_backfilled_stream_misses_nothing(spark, data_root, scratch_dir):
     root = os.path.join(data_root, "sf0.001")
     missed = ingest.poll_backfill(spark, root, os.path.join(scratch_dir, "out"))

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tickflow.functions.quotes import parse_quote_time
+from tickflow.functions.quotes import parse_quote_time, payload_text
 from tickflow.operators import ticks as T
-from tickflow.plans import ingest
+from tickflow.plans import common, ingest
 
 UTC = dt.timezone.utc
 
@@ -63,6 +63,19 @@ def test_decode_outcomes(spark):
     assert currencies == {(0, "USD", 10.0), (3, "EUR", 9.5)}
 
 
+def test_payload_text_drops_one_newline(spark):
+    # Payloads made up for the test; the last ones are deliberately broken UTF-8.
+    payloads = [b"{}\n", b"{}\n\n", b"\n", b"", "\u20ac\n".encode(), b"a\xff\n", b"a\xe2\n", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, data binary")
+    got = [r[0] for r in df.orderBy("i").select(payload_text(F.col("data"))).collect()]
+    assert got == ["{}", "{}\n", "", "", "\u20ac", "a\ufffd", "a\ufffd", None]
+
+
+def test_records_are_parsed_once(spark, data_root):
+    plan = T.tick_records(common.records(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_tick_log_lines(spark):
     # Log lines made up for the test, including a header, blanks, notes and broken lines.
     lines = [

@@ -42,24 +42,35 @@ def month_number(name: Column) -> Column:
 
 def payload_text(data: Column) -> Column:
     """Binary payload as text, without the single trailing newline."""
-    return F.regexp_replace(data.cast("string"), r"\n\z", "")
+    text = F.make_valid_utf8(data.cast("string"))
+    return F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def marked_json(text: Column) -> Column:
+    """The text parsed as the first of two array elements, the second being its own hash.
+
+    The parser stops after the first value and ignores what follows.  Anything that ends
+    the value early or follows it moves the hash from its place, which ``marked_value`` checks.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def marked_value(marked: Column, text: Column) -> Column:
+    """The value of ``marked_json``; null when the text is not valid JSON, or more than one value."""
+    return F.when(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def parse_json(text: Column) -> Column:
     """JSON text as a variant; null when the text is not valid JSON, or more than one value.
 
-    The parser stops after the first value and ignores what follows.  So the text is
-    parsed as the first of two array elements, the second being its own hash: anything
-    that ends the value early or follows it moves the hash from its place.
+    This parses the text twice.  Jobs over many records keep ``marked_json`` in a column of its own.
     """
-    mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+    return marked_value(marked_json(text), text)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & text.rlike(r"\A[ \t\r\n]*\{")
+    return parsed.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def _field(parsed: Column, path: str) -> Column:
@@ -68,8 +79,7 @@ def _field(parsed: Column, path: str) -> Column:
 
 def json_string(parsed: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
-    value = _field(parsed, path)
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(_field(parsed, path)) == "STRING", F.try_variant_get(parsed, path, "string"))
 
 
 def is_json_number(value: Column) -> Column:
@@ -78,8 +88,7 @@ def is_json_number(value: Column) -> Column:
 
 def json_number(parsed: Column, path: str) -> Column:
     """The value at ``path`` as a double when it is a JSON number, else null."""
-    value = _field(parsed, path)
-    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+    return F.when(is_json_number(_field(parsed, path)), F.try_variant_get(parsed, path, "double"))
 
 
 def clean_asset(asset_text: Column) -> Column:

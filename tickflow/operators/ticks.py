@@ -31,7 +31,9 @@ def decode_records(records: DataFrame, payload: str = "data", keep: list[str] |
     """
     keep = keep if keep is not None else ["record_seq", "arrived_at"]
     base = records.select(*keep, Q.payload_text(F.col(payload)).alias("payload"))
-    out = base.withColumn("_v", Q.parse_json(F.col("payload"))).select(
+    # In a column of its own the text is parsed once, however often the value is read.
+    parsed = base.withColumn("_json", Q.marked_json(F.col("payload")))
+    out = parsed.withColumn("_v", Q.marked_value(F.col("_json"), F.col("payload"))).select(
         *keep,
         "payload",
         "_v",
@@ -88,23 +90,31 @@ def usd_ticks(records: DataFrame) -> DataFrame:
     return distinct_ticks(tick_records(records))
 
 
-def currency_entries(records: DataFrame, payload: str = "data") -> DataFrame:
-    """One row per record and quote currency whose ``rate_float`` is a JSON number.
+def dated_quotes(records: DataFrame, payload: str = "data") -> DataFrame:
+    """The records that give a tick in any currency they have a rate for: ``record_seq, asset, ts, _v``.
 
-    The record must otherwise give a tick (object, asset and time valid);
-    USD may be missing.  Repeats are kept.  ``_v`` holds the whole payload and
-    ``_c`` the currency's part of it.
+    Object, asset and time are valid; USD may be missing.  Repeats are kept.  ``_v`` holds the whole payload.
     """
     decoded = decode_records(records, payload, ["record_seq"])
     valid = decoded.where(
         F.col("is_object") & F.col("asset").isNotNull() & F.col("ts").isNotNull()
     )
+    return valid.select("record_seq", "asset", "ts", "_v")
+
+
+def by_currency(quotes: DataFrame) -> DataFrame:
+    """One row per quote and currency whose ``rate_float`` is a JSON number; ``_c`` holds the currency's part of ``_v``."""
     bpi = F.try_variant_get(F.col("_v"), "$.bpi", "map<string, variant>")
-    exploded = valid.select("record_seq", "asset", "ts", "_v", F.explode(bpi).alias("currency", "_c"))
+    exploded = quotes.select("*", F.explode(bpi).alias("currency", "_c"))
     rate = Q.json_number(F.col("_c"), "$.rate_float")
     return exploded.withColumn("rate", rate).where(F.col("rate").isNotNull())
 
 
+def currency_entries(records: DataFrame, payload: str = "data") -> DataFrame:
+    """One row per record and quote currency with a rate, repeats kept: ``dated_quotes`` taken ``by_currency``."""
+    return by_currency(dated_quotes(records, payload))
+
+
 def currency_tick_records(records: DataFrame, payload: str = "data") -> DataFrame:
     """Every record's tick in each quote currency: ``asset, currency, ts, rate, record_seq``."""
     return currency_entries(records, payload).select("asset", "currency", "ts", "rate", "record_seq")

@@ -214,25 +214,26 @@ def relational_quote_tables(spark: SparkSession, root: str, out: str | None = No
     * ``notices``: ``notice_id, disclaimer``
 
     Ids are SHA-256 digests of what they name, so repeated records add nothing and a rerun
-    gives the same ids.
+    gives the same ids.  They are made once per record, before its currencies become rows.
     """
     out = out or run_dir(spark, "relational_quotes")
-    rows = T.currency_entries(common.records(spark, root)).select(
-        "record_seq", "asset", "ts", "currency", "rate",
-        json_string(F.col("_v"), "$.source").alias("source"),
-        json_string(F.col("_v"), "$.disclaimer").alias("disclaimer"),
-        json_string(F.col("_c"), "$.symbol").alias("symbol"),
-        json_string(F.col("_c"), "$.description").alias("description"),
-    )
-    rows = rows.withColumn("notice_id", F.sha2("disclaimer", 256))
+    quotes = T.dated_quotes(common.records(spark, root)).withColumns({
+        "source": json_string(F.col("_v"), "$.source"), "disclaimer": json_string(F.col("_v"), "$.disclaimer"),
+    })
+    quotes = quotes.withColumn("notice_id", F.sha2("disclaimer", 256))
     named = F.to_json(F.struct("asset", F.unix_micros("ts").alias("ts"), "source", "notice_id"))
-    rows = common.staged(rows.withColumn("quote_id", F.sha2(named, 256)), "quote_entries")
+    entries = T.by_currency(quotes.withColumn("quote_id", F.sha2(named, 256))).withColumns({
+        "symbol": json_string(F.col("_c"), "$.symbol"), "description": json_string(F.col("_c"), "$.description"),
+    })
+    rows = common.staged(entries.drop("_v", "_c"), "quote_entries")
+    # Texts are only grouped by, never aggregated: that would sort every row first.
+    names = rows.groupBy("currency", "symbol", "description").agg(F.max("record_seq").alias("record_seq"))
     newest = F.max_by(F.struct("symbol", "description"), "record_seq").alias("_c")
     made = {
         "quotes": rows.select("quote_id", "asset", "ts", "source", "notice_id").distinct(),
         "rates": rows.select("quote_id", "currency", "rate").distinct(),
-        "currencies": rows.groupBy("currency").agg(newest).select("currency", "_c.symbol", "_c.description"),
-        "notices": rows.where("notice_id IS NOT NULL").groupBy("notice_id").agg(F.any_value("disclaimer").alias("disclaimer")),
+        "currencies": names.groupBy("currency").agg(newest).select("currency", "_c.symbol", "_c.description"),
+        "notices": rows.where("notice_id IS NOT NULL").select("notice_id", "disclaimer").distinct(),
     }
     counts = []
     for name in QUOTE_TABLES:
