@@ -210,3 +210,9 @@ def test_hot_asset_is_split_into_bounded_blocks(spark):
         F.stddev_samp("rate").over(w.rowsBetween(-30, 0)), F.lead("rate", 1).over(w),
     )
     assert_rows_match(spark_rows(got), spark_rows(want))
+
+
+def test_rolling_join_reads_decoded_rows(spark, data_root):
+    """Both sides of the join use the stored rows, so no record is decoded a second time."""
+    joined = batch.rolling_join_literal(spark, f"{data_root}/sf0.001")
+    assert "parseJson" not in joined._jdf.queryExecution().executedPlan().toString()

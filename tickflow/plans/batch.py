@@ -265,7 +265,7 @@ def rolling_features_literal(spark: SparkSession, root: str, block_rows: int = W
 
 def rolling_join_literal(spark: SparkSession, root: str) -> DataFrame:
     """Rolling means attached to rates by joining on (asset, ts), repeats multiplying rows."""
-    rows = common.tick_records(spark, root)
+    rows = common.staged(common.tick_records(spark, root), "tick_records")
     left = rows.select("asset", "ts", "rate")
     right = rolling_features_literal_of(rows).select("asset", "ts", "rolling_mean")
     return left.join(right, ["asset", "ts"]).select("asset", "ts", "rate", "rolling_mean")
