@@ -104,6 +104,16 @@ def test_records_of_a_large_batch_are_dealt_to_more_tasks(spark, scratch_dir, mo
     assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_dealt_partitions_are_not_merged_by_their_compressed_size(spark, monkeypatch):
+    """Texts made up for the test; they compress to almost nothing."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(tables, "ROWS_WORTH_A_TASK", 1000)
+    rows = spark.range(6000).selectExpr("id", "repeat('a', 1000) AS text")
+    sizes = tables.by_range(rows, 6000, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 6
+    assert max(r["count"] for r in sizes) < 2000
+
+
 def test_many_files_are_read_in_a_bounded_number_of_cycles(spark, scratch_dir):
     """Records made up for the test; none gives a tick."""
     rows = "id AS record_seq", "'A' AS shard_key", "timestamp_seconds(id) AS arrived_at", "'a' AS archive_key", "binary('{}') AS data"

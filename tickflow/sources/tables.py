@@ -40,17 +40,23 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.repartition(partitions, key) if key else df.repartition(partitions)
 
 
-ROWS_PER_TASK = 250_000
+# Quote texts take about a kilobyte a row while they are sorted.
+ROWS_PER_TASK = 100_000
+ROWS_WORTH_A_TASK = 10_000
 
 # Quote texts repeat themselves, so the fastest level already makes them many times smaller.
 GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def by_range(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-    """Deal rows to tasks by ranges of ``keys``, in more partitions than usual when those would hold too many rows."""
-    partitions = n_rows // ROWS_PER_TASK
+    """Deal rows to tasks by ranges of ``keys``, about ``ROWS_PER_TASK`` to each at most.
+
+    The number of partitions is always given.  Without it Spark merges partitions up to a size
+    that it measures on compressed rows, and quote texts are many times larger in memory.
+    """
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, *keys) if partitions > usual else df.repartitionByRange(*keys)
+    partitions = max(1, min(usual, n_rows // ROWS_WORTH_A_TASK), n_rows // ROWS_PER_TASK)
+    return df.repartitionByRange(partitions, *keys)
 
 
 def quote_records(spark: SparkSession, root: str) -> DataFrame:
