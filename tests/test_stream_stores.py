@@ -128,3 +128,10 @@ def test_archived_text_is_compressed(spark, scratch_dir):
     archived = spark.read.text(S.batch_folder(scratch_dir, 0))
     assert [r.value for r in archived.collect()] == ["a line"]
     assert all(name.endswith(".gz") for name in archived.inputFiles())
+
+
+def test_streams_carry_only_the_columns_they_write(spark, scratch_dir):
+    """Other columns of the records would be shuffled and stored for nothing."""
+    found = []
+    streams._once_each(spark, stream_root(spark), "columns", scratch_dir, None, lambda records, out, batch_id: found.append(records.columns))
+    assert set(map(tuple, found)) == {("record_seq", "arrived_at", "data", "period")}

@@ -136,7 +136,8 @@ def _once_each(spark: SparkSession, root: str, name: str, out: str | None, max_f
         finally:
             records.unpersist()
 
-    S.run_to_end(S.quote_stream(spark, tables.table_path(root, "quote_records"), max_files, deal=False), checkpoint, per_batch)
+    records = S.quote_stream(spark, tables.table_path(root, "quote_records"), max_files, deal=False)
+    S.run_to_end(records.select("record_seq", "arrived_at", "data"), checkpoint, per_batch)
     return out
 
 

@@ -108,8 +108,9 @@ def unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
 
 
 def mark_seen(records: DataFrame, seen: str, batch_id: int) -> None:
-    """Remember the batch's records by arrival hour."""
-    add_by_period(records.select("record_seq", "period"), seen, batch_id, "record_seq")
+    """Remember the batch's records by arrival hour; ``unseen`` has dealt them by it, so they are written as they lie."""
+    rows = records.select("record_seq", "period", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    rows.write.mode("append").partitionBy("period").parquet(seen)
 
 
 def run(
