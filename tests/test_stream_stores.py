@@ -135,3 +135,11 @@ def test_streams_carry_only_the_columns_they_write(spark, scratch_dir):
     found = []
     streams._once_each(spark, stream_root(spark), "columns", scratch_dir, None, lambda records, out, batch_id: found.append(records.columns))
     assert set(map(tuple, found)) == {("record_seq", "arrived_at", "data", "period")}
+
+
+def test_only_rejects_keep_their_text(spark):
+    """Payloads made up for the test."""
+    good = '{"time":{"updated":"Mar 4, 2025 00:58:00 UTC"},"asset":"A","bpi":{"USD":{"rate_float":2.5}}}'
+    rows = spark.createDataFrame([(1, good), (2, "no quote")], "record_seq long, data string").withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    found = {r.record_seq: (r.usd_rate, r.reason, r.payload) for r in streams.ticks_and_rejects(rows).collect()}
+    assert found == {1: (2.5, None, None), 2: (None, "not_json", "no quote")}

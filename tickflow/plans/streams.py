@@ -141,9 +141,15 @@ def _once_each(spark: SparkSession, root: str, name: str, out: str | None, max_f
     return out
 
 
+def ticks_and_rejects(records: DataFrame) -> DataFrame:
+    """Each record's tick, or the reason why it gives none; only rejects keep their text."""
+    text = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    return T.decode_records(records).select("record_seq", "arrived_at", "asset", "ts", "usd_rate", "reason", text)
+
+
 def _write_ticks_and_rejects(records: DataFrame, out: str, batch_id: int) -> None:
     """Decode a batch once and write its ticks and its rejects."""
-    decoded = T.decode_records(records).drop("_v").persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = ticks_and_rejects(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ticks = decoded.where(F.col("reason").isNull()).select("asset", "ts", F.col("usd_rate").alias("rate"), "record_seq")
         S.write_batch(ticks, os.path.join(out, "ticks"), batch_id)
